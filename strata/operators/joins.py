@@ -1,0 +1,30 @@
+"""Join helpers: broadcast only behind a size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
+
+# A side is broadcast only when its estimated size is at most this many bytes.
+BROADCAST_MAX_BYTES = 32 * 1024 * 1024
+_STRING_WIDTH = 48
+
+
+def estimated_row_bytes(df: DataFrame) -> int:
+    return sum(_STRING_WIDTH if isinstance(f.dataType, StringType) else 8
+               for f in df.schema.fields) + 16
+
+
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Hint a broadcast only when the side is proven small.
+
+    The proof is a row count (one cheap aggregation over the side) times a
+    per-row width estimate. A larger side is returned unhinted, so Spark
+    plans a shuffle join and adaptive execution may still switch strategy
+    at run time from the measured shuffle size.
+    """
+    rows = df.count()
+    if rows * estimated_row_bytes(df) <= max_bytes:
+        return F.broadcast(df)
+    return df
