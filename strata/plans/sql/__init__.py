@@ -27,9 +27,18 @@ def available() -> list[str]:
     return sorted(p.stem for p in _DIR.glob("*.sql") if not p.stem.startswith("_"))
 
 
+# ``{{ratio2 num | den}}``: num / den (den an integer) rounded half away from
+# zero to two places, exactly; NULL when den is 0 or NULL.
+_RATIO2 = re.compile(r"\{\{ratio2 (.+?) \| (.+?)\}\}")
+_RATIO2_EXPR = ("CASE WHEN ({d}) <> 0 THEN CAST(sign(CAST(CAST({n} AS DECIMAL(20,6)) * 1000000 AS HUGEINT)) * "
+                "((2 * abs(CAST(CAST({n} AS DECIMAL(20,6)) * 1000000 AS HUGEINT)) + abs({d}) * 10000) "
+                "// (2 * abs({d}) * 10000)) * sign({d}) AS DOUBLE) / 100 END")
+
+
 def _raw(name: str) -> str:
     text = (_DIR / f"{name}.sql").read_text()
-    return _AVG2.sub(lambda m: _AVG2_EXPR.format(c=m.group(1)), text)
+    text = _AVG2.sub(lambda m: _AVG2_EXPR.format(c=m.group(1)), text)
+    return _RATIO2.sub(lambda m: _RATIO2_EXPR.format(n=m.group(1), d=m.group(2)), text)
 
 
 def reference_sql(name: str) -> str:
