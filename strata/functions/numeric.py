@@ -41,3 +41,10 @@ def exact_sum(c: str | Column) -> Column:
 
 def exact_avg(c: str | Column) -> Column:
     return F.avg(exact(c))
+
+
+def round2_sum_nan_aware(c: str | Column) -> Column:
+    """Exact sum rounded to two places; NaN when any value is NaN (as a DOUBLE sum would be)."""
+    col = _col(c)
+    return F.when(F.count_if(F.isnan(col)) > 0, F.lit(float("nan"))).otherwise(
+        round2(F.sum(F.when(~F.isnan(col), exact(col)))))

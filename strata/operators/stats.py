@@ -29,11 +29,14 @@ def exact_medians(df: DataFrame, keys: Sequence[str], values: dict[str, str]) ->
     results = [_one_median(df, keys, col, out) for out, col in values.items()]
 
     def join(a: DataFrame, b: DataFrame) -> DataFrame:
-        cond = reduce(lambda x, y: x & y, (a[k].eqNullSafe(b[k]) for k in keys))
+        # Both sides derive from the same input, so key columns are renamed
+        # apart before joining.
+        b = b.select(*[F.col(k).alias(f"__r_{k}") for k in keys], *[c for c in b.columns if c not in keys])
+        cond = reduce(lambda x, y: x & y, (F.col(k).eqNullSafe(F.col(f"__r_{k}")) for k in keys))
         joined = a.join(b, cond, "full_outer")
-        return joined.select(*[F.coalesce(a[k], b[k]).alias(k) for k in keys],
+        return joined.select(*[F.coalesce(F.col(k), F.col(f"__r_{k}")).alias(k) for k in keys],
                              *[c for c in a.columns if c not in keys],
-                             *[c for c in b.columns if c not in keys])
+                             *[c for c in b.columns if not c.startswith("__r_")])
 
     return reduce(join, results)
 

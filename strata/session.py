@@ -43,16 +43,19 @@ def ensure_utc(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and work tables.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint dir). On
-    a cluster this must be a shared file system visible to every executor.
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint dir);
+    when that is unset, a ``_strata_work`` folder under the session's
+    warehouse directory (``spark.sql.warehouse.dir``), which a cluster also
+    places on shared storage. Both are visible to every executor.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "before running jobs that write work tables or checkpoints")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError("neither spark.checkpoint.dir nor spark.sql.warehouse.dir is set")
+        root = f"{warehouse.rstrip('/')}/_strata_work"
     if root.startswith("file:"):
         root = root[len("file:"):]
     return root.rstrip("/")
