@@ -10,6 +10,7 @@ from strata.functions.credit import calculate_credit
 from strata.functions.text import Encoder, hashing_encoder
 from strata.operators.search import similarity_search
 from strata.session import ensure_utc
+from strata.sources.sinks import materialize
 
 TICKET_COLUMNS = ["ticket_id", "customer_id", "issue", "category", "resolution", "created_date", "resolved_date",
                   "satisfaction_score", "status"]
@@ -105,11 +106,12 @@ def ticket_index_job(spark, tables_dir):
 
 
 def similar_tickets_job(spark, tables_dir):
-    return similar_tickets(ticket_index(_tickets(spark, tables_dir)))
+    return similar_tickets(materialize(ticket_index(_tickets(spark, tables_dir)), "ticket_index"))
 
 
 def recommend_job(spark, tables_dir):
-    return recommend_resolution(ticket_index(_tickets(spark, tables_dir)), read_table(spark, tables_dir, "subscribers"))
+    index = materialize(ticket_index(_tickets(spark, tables_dir)), "ticket_index")
+    return recommend_resolution(index, read_table(spark, tables_dir, "subscribers"))
 
 
 def ticket_lookup_job(spark, tables_dir, ticket_id: str | None = None, issue_contains: str | None = "Wi-Fi"):

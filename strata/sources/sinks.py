@@ -7,6 +7,8 @@ from typing import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.session import work_path
+
 
 def write_table(df: DataFrame, target: str, mode: str = "overwrite", fmt: str = "parquet",
                 partition_by: Sequence[str] | None = None) -> None:
@@ -56,3 +58,15 @@ def publish_view(df: DataFrame, name: str, materialize_to: str | None = None) ->
         df = spark.read.parquet(materialize_to)
     df.createOrReplaceTempView(name)
     return spark.table(name)
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder under the shared work root and read it back.
+
+    Used where one result feeds several later steps (for example an index
+    that is both searched and queried): the result is computed once, and the
+    lineage is cut so a lost executor recomputes from the stored table.
+    """
+    path = work_path(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
