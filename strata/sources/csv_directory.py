@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from strata.sources.files import csv_headers, list_files
+from strata.sources.files import CSV_READ_OPTIONS, csv_headers, list_files
 
 MAX_NAME_LENGTH = 100
 
@@ -47,13 +47,11 @@ def read_csv_as_strings(spark: SparkSession, path: str, columns: list[str], sep:
     """Read one headered CSV file with every column as a verbatim string.
 
     Quoted fields may span lines; no text (such as ``NA``) is read as NULL
-    except an empty unquoted field.
+    except an empty unquoted field; a quoted empty field is an empty string.
     """
     schema = StructType([StructField(c, StringType()) for c in columns])
-    return (spark.read.schema(schema).option("header", "true").option("enforceSchema", "true")
-            .option("multiLine", "true").option("escape", '"').option("sep", sep)
-            .option("encoding", "UTF-8").option("nullValue", None).option("emptyValue", "")
-            .csv(path))
+    return (spark.read.schema(schema).options(**CSV_READ_OPTIONS).option("enforceSchema", "true")
+            .option("sep", sep).option("encoding", "UTF-8").csv(path))
 
 
 def load_csv_directory(spark: SparkSession, folder: str, out_folder: str | None = None,

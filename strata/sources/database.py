@@ -17,6 +17,8 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.sources.files import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS
+
 JDBC_FETCH_SIZE = 10_000
 
 
@@ -187,11 +189,8 @@ def export_tables_csv(spark: SparkSession, tables: dict[str, DataFrame | None],
         try:
             if frame is None:
                 raise ValueError(f"table {name} is not available")
-            (frame.write.mode("overwrite").option("header", "true").option("escape", '"')
-             .option("quoteAll", "false").option("nullValue", "").option("emptyValue", '""')
-             .option("encoding", "UTF-8").csv(path))
-            written = (spark.read.option("header", "true").option("multiLine", "true")
-                       .option("escape", '"').csv(path).count())
+            frame.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+            written = spark.read.options(**CSV_READ_OPTIONS).csv(path).count()
             rows.append((name, "success", written, None))
         except Exception as exc:  # keep exporting the remaining tables
             rows.append((name, "failed", 0, f"{type(exc).__name__}: {exc}"[:1000]))

@@ -31,11 +31,23 @@ def json_file_stream(spark: SparkSession, path: str, schema: StructType,
     return reader.json(path)
 
 
+# CSV reading: quotes are escaped by doubling; an unquoted empty field is
+# NULL and a quoted empty field ("") is an empty string. Spark reads both as
+# NULL when ``nullValue`` is the empty string, so a NUL character (never
+# present in text data) stands in for it.
+CSV_READ_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"', "nullValue": "\u0000",
+                    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# CSV writing: NULL as an empty field, text with commas, quotes or line
+# breaks quoted, white space kept.
+CSV_WRITE_OPTIONS = {"header": "true", "escape": '"', "nullValue": "", "emptyValue": '""',
+                     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+                     "encoding": "UTF-8"}
+
+
 def csv_file_stream(spark: SparkSession, path: str, schema: StructType,
                     max_files_per_trigger: int | None = None) -> DataFrame:
     """New headered CSV files under ``path`` as a stream."""
-    reader = (spark.readStream.schema(schema).option("header", "true")
-              .option("multiLine", "true").option("escape", '"'))
+    reader = spark.readStream.schema(schema).options(**CSV_READ_OPTIONS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.csv(path)
@@ -77,17 +89,30 @@ def run_to_completion(query: StreamingQuery) -> StreamingQuery:
 
 # ---------------------------------------------------------- evolving CSV ----
 
-def list_files(spark: SparkSession, folder: str, suffix: str = "") -> list[str]:
-    """File paths directly under ``folder`` (a driver-side metadata listing)."""
+def list_files(spark: SparkSession, folder: str, suffix: str = "", recursive: bool = False) -> list[str]:
+    """Qualified file paths under ``folder`` (a driver-side metadata listing, like a file source's)."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     path = jvm.org.apache.hadoop.fs.Path(folder)
     fs = path.getFileSystem(conf)
     if not fs.exists(path):
         return []
-    return sorted(str(s.getPath().toString()) for s in fs.listStatus(path)
-                  if s.isFile() and s.getPath().getName().endswith(suffix)
-                  and not s.getPath().getName().startswith((".", "_")))
+    out = []
+    it = fs.listFiles(path, recursive)
+    while it.hasNext():
+        status = it.next()
+        name = status.getPath().getName()
+        rel = str(status.getPath().toString())
+        if name.endswith(suffix) and not any(part.startswith((".", "_")) for part in rel.split("/")[-1:]):
+            out.append(rel)
+    return sorted(out)
+
+
+def qualified(spark: SparkSession, folder: str) -> str:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return str(fs.makeQualified(path).toString()).rstrip("/")
 
 
 def csv_headers(spark: SparkSession, files: list[str]) -> DataFrame:
@@ -118,14 +143,16 @@ def ingest_csv_evolving(spark: SparkSession, landing: str, bronze: str, file_log
     it does not know are read as strings). Rows from files lacking a column
     read NULL there; the bronze table is read back with ``mergeSchema`` so
     older files gain columns that later files add. Adds ``source_file`` (the
-    file's name) and ``ingestion_timestamp``. Returns the files loaded.
+    file's path relative to ``landing``) and ``ingestion_timestamp``.
+    Returns the files loaded.
     """
     known = set()
     try:
         known = {r.file for r in spark.read.parquet(file_log).select("file").collect()}
     except Exception:  # the log does not exist before the first run
         known = set()
-    new_files = [f for f in list_files(spark, landing, ".csv") if f not in known]
+    root = qualified(spark, landing)
+    new_files = [f for f in list_files(spark, landing, ".csv", recursive=True) if f not in known]
     if not new_files:
         return {"files": [], "rows": 0}
     headers = csv_headers(spark, new_files).collect()
@@ -137,9 +164,9 @@ def ingest_csv_evolving(spark: SparkSession, landing: str, bronze: str, file_log
     for header, files in groups.items():
         names = _split_header(header)
         schema = StructType([StructField(n, types.get(n, StringType())) for n in names])
-        part = (spark.read.schema(schema).option("header", "true").option("enforceSchema", "true")
-                .option("multiLine", "true").option("escape", '"').csv(files)
-                .withColumn("source_file", F.col("_metadata.file_name")))
+        part = (spark.read.schema(schema).options(**CSV_READ_OPTIONS).option("enforceSchema", "true")
+                .csv(files)
+                .withColumn("source_file", F.expr(f"substring(_metadata.file_path, {len(root) + 2})")))
         parts.append(part)
     batch = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     batch = batch.withColumn("ingestion_timestamp", F.current_timestamp())
