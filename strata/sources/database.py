@@ -92,7 +92,8 @@ class FrameTable(SourceTable):
 
 
 def stamp_extract(df: DataFrame, system: str, table: str, extracted_at: Column | None = None) -> DataFrame:
-    """Add the extraction metadata columns."""
+    """Add (or replace) the extraction metadata columns."""
+    df = df.drop("_extracted_at", "_source_system", "_source_table")
     return df.select(*df.columns,
                      (extracted_at if extracted_at is not None else F.current_timestamp())
                      .cast("timestamp").alias("_extracted_at"),
@@ -195,3 +196,23 @@ def export_tables_csv(spark: SparkSession, tables: dict[str, DataFrame | None],
         except Exception as exc:  # keep exporting the remaining tables
             rows.append((name, "failed", 0, f"{type(exc).__name__}: {exc}"[:1000]))
     return spark.createDataFrame(rows, "table_name string, status string, rows_written bigint, error string")
+
+
+def drain_staged_to_bronze(spark: SparkSession, staging: str, bronze: str, checkpoint: str) -> DataFrame:
+    """Append every staged Parquet file not yet loaded to bronze, then stop.
+
+    A file stream over the staging folder records loaded files in its
+    checkpoint, so a rerun with no new file adds nothing. Rows get
+    ``_bronze_load_timestamp`` (load time) and ``_source_file`` (staged file
+    name). Returns the bronze table.
+    """
+    from strata.sources.files import parquet_file_stream, run_to_completion
+
+    schema = spark.read.parquet(staging).schema
+    stream = (parquet_file_stream(spark, staging, schema)
+              .withColumn("_bronze_load_timestamp", F.current_timestamp())
+              .withColumn("_source_file", F.col("_metadata.file_name")))
+    query = (stream.writeStream.format("parquet").outputMode("append").option("path", bronze)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    run_to_completion(query)
+    return spark.read.parquet(bronze)
