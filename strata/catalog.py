@@ -24,6 +24,14 @@ def as_session_timestamps(df: DataFrame) -> DataFrame:
     return df.withColumns({c: F.col(c).cast("timestamp") for c in ntz})
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Scan one landed table; filters and projections push into the Parquet scan."""
-    return as_session_timestamps(spark.read.parquet(table_path(tables_dir, name)))
+def read_table(spark: SparkSession, tables_dir: str, name: str, streaming: bool = False) -> DataFrame:
+    """Scan one landed table; filters and projections push into the Parquet scan.
+
+    With ``streaming`` the table is read as a stream of appended files,
+    feeding the next layer incrementally.
+    """
+    path = table_path(tables_dir, name)
+    if streaming:
+        schema = spark.read.parquet(path).schema
+        return as_session_timestamps(spark.readStream.schema(schema).parquet(path))
+    return as_session_timestamps(spark.read.parquet(path))

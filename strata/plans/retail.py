@@ -369,19 +369,17 @@ def vip_customers(insights: DataFrame) -> DataFrame:
         F.size("categories_purchased").cast("int").alias("categories_count"))
 
 
-def brand_location_matrix(sales: DataFrame, locations: DataFrame, min_revenue: float = 1000.0,
-                          location_block_rows: int = 1000) -> DataFrame:
+def brand_location_matrix(sales: DataFrame, locations: DataFrame, min_revenue: float = 1000.0) -> DataFrame:
     """Every brand-category pair above ``min_revenue`` against every location.
 
     The result has one row per pair by definition. Locations are split into
-    blocks of at most ``location_block_rows`` rows; each brand row is
+    as many blocks as the location table has partitions; each brand row is
     repeated once per block and joined on the block id, so the pairing is a
     partitioned equi-join whose tasks are bounded by the block size.
     """
     brands = sales.filter(F.col("total_revenue") > F.lit(min_revenue)).select(
         "brand", "category", F.col("total_revenue").alias("brand_revenue"))
-    n_loc = locations.count()
-    blocks = max(1, -(-n_loc // location_block_rows))
+    blocks = max(1, locations.rdd.getNumPartitions())
     locs = locations.select("location", F.col("total_revenue").alias("location_revenue")) \
         .withColumn("__block", F.pmod(F.xxhash64("location"), F.lit(blocks)))
     brands = brands.withColumn("__block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))

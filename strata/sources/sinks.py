@@ -70,3 +70,14 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     path = work_path(df.sparkSession, name)
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def backfill_column(df: DataFrame, name: str, value, target: str) -> DataFrame:
+    """Add (or replace) column ``name`` for every row and store the table at ``target``.
+
+    Parquet files are immutable, so the widened table is written to a new
+    location and read back from there.
+    """
+    widened = df.withColumn(name, value)
+    widened.write.mode("overwrite").parquet(target)
+    return df.sparkSession.read.parquet(target)

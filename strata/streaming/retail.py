@@ -21,7 +21,8 @@ from strata.plans import retail
 from strata.sources.envelope import parse_event_envelope
 from strata.sources.files import append_stream, parquet_file_stream, run_to_completion
 from strata.sources.sinks import publish_view
-from strata.streaming.state import daily_window_stream, latest_version, maintain_aggregate, upsert_stream
+from strata.streaming.state import (daily_window_stream, dedupe_stream, latest_version, maintain_aggregate,
+                                   upsert_stream)
 
 ENVELOPE_SCHEMA = StructType([
     StructField("body", BinaryType()), StructField("enqueuedTime", TimestampType()),
@@ -89,10 +90,9 @@ def products_table(spark: SparkSession, workspace: str, which: str = "products_l
 def enrich_stream(spark: SparkSession, workspace: str) -> None:
     p = paths(workspace)
     schema = spark.read.parquet(p["bronze_orders"]).schema
-    orders = (spark.readStream.schema(schema).parquet(p["bronze_orders"])
-              .filter(F.col("order_id").isNotNull())
-              .withWatermark("event_time", DEDUPE_HORIZON)
-              .dropDuplicates(["partition_id", "sequence_number", "event_time"]))
+    orders = dedupe_stream(spark.readStream.schema(schema).parquet(p["bronze_orders"])
+                           .filter(F.col("order_id").isNotNull()),
+                           ["partition_id", "sequence_number"], "event_time", DEDUPE_HORIZON)
     silver = retail.silver_order_details(orders, products_table(spark, workspace))
     run_to_completion(append_stream(silver, p["silver"], f"{p['checkpoints']}/silver"))
 

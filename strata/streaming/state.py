@@ -95,6 +95,19 @@ def maintain_aggregate(stream: DataFrame, aggregate: Callable[[DataFrame], DataF
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
+def dedupe_stream(stream: DataFrame, keys: Sequence[str], time_col: str | None = None,
+                  horizon: str | None = None) -> DataFrame:
+    """Keep the first row seen per key across micro-batches.
+
+    Without a watermark the key state never expires. With ``time_col`` and
+    ``horizon`` the time column joins the key (repeated copies carry the
+    same time) and state older than the watermark is dropped.
+    """
+    if time_col is None:
+        return stream.dropDuplicates(list(keys))
+    return stream.withWatermark(time_col, horizon or "1 day").dropDuplicates([*keys, time_col])
+
+
 def daily_window_stream(stream: DataFrame, time_col: str, keys: Sequence[str], measures: list,
                         delay: str = "1 hour", size: str = "1 day") -> DataFrame:
     """Tumbling event-time windows, each emitted once after the watermark passes its end.
