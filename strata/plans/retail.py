@@ -26,6 +26,7 @@ from strata.operators.merge import latest_per_key
 from strata.operators.ranking import competition_rank, top_n
 from strata.session import ensure_utc
 from strata.sources.envelope import parse_event_envelope
+from strata.sources.sinks import materialize
 
 BRONZE_ORDER_COLUMNS = ["order_id", "customer_id", "customer_name", "location", "product_id", "order_status",
                         "payment_method", "quantity", "discount_pct", "total_amount", "order_timestamp",
@@ -420,11 +421,15 @@ def approx_customer_reach(silver: DataFrame, rsd: float = 0.01) -> DataFrame:
     well inside 10% of the exact counts while using a few kilobytes of
     state per group.
     """
+    def estimate(c: str) -> Column:
+        # A distinct count never exceeds the number of non-NULL values.
+        return F.least(F.approx_count_distinct(c, rsd), F.count(c)).cast("bigint")
+
     return silver.groupBy("location").agg(
         F.count(F.lit(1)).cast("bigint").alias("order_count"),
-        F.approx_count_distinct("customer_id", rsd).cast("bigint").alias("approx_customers"),
-        F.approx_count_distinct("product_name", rsd).cast("bigint").alias("approx_products"),
-        F.approx_count_distinct("brand", rsd).cast("bigint").alias("approx_brands"))
+        estimate("customer_id").alias("approx_customers"),
+        estimate("product_name").alias("approx_products"),
+        estimate("brand").alias("approx_brands"))
 
 
 # ------------------------------------------------------------------- jobs ----
@@ -434,9 +439,19 @@ def parsed_messages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_event_envelope(read_table(spark, tables_dir, "order_messages"))
 
 
+def bronze_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parse the landed messages once and store them as the bronze table.
+
+    Orders and products both read the stored bronze rows, so each body is
+    decoded once, and their filters become plain column predicates pushed
+    into the Parquet scan.
+    """
+    return materialize(parsed_messages_job(spark, tables_dir), "bronze_order_events")
+
+
 def silver_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver order details over the landed messages (batch)."""
-    parsed = parsed_messages_job(spark, tables_dir)
+    parsed = bronze_job(spark, tables_dir)
     return silver_order_details(distinct_orders(parsed), products_latest(parsed))
 
 

@@ -36,7 +36,7 @@ ORDER_EVENT_SCHEMA = StructType([
 ])
 
 # A body is decoded only if it is one complete JSON object.
-_JSON_OBJECT = r"^\s*\{.*\}\s*$"
+_JSON_OBJECT = r"(?s)^\s*\{.*\}\s*$"
 
 
 def parse_event_envelope(messages: DataFrame, schema: StructType = ORDER_EVENT_SCHEMA) -> DataFrame:
