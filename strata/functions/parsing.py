@@ -33,8 +33,9 @@ def parse_iso_local_timestamp(c: str | Column) -> Column:
     Invalid calendar values such as day 00 give NULL.
     """
     s = _col(c)
-    normalised = F.regexp_replace(F.regexp_replace(s, "T", " "), "Z$", "")
-    return F.when(s.rlike(ISO_LOCAL_PATTERN), normalised.try_cast("timestamp"))
+    # Once the layout is checked, Spark's cast reads both separators, the
+    # fraction and the trailing 'Z' (UTC) itself.
+    return F.when(s.rlike(ISO_LOCAL_PATTERN), s.try_cast("timestamp"))
 
 
 def parse_month_day_year(c: str | Column) -> Column:
