@@ -2,10 +2,9 @@
 
 ``competition_rank`` gives 1 + the number of rows with a strictly larger
 value (ties share a rank and leave gaps; NULL ranks after every value).
-It first collapses the input to its distinct values with a map-side
-combined count, so the ordered window that follows sees one row per
-distinct value rather than one row per input row; the ranks are then joined
-back on the value.
+It collapses the input to its distinct values with a map-side combined
+count, computes a distributed prefix sum over them in descending order,
+and joins the ranks back on the value.
 """
 
 from __future__ import annotations
@@ -20,13 +19,33 @@ from pyspark.sql.window import Window
 def competition_rank(df: DataFrame, value: str, out: str) -> DataFrame:
     """Add ``out`` = 1 + rows with a strictly larger ``value``; NULLs last."""
     counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("__n"))
-    ordered = Window.orderBy(F.col(value).desc_nulls_last()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    ranks = (counts.withColumn("__upto", F.sum("__n").over(ordered))
-             .select(F.col(value).alias("__v"),
-                     (F.col("__upto") - F.col("__n") + 1).cast("int").alias(out)))
-    return (df.join(ranks, df[value].eqNullSafe(ranks["__v"]), "left")
-            .drop("__v"))
+    before = rows_before(counts, value, "__n")
+    ranks = before.select(F.col(value).alias("__v"), (F.col("__before") + 1).cast("int").alias(out))
+    return df.join(ranks, df[value].eqNullSafe(ranks["__v"]), "left").drop("__v")
+
+
+def rows_before(counts: DataFrame, value: str, weight: str) -> DataFrame:
+    """For each distinct ``value``: the total ``weight`` of all larger values (NULL last).
+
+    A distributed prefix sum: the values are range-partitioned in descending
+    order and stored once (so partition numbers stay fixed); each partition
+    sums its own rows in order, and a table with one total per partition
+    (as many rows as partitions) supplies the offset of every partition.
+    No step puts all values in one task.
+    """
+    from strata.sources.sinks import materialize
+
+    parts = max(1, counts.sparkSession.sparkContext.defaultParallelism)
+    ordered = F.col(value).desc_nulls_last()
+    placed = materialize(counts.repartitionByRange(parts, ordered)
+                         .withColumn("__pid", F.spark_partition_id()), "rank_values")
+    totals = placed.groupBy("__pid").agg(F.sum(weight).alias("__t"))
+    offsets = totals.select("__pid", F.coalesce(F.sum("__t").over(
+        Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("__off"))
+    within = Window.partitionBy("__pid").orderBy(ordered).rowsBetween(Window.unboundedPreceding, -1)
+    return (placed.withColumn("__in", F.coalesce(F.sum(weight).over(within), F.lit(0)))
+            .join(F.broadcast(offsets), "__pid")
+            .select(value, (F.col("__off") + F.col("__in")).alias("__before")))
 
 
 def top_n(df: DataFrame, order: Sequence[Column], k: int | None = None,
