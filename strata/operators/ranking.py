@@ -25,27 +25,32 @@ def competition_rank(df: DataFrame, value: str, out: str) -> DataFrame:
 
 
 def rows_before(counts: DataFrame, value: str, weight: str) -> DataFrame:
-    """For each distinct ``value``: the total ``weight`` of all larger values (NULL last).
+    """For each distinct ``value``: the total ``weight`` of all larger values (NULL last)."""
+    return prefix_weights(counts, [F.col(value).desc_nulls_last()], weight).select(value, "__before")
 
-    A distributed prefix sum: the values are range-partitioned in descending
-    order and stored once (so partition numbers stay fixed); each partition
-    sums its own rows in order, and a table with one total per partition
-    (as many rows as partitions) supplies the offset of every partition.
-    No step puts all values in one task.
+
+def prefix_weights(rows: DataFrame, order: list, weight: str) -> DataFrame:
+    """Add ``__before``: the total ``weight`` of all rows that precede each row in ``order``.
+
+    A distributed prefix sum: rows are range-partitioned by ``order`` and
+    stored once (so partition numbers stay fixed); each partition sums its
+    own rows in order, and a table with one total per partition (as many
+    rows as partitions) gives every partition its offset. No step puts a
+    whole key, or the whole table, in one task.
     """
     from strata.sources.sinks import materialize
 
-    parts = max(1, counts.sparkSession.sparkContext.defaultParallelism)
-    ordered = F.col(value).desc_nulls_last()
-    placed = materialize(counts.repartitionByRange(parts, ordered)
-                         .withColumn("__pid", F.spark_partition_id()), "rank_values")
+    parts = max(1, rows.sparkSession.sparkContext.defaultParallelism)
+    placed = materialize(rows.repartitionByRange(parts, *order).withColumn("__pid", F.spark_partition_id()),
+                         "prefix_rows")
     totals = placed.groupBy("__pid").agg(F.sum(weight).alias("__t"))
     offsets = totals.select("__pid", F.coalesce(F.sum("__t").over(
         Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("__off"))
-    within = Window.partitionBy("__pid").orderBy(ordered).rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy("__pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     return (placed.withColumn("__in", F.coalesce(F.sum(weight).over(within), F.lit(0)))
             .join(F.broadcast(offsets), "__pid")
-            .select(value, (F.col("__off") + F.col("__in")).alias("__before")))
+            .withColumn("__before", F.col("__off") + F.col("__in"))
+            .drop("__pid", "__in", "__off"))
 
 
 def top_n(df: DataFrame, order: Sequence[Column], k: int | None = None,

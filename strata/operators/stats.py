@@ -2,10 +2,11 @@
 
 ``percentile(x, 0.5)`` buffers every value of a group in one task. Here the
 values are first counted per (group, value) with a map-side combined
-aggregate, so a group's window holds one row per *distinct* value (money
-and distances carry two decimals, so distinct values stay few however many
-rows a group has). The two middle ranks are then located from running
-counts, and the median interpolates linearly between them, matching
+aggregate; the counted pairs are then range-partitioned in (group, value)
+order and a distributed prefix sum gives each pair its rank within its
+group. A group holding most of the rows is therefore spread over many
+range partitions. The two middle ranks are located from those ranks, and
+the median interpolates linearly between them, matching
 ``percentile(x, 0.5)``.
 """
 
@@ -16,7 +17,8 @@ from typing import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
+
+from strata.operators.ranking import prefix_weights
 
 
 def exact_medians(df: DataFrame, keys: Sequence[str], values: dict[str, str]) -> DataFrame:
@@ -44,15 +46,20 @@ def exact_medians(df: DataFrame, keys: Sequence[str], values: dict[str, str]) ->
 def _one_median(df: DataFrame, keys: Sequence[str], col: str, out: str) -> DataFrame:
     counts = (df.filter(F.col(col).isNotNull())
               .groupBy(*keys, F.col(col).alias("__v")).agg(F.count(F.lit(1)).alias("__n")))
-    by_group = Window.partitionBy(*keys)
-    running = by_group.orderBy("__v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = (counts.withColumn("__cum", F.sum("__n").over(running))
-              .withColumn("__tot", F.sum("__n").over(by_group)))
+    # Global position of each (group, value) in group-then-value order; a
+    # group's first position is its smallest one.
+    order = [F.col(k).asc_nulls_first() for k in keys] + [F.col("__v").asc()]
+    placed = prefix_weights(counts, order, "__n")
+    per_group = placed.groupBy(*keys).agg(F.min("__before").alias("__start"), F.sum("__n").alias("__tot"))
+    renamed = per_group.select(*[F.col(k).alias(f"__g_{k}") for k in keys], "__start", "__tot")
+    cond = reduce(lambda a, b: a & b, (F.col(k).eqNullSafe(F.col(f"__g_{k}")) for k in keys), F.lit(True))
+    ranked = placed.join(renamed, cond, "inner")
+    first = F.col("__before") - F.col("__start")          # 0-based rank of the value's first row
+    last = first + F.col("__n")                            # one past its last row
     pos = (F.col("__tot") - 1) / 2.0
-    lo = F.floor(pos)
-    hi = F.ceil(pos)
+    lo, hi = F.floor(pos), F.ceil(pos)
     picked = ranked.groupBy(*keys).agg(
-        F.min(F.when(F.col("__cum") > lo, F.col("__v"))).alias("__lo"),
-        F.min(F.when(F.col("__cum") > hi, F.col("__v"))).alias("__hi"))
+        F.min(F.when((first <= lo) & (lo < last), F.col("__v"))).alias("__lo"),
+        F.min(F.when((first <= hi) & (hi < last), F.col("__v"))).alias("__hi"))
     median = (F.col("__lo").cast("double") + F.col("__hi").cast("double")) / 2.0
     return picked.select(*keys, median.alias(out))

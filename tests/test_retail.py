@@ -121,3 +121,16 @@ def test_approx_reach_within_tolerance(spark, sf_dir):
         for est, ex in [(a.approx_customers, e.unique_customers), (a.approx_products, e.unique_products),
                         (a.approx_brands, e.unique_brands)]:
             assert abs(est - ex) <= max(2, 0.1 * ex) and est <= a.order_count
+
+
+def test_competition_rank_matches_python_on_many_values(spark):
+    import random
+
+    from strata.operators.ranking import competition_rank
+    rnd = random.Random(5)
+    values = [float(rnd.randint(0, 300)) for _ in range(2000)] + [None] * 5
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id int, v double").repartition(5)
+    got = {r.id: r.r for r in competition_rank(df, "v", "r").collect()}
+    for i, v in enumerate(values):
+        larger = sum(1 for w in values if w is not None and (v is None or w > v))
+        assert got[i] == 1 + larger

@@ -101,3 +101,20 @@ def test_approx_median_rank_tolerance(spark, sf_dir):
         below = sum(key(v) <= m for v in vs) / len(vs)
         above = sum(key(v) >= m for v in vs) / len(vs)
         assert below >= 0.49 and above >= 0.49
+
+
+def test_exact_median_with_one_hot_group_matches_numpy(spark):
+    import numpy as np
+
+    from strata.operators.stats import exact_medians
+    rng = np.random.default_rng(3)
+    hot = [("hot", float(x)) for x in rng.normal(50, 20, 3000).round(3)]
+    cold = [(f"g{i % 7}", float(x)) for i, x in enumerate(rng.uniform(0, 9, 70).round(2))]
+    df = spark.createDataFrame(hot + cold + [(None, 1.0), (None, 3.0)], "k string, v double").repartition(6)
+    got = {r.k: r.m for r in exact_medians(df, ["k"], {"m": "v"}).collect()}
+    groups = {}
+    for k, v in hot + cold + [(None, 1.0), (None, 3.0)]:
+        groups.setdefault(k, []).append(v)
+    assert set(got) == set(groups)
+    for k, vs in groups.items():
+        assert abs(got[k] - float(np.median(vs))) < 1e-9
