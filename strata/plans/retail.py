@@ -193,18 +193,20 @@ def customer_insights(silver: DataFrame, high: float = HIGH_VALUE, medium: float
                F.min("order_timestamp").alias("first_order_date"),
                F.max("order_timestamp").alias("last_order_date"),
                _distinct("product_name", streaming).alias("unique_products"),
-               _distinct("brand", streaming).alias("unique_brands"),
-               _distinct("category", streaming).alias("unique_categories"),
                round2(F.avg(exact(F.coalesce(F.col("discount_pct"), F.lit(0.0)))) * 100).alias("avg_discount_pct"),
                F.array_sort(F.collect_set("brand")).alias("brands_purchased"),
                F.array_sort(F.collect_set("category")).alias("categories_purchased")))
+    # The brand and category sets are built anyway; their sizes are the
+    # distinct counts, which saves two distinct-aggregation expansions.
     segment = (F.when(F.col("__spend") >= F.lit(high), F.lit("High Value"))
                .when(F.col("__spend") >= F.lit(medium), F.lit("Medium Value")).otherwise(F.lit("Low Value")))
     return agg.select(
         "customer_id", "customer_name", "location", "order_count", round2(F.col("__spend")).alias("total_spent"),
         "avg_order_value", "total_items", "first_order_date", "last_order_date",
         F.datediff(F.to_date("last_order_date"), F.to_date("first_order_date")).cast("int").alias("days_as_customer"),
-        "unique_products", "unique_brands", "unique_categories", "avg_discount_pct", "brands_purchased",
+        "unique_products", F.size("brands_purchased").cast("bigint").alias("unique_brands"),
+        F.size("categories_purchased").cast("bigint").alias("unique_categories"), "avg_discount_pct",
+        "brands_purchased",
         "categories_purchased", segment.alias("customer_segment"))
 
 
