@@ -48,3 +48,18 @@ def rule_failures(df: DataFrame, rules: Rules, dataset: str) -> DataFrame:
         for i, name in enumerate(rules)
     ]
     return totals.select(F.explode(F.array(*stacked)).alias("r")).select("r.*")
+
+
+def find_rows(df: DataFrame, equals: dict | None = None, contains: dict | None = None) -> DataFrame:
+    """Rows whose columns equal the given values and contain the given substrings.
+
+    Values are bound as literals, never spliced into SQL text, so quotes,
+    ``%`` and ``_`` have no special meaning. NULL never equals or contains
+    anything. Both filters push into the scan when the input is a table.
+    """
+    cond = F.lit(True)
+    for column, value in (equals or {}).items():
+        cond = cond & (F.col(column) == F.lit(value))
+    for column, value in (contains or {}).items():
+        cond = cond & F.col(column).contains(F.lit(value))
+    return df.filter(F.coalesce(cond, F.lit(False)))

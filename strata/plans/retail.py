@@ -264,6 +264,13 @@ def business_totals(sales: DataFrame) -> DataFrame:
         F.avg("avg_order_value").cast("double").alias("avg_order_value"))
 
 
+def order_breakdown(df: DataFrame, keys: list[str], measures: dict[str, Column],
+                    order: list[Column] | None = None) -> DataFrame:
+    """An ad hoc report: ``measures`` (name → aggregate) per distinct ``keys``, optionally ordered."""
+    out = df.groupBy(*keys).agg(*[m.alias(name) for name, m in measures.items()])
+    return out.orderBy(*order) if order else out
+
+
 def order_breakdowns(silver: DataFrame) -> DataFrame:
     """Order counts, revenue and quantity by brand, category, hour and location, stacked.
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from strata.catalog import read_table
 from strata.functions.credit import calculate_credit
 from strata.functions.text import Encoder, hashing_encoder
+from strata.operators.quality import find_rows
 from strata.operators.search import similarity_search
 from strata.session import ensure_utc
 from strata.sources.sinks import materialize
@@ -73,12 +74,9 @@ def ticket_lookup(tickets: DataFrame, ticket_id: str | None = None, issue_contai
     """Tickets by exact id and/or literal substring of the issue; values are bound, never spliced into SQL."""
     if ticket_id is None and issue_contains is None:
         raise ValueError("give a ticket id or an issue substring")
-    cond = F.lit(True)
-    if ticket_id is not None:
-        cond = cond & (F.col("ticket_id") == F.lit(ticket_id))
-    if issue_contains is not None:
-        cond = cond & F.col("issue").contains(F.lit(issue_contains))
-    return tickets.filter(F.coalesce(cond, F.lit(False))).select(*TICKET_COLUMNS)
+    equals = {"ticket_id": ticket_id} if ticket_id is not None else {}
+    contains = {"issue": issue_contains} if issue_contains is not None else {}
+    return find_rows(tickets, equals, contains).select(*TICKET_COLUMNS)
 
 
 def prorated_credits(tickets: DataFrame, subscribers: DataFrame, plan_charges: dict[str, float]) -> DataFrame:
