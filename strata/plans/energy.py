@@ -170,6 +170,30 @@ def energy_dashboard_series(daily: DataFrame, plan_name: str | None = None) -> D
             .unionByName(by_plan.select(F.lit("customer_days_by_plan").alias("series"), "label", "value")))
 
 
+def reading_quality_by_day(readings: DataFrame, bronze_customer_rows: DataFrame) -> DataFrame:
+    """Per reading date (NULL when the time text does not parse): landed rows and their defects.
+
+    Counts rows, unparsed times, non-positive or missing kWh, readings whose
+    customer id matches no customer row exactly, and exact repeats (rows
+    beyond the first copy). Known customer ids are a distinct, aggregated
+    side of a left-semi check, so each reading is counted once.
+    """
+    known = bronze_customer_rows.select(F.col("customer_id").alias("__cid")).distinct() \
+        .withColumn("__known", F.lit(True))
+    r = readings.join(known, readings["customer_id"] == known["__cid"], "left")
+    dated = r.withColumn("reading_date", F.to_date("reading_timestamp"))
+    base = dated.groupBy("reading_date").agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"),
+        F.count_if(F.col("reading_timestamp").isNull()).cast("bigint").alias("unparsed_time"),
+        F.count_if(~F.coalesce(F.col("kwh_reading") > 0, F.lit(False))).cast("bigint").alias("nonpositive_kwh"),
+        F.count_if(F.col("__known").isNull()).cast("bigint").alias("unknown_customer"))
+    copies = (dated.groupBy("reading_date", "customer_id", "kwh_reading", "metername", "raw_source", "timestamp",
+                            "source_file").agg(F.count(F.lit(1)).alias("__c"))
+              .groupBy(F.col("reading_date").alias("__d")).agg(
+                  F.sum(F.col("__c") - 1).cast("bigint").alias("repeated_rows")))
+    return base.join(copies, base["reading_date"].eqNullSafe(copies["__d"]), "left").drop("__d")
+
+
 # ------------------------------------------------------------- search text ----
 
 def record_key(daily: DataFrame) -> DataFrame:
@@ -268,6 +292,11 @@ def dashboard_series_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return energy_dashboard_series(daily_usage_job(spark, tables_dir))
 
 
+def reading_quality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    readings, customers, _ = _inputs(spark, tables_dir)
+    return reading_quality_by_day(readings, customers)
+
+
 def record_key_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return record_key(daily_usage_job(spark, tables_dir)).select("record_id", "customer_id", "reading_date")
 

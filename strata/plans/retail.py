@@ -441,6 +441,24 @@ def approx_customer_reach(silver: DataFrame, rsd: float = 0.01) -> DataFrame:
         estimate("brand").alias("approx_brands"))
 
 
+def order_current_status(orders: DataFrame) -> DataFrame:
+    """Per order id: its latest status and how many distinct messages it had.
+
+    Some orders get a later message with a new status; this is the
+    current-state view of the order stream (latest by enqueue time, then
+    partition and sequence number). Built with ``max_by`` so a busy order
+    never concentrates rows in one task.
+    """
+    keyed = distinct_orders(orders).select(
+        "order_id", F.lower(F.trim("order_status")).alias("order_status"), "customer_id", *MESSAGE_ORDER)
+    latest = F.max_by(F.struct("order_status", "customer_id"), F.struct(*MESSAGE_ORDER))
+    return keyed.groupBy("order_id").agg(
+        latest.alias("__l"), F.count(F.lit(1)).cast("bigint").alias("messages"),
+        F.min("event_time").alias("first_seen"), F.max("event_time").alias("last_seen")
+    ).select("order_id", F.col("__l.order_status").alias("order_status"),
+             F.col("__l.customer_id").alias("customer_id"), "messages", "first_seen", "last_seen")
+
+
 # ------------------------------------------------------------------- jobs ----
 
 def parsed_messages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -575,5 +593,9 @@ def top_customers_job(spark, tables_dir):
     return top_customers(silver_job(spark, tables_dir))
 
 
+def order_status_job(spark, tables_dir):
+    return order_current_status(parsed_messages_job(spark, tables_dir))
+
+
 def approx_reach_job(spark, tables_dir):
     return approx_customer_reach(silver_job(spark, tables_dir))

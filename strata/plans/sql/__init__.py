@@ -58,4 +58,6 @@ def reference_sql(name: str) -> str:
         return body
     ctes = ",\n".join(f"{d} AS (\n{_INCLUDE.sub(lambda m: m.group(1), _raw(d)).strip().rstrip(';')}\n)"
                       for d in order)
+    if body[:5].upper() == "WITH ":
+        return f"WITH {ctes},\n{body[5:]}"
     return f"WITH {ctes}\n{body}"

@@ -21,6 +21,7 @@ BATCH_QUERIES = {
     "peak_usage_rows": energy.peak_usage_job,
     "energy_dashboard_series": energy.dashboard_series_job,
     "usage_record_key": energy.record_key_job,
+    "reading_quality_by_day": energy.reading_quality_job,
 }
 
 

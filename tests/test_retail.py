@@ -34,6 +34,7 @@ BATCH_QUERIES = {
     "brand_location_matrix": retail.brand_location_matrix_job,
     "latest_orders": retail.latest_orders_job,
     "top_customers": retail.top_customers_job,
+    "order_current_status": retail.order_status_job,
 }
 
 
