@@ -17,7 +17,6 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 from strata.catalog import read_table
 from strata.functions.numeric import RATE_TYPE, exact, exact_avg, exact_sum, round2
 from strata.functions.parsing import parse_iso_local_timestamp, parse_month_day_year
-from strata.operators.joins import broadcast_if_small
 from strata.operators.quality import expect_or_drop, rule_failures
 from strata.session import ensure_utc
 
@@ -91,11 +90,13 @@ def _joined_readings(readings: DataFrame, customers: DataFrame, plans: DataFrame
     p = plans.select(F.col("plan_id").alias("__plan_key"), "plan_id", "plan_name", "rate_per_kwh",
                      "effective_start_date", "effective_end_date")
     r = readings.select("customer_id", "metername", "kwh_reading", "reading_timestamp")
-    # Customers are joined by key; a customer holding a large share of the
-    # readings is split by adaptive skew-join handling. Plans are a small
-    # lookup and are broadcast once their size is checked.
+    # No join hints: Spark broadcasts a side only when its measured size is
+    # under spark.sql.autoBroadcastJoinThreshold (file statistics at
+    # planning, shuffle statistics under adaptive execution) and otherwise
+    # shuffles, where a customer holding a large share of the readings is
+    # split by adaptive skew-join handling.
     with_customer = r.join(c, "customer_id", "inner")
-    return with_customer.join(broadcast_if_small(p), F.col("__customer_plan") == F.col("__plan_key"), "left")
+    return with_customer.join(p, F.col("__customer_plan") == F.col("__plan_key"), "left")
 
 
 def enrich_readings(readings: DataFrame, customers: DataFrame, plans: DataFrame) -> DataFrame:
