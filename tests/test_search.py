@@ -100,7 +100,9 @@ def test_sync_equals_rebuild(spark, sf_dir):
     old_index = enc(old_docs, "search_text", "embedding")
     synced, counts = retrieval.sync_index(old_index, new_docs, energy.DAILY_KEYS, enc)
     rebuilt = enc(new_docs, "search_text", "embedding")
-    key = lambda r: repr((r.record_id, r.search_text, list(r.embedding)))
+    def key(r):
+        return repr((r.record_id, r.search_text, list(r.embedding)))
+
     assert sorted(map(key, synced.collect())) == sorted(map(key, rebuilt.collect()))
     c = counts.collect()[0]
     assert c.embedded == c.inserted + c.updated and c.inserted > 0
