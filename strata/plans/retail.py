@@ -26,7 +26,7 @@ from strata.operators.merge import latest_per_key
 from strata.operators.ranking import competition_rank, top_n
 from strata.session import ensure_utc
 from strata.sources.envelope import parse_event_envelope
-from strata.sources.sinks import materialize
+from strata.sources.sinks import materialize, publish_view
 
 BRONZE_ORDER_COLUMNS = ["order_id", "customer_id", "customer_name", "location", "product_id", "order_status",
                         "payment_method", "quantity", "discount_pct", "total_amount", "order_timestamp",
@@ -535,7 +535,8 @@ def breakdowns_job(spark, tables_dir):
 
 
 def hourly_dashboard_job(spark, tables_dir):
-    return hourly_sales_dashboard(silver_job(spark, tables_dir))
+    """The hourly dashboard, published as a session view (a rerun replaces it)."""
+    return publish_view(hourly_sales_dashboard(silver_job(spark, tables_dir)), "hourly_sales_dashboard")
 
 
 def sales_on_latest_date_job(spark, tables_dir):

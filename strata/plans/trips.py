@@ -24,7 +24,7 @@ from strata.functions.parsing import parse_trip_time
 from strata.operators.ranking import top_n
 from strata.operators.stats import exact_medians
 from strata.session import ensure_utc, work_path
-from strata.sources.sinks import write_clustered
+from strata.sources.sinks import file_ranges, write_clustered
 
 TRIP_COLUMNS = StructType([
     StructField("VendorID", IntegerType()), StructField("lpep_pickup_datetime", StringType()),
@@ -506,9 +506,14 @@ CLUSTER_COLUMNS = ["pickup_date", "vendor_id", "payment_type_id"]
 
 
 def clustered_fact_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the fact clustered by date, vendor and payment type; summarise the table read back."""
+    """Write the fact clustered by date, vendor and payment type; summarise the table read back.
+
+    The per-file pickup_date ranges are stored beside the table
+    (``<table>_file_ranges``) to show how much a date filter can skip.
+    """
     target = work_path(spark, "trip_fact_clustered")
     write_clustered(fact_job(spark, tables_dir), target, CLUSTER_COLUMNS)
+    file_ranges(spark, target, "pickup_date").write.mode("overwrite").parquet(f"{target}_file_ranges")
     return (spark.read.parquet(target).groupBy(*CLUSTER_COLUMNS)
             .agg(F.count(F.lit(1)).cast("bigint").alias("trip_count"),
                  F.sum("total_amount").alias("total_revenue")))

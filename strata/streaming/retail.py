@@ -22,7 +22,7 @@ from strata.sources.envelope import parse_event_envelope
 from strata.sources.files import append_stream, parquet_file_stream, run_to_completion
 from strata.sources.sinks import publish_view
 from strata.streaming.state import (daily_window_stream, dedupe_stream, latest_version, maintain_aggregate,
-                                   upsert_stream)
+                                   rows_dropped_by_watermark, upsert_stream)
 
 ENVELOPE_SCHEMA = StructType([
     StructField("body", BinaryType()), StructField("enqueuedTime", TimestampType()),
@@ -52,6 +52,7 @@ def paths(workspace: str) -> dict[str, str]:
         "malformed": f"{w}/bronze/malformed_counts",
         "silver": f"{w}/silver/order_details",
         "daily_stream": f"{w}/gold/daily_order_summary_stream",
+        "late_rows": f"{w}/gold/daily_order_summary_late_rows",
         "views": f"{w}/views",
         "checkpoints": f"{w}/_checkpoints",
     }
@@ -115,7 +116,9 @@ def daily_summary_stream(spark: SparkSession, workspace: str, delay: str = "1 ho
     p = paths(workspace)
     closed = daily_window_stream(silver_stream(spark, workspace), "order_timestamp", ["location", "category"],
                                  retail.daily_summary_measures(streaming=True), delay=delay)
-    run_to_completion(append_stream(closed, p["daily_stream"], f"{p['checkpoints']}/daily_stream"))
+    query = run_to_completion(append_stream(closed, p["daily_stream"], f"{p['checkpoints']}/daily_stream"))
+    spark.createDataFrame([(rows_dropped_by_watermark(query),)], "late_rows_dropped bigint") \
+        .write.mode("append").parquet(p["late_rows"])
 
 
 VIEWS = ["top_brands", "category_summary", "location_ranking", "product_ranking", "customer_segments",

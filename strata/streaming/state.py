@@ -120,3 +120,13 @@ def daily_window_stream(stream: DataFrame, time_col: str, keys: Sequence[str], m
                .groupBy(F.window(time_col, size).alias("__w"), *keys).agg(*measures))
     return counted.select(F.to_date(F.col("__w.start")).alias("day"),
                           *[c for c in counted.columns if c != "__w"])
+
+
+def rows_dropped_by_watermark(query: StreamingQuery) -> int:
+    """Late rows a finished query dropped, summed from its recent progress reports."""
+    total = 0
+    for progress in query.recentProgress:
+        for op in progress.get("stateOperators", []) if isinstance(progress, dict) else progress.stateOperators:
+            value = op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict) else op.numRowsDroppedByWatermark
+            total += int(value or 0)
+    return total

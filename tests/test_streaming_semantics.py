@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from strata.sources.files import append_stream, parquet_file_stream, run_to_completion
 from strata.streaming.state import (daily_window_stream, dedupe_stream, latest_version, maintain_aggregate,
-                                    upsert_stream)
+                                    rows_dropped_by_watermark, upsert_stream)
 
 SCHEMA = "order_timestamp timestamp, location string, category string, total_amount double, k string, seq long"
 
@@ -28,11 +28,11 @@ def test_closed_days_emitted_once_and_late_rows_dropped(spark, scratch):
         stream = parquet_file_stream(spark, landing, schema)
         closed = daily_window_stream(stream, "order_timestamp", ["location", "category"],
                                      [F.count(F.lit(1)).alias("order_count")], delay="1 hour")
-        run_to_completion(append_stream(closed, out, ck))
+        return run_to_completion(append_stream(closed, out, ck))
 
     run()
     _land(spark, landing, [(dt.datetime(2024, 1, 1, 12), "x", "c", 9.0, "c", 3)])  # late for 1 January
-    run()
+    assert rows_dropped_by_watermark(run()) == 1
     rows = spark.read.parquet(out).collect()
     assert [(r.day, r.order_count) for r in rows] == [(dt.date(2024, 1, 1), 1)]
 
