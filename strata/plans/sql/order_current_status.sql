@@ -4,8 +4,8 @@ FROM (
          row_number() OVER (PARTITION BY order_id ORDER BY event_time DESC, partition_id DESC,
                             sequence_number DESC) AS rn,
          count(*) OVER (PARTITION BY order_id) AS messages,
-         min(event_time) OVER (PARTITION BY order_id) AS first_seen,
-         max(event_time) OVER (PARTITION BY order_id) AS last_seen
+         timezone('UTC', min(event_time) OVER (PARTITION BY order_id)) AS first_seen,
+         timezone('UTC', max(event_time) OVER (PARTITION BY order_id)) AS last_seen
   FROM (SELECT *, row_number() OVER (PARTITION BY partition_id, sequence_number ORDER BY eventhub_offset) AS d
         FROM {{parsed_messages}} WHERE order_id IS NOT NULL) x
   WHERE d = 1) t

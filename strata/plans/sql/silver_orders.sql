@@ -13,7 +13,7 @@ SELECT o.order_id, o.customer_id, o.customer_name, o.location, o.product_id,
        CASE WHEN o.quantity IS NOT NULL AND o.total_amount IS NOT NULL
             THEN CAST(p.product_name IS NOT NULL AS INTEGER) + CAST(o.quantity > 0 AS INTEGER)
                  + CAST(o.total_amount > 0 AS INTEGER) END AS data_quality_score,
-       o.partition_id, o.sequence_number, o.event_time
+       o.partition_id, o.sequence_number, timezone('UTC', o.event_time) AS event_time
 FROM (
   SELECT *, row_number() OVER (PARTITION BY partition_id, sequence_number ORDER BY eventhub_offset) AS rn
   FROM {{parsed_messages}} WHERE order_id IS NOT NULL) o
