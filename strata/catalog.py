@@ -2,7 +2,8 @@
 
 Each input table is stored as ``<folder>/<name>.parquet``. Zone-less
 timestamps are read as ``TIMESTAMP_NTZ`` and are converted to session
-timestamps (UTC) so they behave like the timestamps the pipelines derive.
+timestamps so they behave like the timestamps the pipelines derive; the
+session zone is pinned to UTC first, since every time in the data is UTC.
 """
 
 from __future__ import annotations
@@ -11,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
+from strata.session import ensure_utc
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
@@ -30,6 +33,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, streaming: bool
     With ``streaming`` the table is read as a stream of appended files,
     feeding the next layer incrementally.
     """
+    ensure_utc(spark)
     path = table_path(tables_dir, name)
     if streaming:
         schema = spark.read.parquet(path).schema

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.plans import energy
+from strata.session import ensure_utc
 from strata.sources.files import append_stream, csv_file_stream, json_file_stream, run_to_completion
 from strata.streaming.state import maintain_aggregate
 
@@ -34,6 +35,7 @@ def paths(workspace: str) -> dict[str, str]:
 
 def ingest_bronze(spark: SparkSession, landing: str, workspace: str) -> None:
     """Append newly landed readings, plans and customers to their bronze tables."""
+    ensure_utc(spark)
     p = paths(workspace)
     ck = p["checkpoints"]
     queries = [
@@ -80,7 +82,7 @@ def maintain_daily_usage(spark: SparkSession, workspace: str) -> None:
 
 def run_energy(spark: SparkSession, landing: str, workspace: str) -> dict[str, str]:
     """One incremental run of the whole energy job; returns the table locations."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    ensure_utc(spark)
     ingest_bronze(spark, landing, workspace)
     refresh_silver(spark, workspace)
     enrich_stream(spark, workspace)

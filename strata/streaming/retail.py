@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType, TimestampType
 
 from strata.plans import retail
+from strata.session import ensure_utc
 from strata.sources.envelope import parse_event_envelope
 from strata.sources.files import append_stream, parquet_file_stream, run_to_completion
 from strata.sources.sinks import publish_view
@@ -61,6 +62,7 @@ def paths(workspace: str) -> dict[str, str]:
 
 
 def ingest_bronze(spark: SparkSession, landing: str, workspace: str) -> None:
+    ensure_utc(spark)
     p = paths(workspace)
     ck = p["checkpoints"]
     parsed = parse_event_envelope(parquet_file_stream(spark, landing, ENVELOPE_SCHEMA))
@@ -151,7 +153,7 @@ def publish_views(spark: SparkSession, workspace: str, materialize: bool = True)
 
 def run_retail(spark: SparkSession, landing: str, workspace: str) -> dict[str, str]:
     """One incremental run of the retail job; returns the table locations."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    ensure_utc(spark)
     ingest_bronze(spark, landing, workspace)
     enrich_stream(spark, workspace)
     refresh_gold(spark, workspace)

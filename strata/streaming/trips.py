@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.plans import trips
+from strata.session import ensure_utc
 from strata.sources.files import ingest_csv_evolving, read_bronze
 from strata.sources.sinks import file_ranges, write_clustered
 
@@ -32,6 +33,7 @@ def paths(workspace: str) -> dict[str, str]:
 
 
 def ingest_bronze(spark: SparkSession, landing: str, workspace: str) -> dict:
+    ensure_utc(spark)
     p = paths(workspace)
     return ingest_csv_evolving(spark, landing, p["bronze"], p["file_log"], trips.TRIP_COLUMNS)
 
@@ -59,7 +61,7 @@ def build_star(spark: SparkSession, workspace: str) -> None:
 
 
 def run_trips(spark: SparkSession, landing: str, workspace: str) -> dict[str, str]:
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    ensure_utc(spark)
     ingest_bronze(spark, landing, workspace)
     build_star(spark, workspace)
     return paths(workspace)
