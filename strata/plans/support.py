@@ -100,7 +100,8 @@ def _tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ticket_index_job(spark, tables_dir):
-    return ticket_index(_tickets(spark, tables_dir))
+    """Build and store the ticket index; returns the stored table."""
+    return materialize(ticket_index(_tickets(spark, tables_dir)), "ticket_index")
 
 
 def similar_tickets_job(spark, tables_dir):
