@@ -43,24 +43,32 @@ def ensure_utc(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and work tables.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint dir);
-    when that is unset, a ``_strata_work`` folder under the session's
-    warehouse directory (``spark.sql.warehouse.dir``), which a cluster also
-    places on shared storage. Both are visible to every executor.
+    Read from the context's checkpoint dir or ``spark.checkpoint.dir``. Only a
+    single-machine session (``local[...]``) may leave it unset; its work
+    tables then go below the warehouse folder. On a cluster an unset folder
+    is an error, since any default would be local to one machine.
     """
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
-        if not warehouse:
-            raise RuntimeError("neither spark.checkpoint.dir nor spark.sql.warehouse.dir is set")
-        root = f"{warehouse.rstrip('/')}/_strata_work"
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    return root.rstrip("/")
+    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if root:
+        return root.rstrip("/")
+    master = spark.sparkContext.master
+    if not master.startswith("local") or master.startswith("local-cluster"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_strata_work"
 
 
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/strata/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def delete_at_exit(spark: SparkSession, path: str) -> None:
+    """Have the file system remove a work folder when the session's JVM ends."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(target)
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Remove a work folder that this run made and no longer needs."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)

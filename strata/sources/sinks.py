@@ -7,7 +7,7 @@ from typing import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.session import work_path
+from strata.session import delete_at_exit, delete_folder, work_path
 
 
 def write_table(df: DataFrame, target: str, mode: str = "overwrite", fmt: str = "parquet",
@@ -65,11 +65,22 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
 
     Used where one result feeds several later steps (for example an index
     that is both searched and queried): the result is computed once, and the
-    lineage is cut so a lost executor recomputes from the stored table.
+    lineage is cut so a lost executor recomputes from the stored table. The
+    folder is removed when the session ends, or earlier by ``release``.
     """
-    path = work_path(df.sparkSession, name)
+    spark = df.sparkSession
+    path = work_path(spark, name)
     df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    delete_at_exit(spark, path)
+    table = spark.read.schema(df.schema).parquet(path)
+    table.work_folder = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove work tables made by ``materialize`` once nothing reads them any more."""
+    for table in tables:
+        delete_folder(table.sparkSession, table.work_folder)
 
 
 def backfill_column(df: DataFrame, name: str, value, target: str) -> DataFrame:
