@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.hashing import SubstringHash, mix
@@ -39,9 +39,14 @@ def shingles(text: bytes) -> np.ndarray:
     return np.unique(mix(total))
 
 
-def prefix_size(n: np.ndarray | int):
-    """Tokens of a set, smallest first, of which a similar set must hold at least one in its own prefix."""
-    return n - -(-PERCENT * n // 100) + 1
+def spare(n):
+    """Tokens of a set of n that may be missing from a similar set."""
+    return n - -(-PERCENT * n // 100)
+
+
+def prefix_size(n: int) -> int:
+    """Tokens, smallest first, by which a set is looked up: more than ``spare``, so similar sets share one."""
+    return min(n, spare(n) + 1 + n // 6)
 
 
 def _node(tokens: np.ndarray) -> int:
@@ -74,6 +79,11 @@ def _sets(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, "node long, tokens binary")
 
 
+def _like_sizes(a: Column, b: Column) -> Column:
+    """Sets whose sizes differ more cannot reach the similarity."""
+    return (100 * a >= PERCENT * b) & (100 * b >= PERCENT * a)
+
+
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) whose whole sets reach the similarity."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,7 +91,7 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             keep = []
             for i in range(batch.num_rows):
                 one, two = (np.frombuffer(batch.column(c)[i].as_buffer(), "u8") for c in (2, 3))
-                both = len(one) + len(two) - len(np.union1d(one, two))
+                both = int((two[np.minimum(np.searchsorted(two, one), len(two) - 1)] == one).sum())
                 keep.append(100 * both >= PERCENT * (len(one) + len(two) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
@@ -121,9 +131,10 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """Link documents whose shingle sets have a Jaccard similarity of at least 0.75.
 
     1. Equal sets become one node, so copies are never compared.
-    2. Only nodes that share a prefix token with another can be linked; their
-       whole sets are stored. Each such token links its nodes to its smallest
-       one where they are similar. The linked nodes are the groups.
+    2. A node whose prefix holds too many tokens that occur nowhere else has
+       no link; the whole sets of the others are stored. Each shared token
+       links its nodes to its smallest one where they are similar. The linked
+       nodes are the groups.
     3. The matrix of tokens and groups tells how many of a node's tokens occur
        in other groups at all. Only nodes where that bound reaches the
        similarity are compared with the members of groups that share a prefix
@@ -138,15 +149,23 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     found = materialize(_sizes(texts), "shingle-prefixes")
     nodes = materialize(found.filter("n > 0").groupBy("node").agg(
         F.min("id").alias("low"), F.min("n").alias("n"), F.first("prefix").alias("prefix")), "shingle-sets")
-    tokens = nodes.select("node", F.explode("prefix").alias("token"))
-    shared = materialize(tokens.groupBy(F.col("token").alias("t")).agg(F.min("node").alias("leader"), F.max("node").alias("last"))
-                         .filter("leader != last").select("t", "leader"), "shared-tokens")
-    members = materialize(tokens.join(shared, tokens["token"] == shared["t"]).select("token", "node", "leader"), "token-members")
-    open_nodes = members.select("node").distinct().join(nodes.select("node", "low"), "node")
+    tokens = nodes.select("node", "n", F.explode("prefix").alias("token"))
+    shared = materialize(tokens.groupBy(F.col("token").alias("t")).agg(F.min("node").alias("x"), F.max("node").alias("y"))
+                         .filter("x != y").select("t"), "shared-tokens")
+    members = materialize(tokens.join(shared, tokens["token"] == shared["t"]).select("token", "node", "n"), "token-members")
+    # Prefix tokens that no other node has are missing from every similar set.
+    bound = members.groupBy("node").agg(F.count(F.lit(1)).alias("held")).join(
+        nodes.select("node", "low", "n", F.size("prefix").alias("size")), "node")
+    open_nodes = materialize(bound.filter(F.col("size") - F.col("held") <= F.floor(F.col("n") * (100 - PERCENT) / 100))
+                             .select("node", "low"), "open-candidates")
+    members = materialize(members.join(open_nodes.select("node"), "node", "left_semi"), "open-members")
     picked = texts.join(open_nodes.select(F.col("low").alias("__low")).distinct(), F.col("id").eqNullSafe(F.col("__low")), "left_semi")
     sets = materialize(_sets(picked.select("id", "text")).dropDuplicates(["node"]), "open-sets")
 
-    links = materialize(_linked(members.filter("node != leader").select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct(), sets), "leader-links")
+    leaders = members.groupBy("token").agg(F.min(F.struct("node", "n")).alias("leader"))
+    near = members.join(leaders, "token").filter("node != leader.node").filter(_like_sizes(F.col("n"), F.col("leader.n")))
+    links = materialize(_linked(near.select(F.col("node").alias("a"), F.col("leader.node").alias("b")).distinct(), sets),
+                        "leader-links")
     groups = connected(links)
     more = _linked(_between_groups(members, sets, groups), sets)
     components = connected(links.union(more))
@@ -178,7 +197,7 @@ def _between_groups(members: DataFrame, sets: DataFrame, groups: DataFrame) -> D
     left = materialize(placed.join(able, "node"), "open-members")
     one, two = (left.select("token", *[F.col(c).alias(f"{c}_{s}") for c in ("node", "component", "n")]) for s in "ab")
     return (one.join(two, "token").filter("component_a < component_b")
-            .filter((100 * F.col("n_a") >= PERCENT * F.col("n_b")) & (100 * F.col("n_b") >= PERCENT * F.col("n_a")))
+            .filter(_like_sizes(F.col("n_a"), F.col("n_b")))
             .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct())
 
 

@@ -40,19 +40,20 @@ def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
 
 
 def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
-    """Positions sorted by the ``depth`` bytes (at least) that follow, by doubling."""
-    rank, known = text.astype("i8") + 1, 1
+    """Positions sorted by the ``depth`` bytes (at least) that follow: eight at once, then by doubling."""
+    rank, known = np.zeros(len(text), "u8"), 8
+    for k in range(known):
+        rank[:len(text) - k] |= text[k:].astype("u8") << np.uint64(56 - 8 * k)
     while True:
-        later = np.zeros_like(rank)
-        later[:-known] = rank[known:]
-        key = rank * (int(rank.max()) + 1) + later
-        order = np.argsort(key, kind="stable")
-        ordered = key[order]
-        rank = np.empty_like(rank)
-        rank[order] = np.cumsum(np.r_[True, ordered[1:] != ordered[:-1]])
-        known *= 2
-        if known >= depth or rank.max() == len(rank):
+        order = np.argsort(rank)
+        ordered = rank[order]
+        place = np.empty(len(text), "u8")
+        place[order] = np.cumsum(np.r_[True, ordered[1:] != ordered[:-1]])
+        if known >= depth:
             return order
+        rank = place << np.uint64(32)  # a block of text is far shorter than 2^32
+        rank[:-known] |= place[known:]
+        known *= 2
 
 
 def short_prefixes(text: np.ndarray, order: np.ndarray, depth: int) -> np.ndarray:
@@ -68,6 +69,8 @@ def short_prefixes(text: np.ndarray, order: np.ndarray, depth: int) -> np.ndarra
     before = text[order - 1].astype("i8")
     to_front = np.empty(n, "i8")  # place of the suffix that starts one byte earlier
     to_front[np.argsort(before, kind="stable")] = np.arange(n)
+    lead = np.sort(before)
+    new_byte, reached = lead[1:] != lead[:-1], np.empty(n, "i8")
     short = np.zeros(n + 1, bool)
     short[[0, n]] = True
     low, high = np.array([0]), np.array([n])
@@ -75,12 +78,12 @@ def short_prefixes(text: np.ndarray, order: np.ndarray, depth: int) -> np.ndarra
         width = high - low
         owner = np.repeat(np.arange(len(low)), width)
         place = np.arange(width.sum()) - np.repeat(np.cumsum(width) - width, width) + low[owner]
-        key = owner * 256 + before[place]
-        by_key = np.argsort(key, kind="stable")
-        key, target = key[by_key], to_front[place[by_key]]
-        start = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
-        stop = np.r_[start[1:], len(key)] - 1
-        low, high = target[start], target[stop] + 1
+        reached[:] = -1
+        reached[to_front[place]] = owner
+        # A new interval is a stretch of one owner within one leading byte.
+        edge = np.flatnonzero(np.r_[True, (reached[1:] != reached[:-1]) | new_byte, True])
+        low, high = edge[:-1], edge[1:]
+        low, high = low[reached[low] >= 0], high[reached[low] >= 0]
         new = ~short[high]  # an end met before has a shorter common prefix, and so have all its extensions
         low, high = low[new], high[new]
         short[high] = True
@@ -214,9 +217,11 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                                              whole_text(text_col).alias("text"), "anchors")), "anchored-runs")
     distinct = materialize(runs.groupBy("run").agg(F.min("id").alias("first"), F.first("anchor").alias("anchor"),
                                                    F.first("bytes").alias("bytes")), "distinct-runs")
-    bits = materialize(distinct.select("run", "first").join(_cover_rows(distinct), "run"), "covered-windows")
+    several = distinct.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("anchor")
+    found = materialize(_cover_rows(distinct.join(several, "anchor", "left_semi")), "covered-windows")
+    bits = distinct.select("run", "first").join(found, "run", "left").withColumn("bits", F.coalesce("bits", F.lit(0)))
     every = F.expr("(CAST(1 AS BIGINT) << CAST(windows AS INT)) - 1")
-    covers = (runs.select("uid", "id", "start", "windows", "run").join(bits, "run")
+    covers = (runs.select("uid", "id", "start", "windows", "run").join(materialize(bits, "first-runs"), "run")
               .withColumn("b", F.when(F.col("id") > F.col("first"), every).otherwise(F.col("bits"))).filter("b != 0")
               .groupBy(F.col("uid").alias("__uid")).agg(F.collect_list(F.struct("start", F.col("b").alias("bits"))).alias("found")))
     open_texts = near.select("__uid", whole_text(text_col).cast("binary").alias("text")).join(covers, "__uid")
