@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from strata.llm.text import documents, whole_text
 
 # Distinct words that one task remembers at a time; beyond it the table starts afresh.
-MAX_WORDS = 400_000
+MAX_WORDS = 1_200_000
 
 
 def vocabulary_path(folder: str | None = None) -> str:
@@ -26,13 +26,11 @@ class WordTable:
     """Distinct words and their ids, each word encoded once.
 
     The vocabulary's pre-tokenizer never joins pieces across white space, so a
-    text's ids are the ids of its words in order. Words are split on the four
-    white-space characters below; rarer ones may stay inside a word, where the
+    text's ids are the ids of its words in order. Words are split on blank, tab and
+    line breaks; rarer white space may stay inside a word, where the
     tokenizer handles them.
     """
 
-    SPACES = str.maketrans("\n\t\r", "   ")
-
     def __init__(self, vocabulary: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
@@ -45,7 +43,7 @@ class WordTable:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Per text, its ids as little-endian unsigned 32-bit integers."""
-        split = [text.translate(self.SPACES).split(" ") for text in texts]
+        split = [text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for text in texts]
         if len(self.ids) > MAX_WORDS:
             self.ids = {}
         new = list(set().union(*split).difference(self.ids))
