@@ -11,10 +11,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Six decimals holds every landed measure exactly (kWh to three places, money
-# to two); twenty digits leave room for sums over billions of rows.
-MEASURE_TYPE = "decimal(20,6)"
-# Rates carry up to eight decimals.
-RATE_TYPE = "decimal(20,8)"
+# to two) and values up to 10^16; a larger one counts as missing instead of failing the job.
+MEASURE_TYPE = "decimal(22,6)"
+# Rates carry up to eight decimals; their product with a total of two decimals stays exact.
+RATE_TYPE = "decimal(14,8)"
+TOTAL_TYPE = "decimal(20,2)"
 
 
 def _col(c: str | Column) -> Column:
@@ -23,7 +24,7 @@ def _col(c: str | Column) -> Column:
 
 def exact(c: str | Column, decimal_type: str = MEASURE_TYPE) -> Column:
     """A double measure as an exact decimal."""
-    return _col(c).cast(decimal_type)
+    return _col(c).try_cast(decimal_type)
 
 
 def round_to(c: Column, places: int) -> Column:

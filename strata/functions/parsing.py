@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 
 # ISO-8601 local date-time: date, 'T' or one space, time with an optional
 # fraction of up to six digits, and an optional trailing 'Z' (UTC).
-ISO_LOCAL_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?Z?$"
+ISO_LOCAL_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?Z?\z"
 
 # Month/day/year with one- or two-digit month and day and a four-digit year.
-MONTH_DAY_YEAR_PATTERN = r"^\d{1,2}/\d{1,2}/\d{4}$"
+MONTH_DAY_YEAR_PATTERN = r"^\d{1,2}/\d{1,2}/\d{4}\z"
 
 # Trip times: 'M/d/yy H:mm' (24-hour) or 'MM/dd/yyyy hh:mm:ss a' (12-hour).
-TRIP_SHORT_PATTERN = r"^\d{1,2}/\d{1,2}/\d{2} \d{1,2}:\d{2}$"
-TRIP_LONG_PATTERN = r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}:\d{2} (AM|PM)$"
+TRIP_SHORT_PATTERN = r"^\d{1,2}/\d{1,2}/\d{2} \d{1,2}:\d{2}\z"
+TRIP_LONG_PATTERN = r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}:\d{2} (AM|PM)\z"
 
 
 def _col(c: str | Column) -> Column:

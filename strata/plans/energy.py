@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from strata.catalog import read_table
-from strata.functions.numeric import RATE_TYPE, exact, exact_avg, exact_sum, round2
+from strata.functions.numeric import RATE_TYPE, TOTAL_TYPE, exact, exact_avg, exact_sum, round2
 from strata.functions.parsing import parse_iso_local_timestamp, parse_month_day_year
 from strata.operators.quality import expect_or_drop, rule_failures
 from strata.session import ensure_utc
@@ -129,7 +129,7 @@ def _usage_measures(suffix: str = "") -> list:
         total.cast("double").alias(f"total_kwh_daily{suffix}"),
         F.count("kwh_reading").cast("bigint").alias(f"num_readings_daily{suffix}"),
         round2(exact_avg("kwh_reading")).alias(f"avg_kwh_per_reading_daily{suffix}"),
-        round2(total * F.first(exact("rate_per_kwh", RATE_TYPE))).alias(f"calculated_cost_daily{suffix}"),
+        round2(total.cast(TOTAL_TYPE) * F.first(exact("rate_per_kwh", RATE_TYPE))).alias(f"calculated_cost_daily{suffix}"),
     ]
 
 

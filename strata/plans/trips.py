@@ -49,13 +49,13 @@ PAYMENT_TYPES = [(1, "Credit card", "CC"), (2, "Cash", "CASH"), (3, "No charge",
 TRIP_TYPES = [(1, "Street-hail", "Street"), (2, "Dispatch", "Dispatch")]
 # Locations are the 265 taxi zones, named "Zone <id>" with an unknown borough.
 LOCATION_COUNT = 265
-# The calendar covers these years (inclusive).
+# Days that the stored date dimension covers unless told otherwise (inclusive).
 CALENDAR_START = dt.date(2023, 1, 1)
 CALENDAR_END = dt.date(2025, 12, 31)
 
-# Default report windows: the whole calendar.
-ALL_FROM = dt.date(2023, 1, 1)
-ALL_UNTIL = dt.date(2026, 1, 1)
+# Default report windows: all days.
+ALL_FROM = dt.date(1, 1, 1)
+ALL_UNTIL = dt.date(9999, 12, 31)
 
 
 # ------------------------------------------------------------- dimensions ----
@@ -80,16 +80,19 @@ def lookup_dimensions(spark: SparkSession) -> dict[str, DataFrame]:
     }
 
 
+def calendar_attributes(day: Column) -> dict[str, Column]:
+    """What the date dimension says about a day; weekdays count from Monday = 1, weeks are ISO."""
+    dow = (F.weekday(day) + 1).cast("int")
+    return {"year": F.year(day), "quarter": F.quarter(day), "month": F.month(day), "month_name": F.date_format(day, "MMMM"),
+            "day": F.dayofmonth(day), "day_of_week": dow, "day_name": F.date_format(day, "EEEE"),
+            "week_of_year": F.weekofyear(day), "is_weekend": F.when(dow >= 6, 1).when(dow < 6, 0)}
+
+
 def date_dimension(spark: SparkSession, start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END) -> DataFrame:
-    """One row per day in [start, end]; weekdays count from Monday = 1, weeks are ISO."""
+    """One row per day in [start, end]."""
     days = spark.range(1).select(F.explode(F.sequence(F.lit(start), F.lit(end))).alias("date"))
-    dow = (F.weekday("date") + 1).cast("int")
-    return days.select(
-        "date", F.year("date").alias("year"), F.quarter("date").alias("quarter"), F.month("date").alias("month"),
-        F.date_format("date", "MMMM").alias("month_name"), F.dayofmonth("date").alias("day"),
-        dow.alias("day_of_week"), F.date_format("date", "EEEE").alias("day_name"),
-        F.weekofyear("date").alias("week_of_year"), F.when(dow >= 6, 1).otherwise(0).alias("is_weekend"),
-        F.lit(0).alias("is_holiday"), F.current_timestamp().alias("created_at"))
+    return (days.withColumns(calendar_attributes(F.col("date")))
+            .select("*", F.lit(0).alias("is_holiday"), F.current_timestamp().alias("created_at")))
 
 
 class Star:
@@ -104,7 +107,6 @@ class Star:
         self.payment = F.broadcast(dims["payment_type"])
         self.trip_type = F.broadcast(dims["trip_type"])
         self.location = F.broadcast(dims["location"])
-        self.dates = F.broadcast(date_dimension(spark))
 
     def with_vendor(self, df: DataFrame, how: str = "inner") -> DataFrame:
         return df.join(self.vendor.select("vendor_id", "vendor_name"), "vendor_id", how)
@@ -119,8 +121,10 @@ class Star:
         return df.join(self.ratecode.select("ratecode_id", "ratecode_name"), "ratecode_id", how)
 
     def with_dates(self, df: DataFrame, how: str = "inner", cols=("day_name", "is_weekend")) -> DataFrame:
-        d = self.dates.select(F.col("date").alias("pickup_date"), *cols)
-        return df.join(d, "pickup_date", how)
+        """Calendar attributes of the pickup date, for any year; an inner join drops rows without a date."""
+        known = df if how == "left" else df.filter("pickup_date IS NOT NULL")
+        attributes = calendar_attributes(F.col("pickup_date"))
+        return known.withColumns({c: attributes[c] for c in cols}) if cols else known
 
 
 # ------------------------------------------------------------------- fact ----
@@ -157,7 +161,7 @@ def _since(since) -> Column:
 
 
 def trips_enriched(star: Star) -> DataFrame:
-    """Every fact row with all dimension attributes (seven left joins)."""
+    """Every fact row with all dimension attributes (six left joins and the calendar)."""
     f = star.fact
     loc = star.location
     pu = loc.select(F.col("location_id").alias("pickup_location_id"), F.col("zone_name").alias("pickup_zone"),
@@ -311,8 +315,7 @@ def trip_type_comparison(star: Star, since=ALL_FROM) -> DataFrame:
 
 def trip_daily_summary(star: Star) -> DataFrame:
     """Gold: trips per day and vendor with calendar attributes."""
-    d = star.dates.select(F.col("date").alias("pickup_date"), "year", "month", "day_name", "is_weekend")
-    j = star.with_vendor(star.fact).join(d, "pickup_date")
+    j = star.with_dates(star.with_vendor(star.fact), cols=("year", "month", "day_name", "is_weekend"))
     return j.groupBy("pickup_date", "year", "month", "day_name", "is_weekend", "vendor_id", "vendor_name").agg(
         F.count(F.lit(1)).cast("bigint").alias("trip_count"), F.sum("total_amount").alias("total_revenue"),
         F.avg("total_amount").alias("avg_fare"), F.sum("trip_distance").alias("total_distance"),

@@ -22,19 +22,23 @@ MAX_NAME_LENGTH = 100
 
 
 def normalise_header(names: list[str]) -> list[str]:
-    """Apply the column-name rule to a header, in order."""
+    """Apply the column-name rule to a header, in order.
+
+    Every character that is not a letter or digit becomes ``_``. A name met
+    again, in any case, gets the next free number.
+    """
     out: list[str] = []
-    seen: dict[str, int] = {}
+    taken: set[str] = set()
     for position, raw in enumerate(names, start=1):
-        name = re.sub(r"[^0-9A-Za-z]", "_", raw.strip())[:MAX_NAME_LENGTH]
+        name = re.sub(r"[\W_]", "_", raw.strip())[:MAX_NAME_LENGTH]
         if not name or name[0].isdigit():
             name = f"Col{position}"
-        if name in seen:
-            seen[name] += 1
-            name = f"{name}_{seen[name]}"
-        else:
-            seen[name] = 0
-        out.append(name)
+        unique, n = name, 0
+        while unique.lower() in taken:
+            n += 1
+            unique = f"{name}_{n}"
+        taken.add(unique.lower())
+        out.append(unique)
     return out
 
 

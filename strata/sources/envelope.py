@@ -8,9 +8,9 @@ envelopes, or ``spark.readStream.format("kafka")`` with the columns renamed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (DoubleType, IntegerType, StringType, StructField,
+from pyspark.sql.types import (ArrayType, DoubleType, IntegerType, StringType, StructField,
                                StructType)
 
 from strata.functions.parsing import parse_iso_local_timestamp
@@ -35,8 +35,18 @@ ORDER_EVENT_SCHEMA = StructType([
     StructField("order_timestamp", StringType()),
 ])
 
-# A body is decoded only if it is one complete JSON object.
-_JSON_OBJECT = r"(?s)^\s*\{.*\}\s*$"
+_STARTS_OBJECT = r"^\s*\{"
+
+
+def _decoded(schema: StructType) -> Column:
+    """The body's fields if it is exactly one JSON object, else NULL.
+
+    Read as the only element of an array, text after the object makes the
+    whole invalid instead of being ignored.
+    """
+    text = F.col("body").cast("string")
+    items = F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(schema), {"mode": "PERMISSIVE"})
+    return F.when(text.rlike(_STARTS_OBJECT) & (F.size(items) == 1), F.get(items, F.lit(0)))
 
 
 def parse_event_envelope(messages: DataFrame, schema: StructType = ORDER_EVENT_SCHEMA) -> DataFrame:
@@ -47,10 +57,8 @@ def parse_event_envelope(messages: DataFrame, schema: StructType = ORDER_EVENT_S
     NULL. Adds ``order_timestamp_parsed``, the broker position columns and
     ``bronze_timestamp`` (processing time).
     """
-    text = F.col("body").cast("string")
-    parsed = F.when(text.rlike(_JSON_OBJECT), F.from_json(text, schema, {"mode": "PERMISSIVE"}))
     fields = [F.col("__e")[f.name].alias(f.name) for f in schema.fields]
-    return (messages.select(parsed.alias("__e"), "enqueuedTime", "offset", "sequenceNumber", "partition")
+    return (messages.select(_decoded(schema).alias("__e"), "enqueuedTime", "offset", "sequenceNumber", "partition")
             .select(*fields,
                     parse_iso_local_timestamp(F.col("__e")["order_timestamp"]).alias("order_timestamp_parsed"),
                     F.col("enqueuedTime").cast("timestamp").alias("event_time"),
@@ -60,6 +68,6 @@ def parse_event_envelope(messages: DataFrame, schema: StructType = ORDER_EVENT_S
                     F.current_timestamp().alias("bronze_timestamp")))
 
 
-def malformed_bodies(parsed: DataFrame) -> DataFrame:
-    """Count of records whose body yielded no order id (one row)."""
-    return parsed.agg(F.count_if(F.col("order_id").isNull()).cast("bigint").alias("malformed_records"))
+def malformed_bodies(messages: DataFrame, schema: StructType = ORDER_EVENT_SCHEMA) -> DataFrame:
+    """Count of broker records whose body is not one complete JSON object (one row)."""
+    return messages.agg(F.count_if(_decoded(schema).isNull()).cast("bigint").alias("malformed_records"))

@@ -3,9 +3,9 @@
 Landing layout: ``<landing>/readings`` (JSON lines), ``<landing>/plans`` and
 ``<landing>/customers`` (headered CSV). Every landed file is read once; the
 checkpoints under ``<workspace>/_checkpoints`` record committed files, so a
-rerun reads only new files. The daily gold table is maintained by a
-complete-mode aggregation over the enriched stream, rewritten on every
-trigger, so after the input is drained it equals the batch result.
+rerun reads only new files. The enriched and daily gold tables are
+rebuilt from bronze at the end of every run, so the result does not depend
+on how files are split into runs.
 """
 
 from __future__ import annotations
@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from strata.plans import energy
 from strata.session import ensure_utc
 from strata.sources.files import append_stream, csv_file_stream, json_file_stream, run_to_completion
-from strata.streaming.state import maintain_aggregate
 
 
 def paths(workspace: str) -> dict[str, str]:
@@ -29,6 +28,7 @@ def paths(workspace: str) -> dict[str, str]:
         "rule_counts": f"{w}/silver/rule_counts",
         "enriched": f"{w}/silver/enriched_readings",
         "gold_daily": f"{w}/gold/daily_customer_usage",
+        "gold_plans": f"{w}/gold/daily_plan_usage",
         "checkpoints": f"{w}/_checkpoints",
     }
 
@@ -61,23 +61,19 @@ def refresh_silver(spark: SparkSession, workspace: str) -> None:
     energy.rule_counts(readings, customers, plans).write.mode("overwrite").parquet(p["rule_counts"])
 
 
-def enrich_stream(spark: SparkSession, workspace: str) -> None:
-    """Stream bronze readings through the joins to the enriched table (snapshots as the static side)."""
+def refresh_enriched(spark: SparkSession, workspace: str) -> None:
+    """Rebuild the enriched readings, so a reading finds its customer or plan even when that lands later."""
     p = paths(workspace)
-    bronze_schema = spark.read.parquet(p["bronze_readings"]).schema
-    readings = spark.readStream.schema(bronze_schema).parquet(p["bronze_readings"])
-    enriched = energy.enrich_readings(readings, spark.read.parquet(p["silver_customers"]),
-                                      spark.read.parquet(p["silver_plans"]))
-    run_to_completion(append_stream(enriched, p["enriched"], f"{p['checkpoints']}/enriched"))
+    energy.enrich_readings(spark.read.parquet(p["bronze_readings"]), spark.read.parquet(p["silver_customers"]),
+                           spark.read.parquet(p["silver_plans"])).write.mode("overwrite").parquet(p["enriched"])
 
 
-def maintain_daily_usage(spark: SparkSession, workspace: str) -> None:
-    """Keep the daily customer usage gold table current (complete mode, rewritten per trigger)."""
+def refresh_daily_usage(spark: SparkSession, workspace: str) -> None:
+    """Rewrite the daily gold tables, per customer and per plan."""
     p = paths(workspace)
-    schema = spark.read.parquet(p["enriched"]).schema
-    stream = spark.readStream.schema(schema).parquet(p["enriched"])
-    run_to_completion(maintain_aggregate(stream, energy.daily_customer_usage, p["gold_daily"],
-                                         f"{p['checkpoints']}/gold_daily"))
+    enriched = spark.read.parquet(p["enriched"])
+    energy.daily_customer_usage(enriched).write.mode("overwrite").parquet(p["gold_daily"])
+    energy.daily_plan_usage(enriched).write.mode("overwrite").parquet(p["gold_plans"])
 
 
 def run_energy(spark: SparkSession, landing: str, workspace: str) -> dict[str, str]:
@@ -85,8 +81,8 @@ def run_energy(spark: SparkSession, landing: str, workspace: str) -> dict[str, s
     ensure_utc(spark)
     ingest_bronze(spark, landing, workspace)
     refresh_silver(spark, workspace)
-    enrich_stream(spark, workspace)
-    maintain_daily_usage(spark, workspace)
+    refresh_enriched(spark, workspace)
+    refresh_daily_usage(spark, workspace)
     return paths(workspace)
 
 

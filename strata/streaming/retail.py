@@ -2,13 +2,13 @@
 
 Envelopes are read from the earliest position (here: landed Parquet files of
 broker records; on a cluster, ``readStream.format("kafka")`` with the same
-columns). Bronze orders are appended; products are merged per micro-batch
-(latest and first message per product). Silver streams bronze orders,
-drops redelivered copies with bounded state (copies are identical,
-including enqueue time, so a watermark on enqueue time lets Spark expire
-the state), and joins the product snapshot taken after bronze completed.
-Gold tables are complete-mode aggregations rewritten on every trigger;
-the daily summary is also kept as an append-only stream of closed days.
+columns). Orders are stored without product fields, each message once: a
+redelivered copy carries the same enqueue time, so a batch is compared with
+the stored messages of its own enqueue dates only, however late it comes.
+Products are merged per micro-batch. Silver and gold are rebuilt from these
+tables at the end of every run, so they hold each product's latest fields and
+do not depend on how messages are split into runs. The daily summary is also
+kept as an append-only stream of closed days.
 """
 
 from __future__ import annotations
@@ -18,29 +18,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType, TimestampType
 
 from strata.plans import retail
-from strata.session import ensure_utc
-from strata.sources.envelope import parse_event_envelope
+from strata.session import ensure_utc, folder_exists
+from strata.sources.envelope import malformed_bodies, parse_event_envelope
 from strata.sources.files import append_stream, parquet_file_stream, run_to_completion
 from strata.sources.sinks import publish_view
-from strata.streaming.state import (daily_window_stream, dedupe_stream, latest_version, maintain_aggregate,
-                                   rows_dropped_by_watermark, upsert_stream)
+from strata.streaming.state import daily_window_stream, latest_version, rows_dropped_by_watermark, upsert_stream
 
 ENVELOPE_SCHEMA = StructType([
     StructField("body", BinaryType()), StructField("enqueuedTime", TimestampType()),
     StructField("offset", StringType()), StructField("sequenceNumber", LongType()),
     StructField("partition", StringType()),
 ])
-# Redelivered copies repeat their enqueue time; state for a message is kept this long.
-DEDUPE_HORIZON = "7 days"
+MESSAGE_KEY = ["partition_id", "sequence_number"]
 
 GOLD = {
-    "sales_by_brand_category": lambda s: retail.sales_by_brand_category(s, streaming=True),
-    "location_performance": lambda s: retail.location_performance(s, streaming=True),
-    "product_performance": lambda s: retail.product_performance(s, streaming=True),
-    "customer_insights": lambda s: retail.customer_insights(s, streaming=True),
-    "daily_order_summary": lambda s: (s.filter(F.col("order_timestamp").isNotNull())
-                                      .groupBy(F.to_date("order_timestamp").alias("day"), "location", "category")
-                                      .agg(*retail.daily_summary_measures(streaming=True))),
+    "sales_by_brand_category": retail.sales_by_brand_category,
+    "location_performance": retail.location_performance,
+    "product_performance": retail.product_performance,
+    "customer_insights": retail.customer_insights,
+    "daily_order_summary": retail.daily_order_summary,
 }
 
 
@@ -51,6 +47,7 @@ def paths(workspace: str) -> dict[str, str]:
         "products_latest": f"{w}/bronze/products_latest",
         "products_first": f"{w}/bronze/products_first",
         "malformed": f"{w}/bronze/malformed_counts",
+        "orders": f"{w}/bronze/distinct_orders",
         "silver": f"{w}/silver/order_details",
         "daily_stream": f"{w}/gold/daily_order_summary_stream",
         "late_rows": f"{w}/gold/daily_order_summary_late_rows",
@@ -77,9 +74,7 @@ def ingest_bronze(spark: SparkSession, landing: str, workspace: str) -> None:
     ]
     for q in queries:
         run_to_completion(q)
-    bronze = spark.read.parquet(p["bronze_orders"])
-    bronze.agg(F.count_if(F.col("order_id").isNull()).cast("bigint").alias("malformed_records")) \
-        .write.mode("overwrite").parquet(p["malformed"])
+    malformed_bodies(spark.read.schema(ENVELOPE_SCHEMA).parquet(landing)).write.mode("overwrite").parquet(p["malformed"])
 
 
 def products_table(spark: SparkSession, workspace: str, which: str = "products_latest") -> DataFrame:
@@ -90,33 +85,56 @@ def products_table(spark: SparkSession, workspace: str, which: str = "products_l
     return spark.read.parquet(version).select(*retail.PRODUCT_COLUMNS)
 
 
-def enrich_stream(spark: SparkSession, workspace: str) -> None:
+def store_distinct_orders(spark: SparkSession, workspace: str) -> None:
+    """Append each new order message once, partitioned by enqueue date.
+
+    A batch writes to partitions of its own, which a repeated batch replaces.
+    """
     p = paths(workspace)
-    schema = spark.read.parquet(p["bronze_orders"]).schema
-    orders = dedupe_stream(spark.readStream.schema(schema).parquet(p["bronze_orders"])
-                           .filter(F.col("order_id").isNotNull()),
-                           ["partition_id", "sequence_number"], "event_time", DEDUPE_HORIZON)
-    silver = retail.silver_order_details(orders, products_table(spark, workspace))
-    run_to_completion(append_stream(silver, p["silver"], f"{p['checkpoints']}/silver"))
+    stream = spark.readStream.schema(spark.read.parquet(p["bronze_orders"]).schema).parquet(p["bronze_orders"])
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        fresh = retail.distinct_orders(batch).withColumns(
+            {"enqueue_date": F.coalesce(F.to_date("event_time").cast("string"), F.lit("none")), "batch": F.lit(batch_id)})
+        if folder_exists(session, p["orders"]):
+            dates = [r[0] for r in fresh.select("enqueue_date").distinct().collect()]
+            stored = session.read.schema(fresh.schema).parquet(p["orders"]).filter(
+                F.col("enqueue_date").isin(dates) & (F.col("batch") < batch_id))
+            fresh = fresh.join(stored.select(*MESSAGE_KEY), MESSAGE_KEY, "left_anti").select(*fresh.columns)
+        (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("enqueue_date", "batch").parquet(p["orders"]))
+
+    run_to_completion(stream.writeStream.foreachBatch(store).trigger(availableNow=True)
+                      .option("checkpointLocation", f"{p['checkpoints']}/orders").start())
 
 
-def silver_stream(spark: SparkSession, workspace: str) -> DataFrame:
+def _order_schema(spark: SparkSession, workspace: str) -> StructType:
+    bronze = spark.read.parquet(paths(workspace)["bronze_orders"]).schema
+    return StructType([*bronze.fields, StructField("enqueue_date", StringType()), StructField("batch", LongType())])
+
+
+def refresh_silver(spark: SparkSession, workspace: str) -> None:
+    """Rebuild the order details with every product's latest fields."""
     p = paths(workspace)
-    return spark.readStream.schema(spark.read.parquet(p["silver"]).schema).parquet(p["silver"])
+    orders = spark.read.schema(_order_schema(spark, workspace)).parquet(p["orders"])
+    retail.silver_order_details(orders, products_table(spark, workspace)).write.mode("overwrite").parquet(p["silver"])
 
 
 def refresh_gold(spark: SparkSession, workspace: str, tables: list[str] | None = None) -> None:
-    """Rewrite each gold table from its complete-mode aggregation (one checkpoint per table)."""
+    """Rewrite each gold table from silver."""
     p = paths(workspace)
+    silver = spark.read.parquet(p["silver"])
     for name in tables or list(GOLD):
-        run_to_completion(maintain_aggregate(silver_stream(spark, workspace), GOLD[name], p[name],
-                                             f"{p['checkpoints']}/gold_{name}"))
+        GOLD[name](silver).write.mode("overwrite").parquet(p[name])
 
 
 def daily_summary_stream(spark: SparkSession, workspace: str, delay: str = "1 hour") -> None:
     """Append each closed day (per location and category) once the watermark passes its end."""
     p = paths(workspace)
-    closed = daily_window_stream(silver_stream(spark, workspace), "order_timestamp", ["location", "category"],
+    orders = spark.readStream.schema(_order_schema(spark, workspace)).parquet(p["orders"])
+    silver = retail.silver_order_details(orders, products_table(spark, workspace))
+    closed = daily_window_stream(silver, "order_timestamp", ["location", "category"],
                                  retail.daily_summary_measures(streaming=True), delay=delay)
     query = run_to_completion(append_stream(closed, p["daily_stream"], f"{p['checkpoints']}/daily_stream"))
     spark.createDataFrame([(rows_dropped_by_watermark(query),)], "late_rows_dropped bigint") \
@@ -155,7 +173,8 @@ def run_retail(spark: SparkSession, landing: str, workspace: str) -> dict[str, s
     """One incremental run of the retail job; returns the table locations."""
     ensure_utc(spark)
     ingest_bronze(spark, landing, workspace)
-    enrich_stream(spark, workspace)
+    store_distinct_orders(spark, workspace)
+    refresh_silver(spark, workspace)
     refresh_gold(spark, workspace)
     daily_summary_stream(spark, workspace)
     publish_views(spark, workspace)

@@ -15,7 +15,7 @@ def _plan(df) -> str:
 
 def test_star_joins_are_broadcast(spark, sf_dir):
     plan = _plan(trips.trips_enriched_job(spark, sf_dir))
-    assert plan.count("BroadcastHashJoin") == 7 and "SortMergeJoin" not in plan
+    assert plan.count("BroadcastHashJoin") == 6 and "SortMergeJoin" not in plan
 
 
 def test_readings_scan_is_pruned_and_filtered(spark, sf_dir):
