@@ -54,7 +54,7 @@ CALENDAR_START = dt.date(2023, 1, 1)
 CALENDAR_END = dt.date(2025, 12, 31)
 
 # Default report windows: all days.
-ALL_FROM = dt.date(1, 1, 1)
+ALL_FROM = dt.date(1000, 1, 1)
 ALL_UNTIL = dt.date(9999, 12, 31)
 
 
