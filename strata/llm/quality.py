@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from strata.catalog import read_table
 from strata.llm.text import WORD, documents, whole_text
+from strata.sources.sinks import materialize
 
 # Hash buckets of the two n-gram distributions; fixes the size of the weight table.
 BUCKETS = 16_384
@@ -123,8 +124,13 @@ def judge(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The input rows that the rules keep, with their columns."""
-    return judge(docs, labels).filter("kept").select(*docs.columns)
+    """The input rows that the rules keep, with their columns.
+
+    The verdicts are stored first: Spark would otherwise push the filter below
+    the word arrays and compute them again for every word.
+    """
+    judged = judge(docs, labels).select(*docs.columns, F.col("kept").alias("__kept"))
+    return materialize(judged, "judged-documents").filter("__kept").select(*docs.columns)
 
 
 def quality_rules_job(spark: SparkSession, tables_dir: str) -> DataFrame:
