@@ -16,8 +16,8 @@ BUCKETS = 16_384
 # At most this many labelled documents describe the trusted text; each is a
 # row of the broadcast id list.
 MAX_TRUSTED = 20_000
-# Weight, in n-grams, of the raw corpus as prior of the trusted distribution.
-PRIOR = 2_000.0
+# N-grams of average quality added to every bucket, so rare ones say little.
+PRIOR = 50.0
 # A document stays when its mean log ratio per n-gram is at least this.
 MIN_RATIO = -0.25
 
@@ -84,8 +84,8 @@ def log_ratios(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text
     """Per hash bucket, the log of its share in trusted text over its share in the whole corpus.
 
     Both distributions are counted in one pass over every document. The last word of a text pairs with nothing and hashes alone.
-    The corpus serves as prior of the trusted one, so buckets that trusted text
-    never shows get a finite penalty, and without trusted text all are 0.
+    Smoothing keeps the penalty of buckets that trusted text never shows finite,
+    and small where few n-grams were seen. Without trusted text all are 0.
     """
     rows = docs.join(F.broadcast(trusted), docs[id_col] == trusted["__trusted"], "left")
     words = F.arrays_zip(F.col("__words").alias("a"), F.slice("__words", 2, F.greatest(F.size("__words"), F.lit(1))).alias("b"))
@@ -98,9 +98,9 @@ def log_ratios(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text
     found = counts.collect()
     total, good = sum(r["n"] for r in found), sum(r["good"] for r in found)
     weights = [0.0] * BUCKETS
-    for r in found:
-        share = r["n"] / total
-        weights[r["b"]] = math.log((r["good"] + PRIOR * share) / (good + PRIOR) / share)
+    for r in found if good else []:
+        trusted_share = good / total
+        weights[r["b"]] = math.log((r["good"] + PRIOR * trusted_share) / (r["n"] + PRIOR) / trusted_share)
     return weights
 
 
