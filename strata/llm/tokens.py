@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 from collections.abc import Iterator
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -39,18 +40,45 @@ class WordTable:
             self.tokenizer = Tokenizer.from_str(source.read())
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
+        self.plain = Tokenizer(self.tokenizer.model)  # for lower-case ASCII words, which normalizing and splitting leave as they are
+        size = self.tokenizer.get_vocab_size()
+        self.ends_word = np.array([(self.tokenizer.id_to_token(i) or "").endswith("</w>") for i in range(size)])
         self.ids: dict[str, bytes] = {}
 
+    @staticmethod
+    def _parts(word: str) -> tuple[str, ...]:
+        """A word and its closing punctuation, which many words share. The pre-tokenizer always cuts after a letter."""
+        if not word.isascii() or "<|" in word:  # may hold one of the vocabulary's special tokens
+            return (word,)
+        word = word.lower()
+        stem = word.rstrip(punctuation)
+        return (stem, word[len(stem):]) if stem[-1:].isalpha() else (word,)
+
+    def _encode_parts(self, parts: set[str]) -> dict[str, bytes]:
+        """Ids of each part. Plain ASCII words are encoded together, for each ends with its first word-end piece."""
+        found = {}
+        plain = [part for part in parts if part.isascii() and part.isalpha() and part.islower()]
+        for start in range(0, len(plain), 20_000):
+            some = plain[start:start + 20_000]
+            ids = np.array(self.plain.encode_batch_fast([some], is_pretokenized=True, add_special_tokens=False)[0].ids, "<u4")
+            ends = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()
+            found.update(zip(some, map(ids.tobytes().__getitem__, map(slice, [0, *ends], ends)), strict=True))
+        other = list(parts.difference(found))
+        for start in range(0, len(other), 10_000):
+            some = other[start:start + 10_000]
+            for part, result in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                found[part] = np.array(result.ids, "<u4").tobytes()
+        return found
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Per text, its ids as little-endian unsigned 32-bit integers."""
         split = [text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for text in texts]
         if len(self.ids) > MAX_WORDS:
             self.ids = {}
-        new = list(set().union(*split).difference(self.ids))
-        for start in range(0, len(new), 10_000):
-            part = new[start:start + 10_000]
-            for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.ids[word] = np.array(found.ids, "<u4").tobytes()
+        new = {word: self._parts(word) for word in set().union(*split).difference(self.ids)}
+        self.ids.update(self._encode_parts(set().union(*new.values()).difference(self.ids)))
+        for word, parts in new.items():
+            self.ids[word] = b"".join(map(self.ids.__getitem__, parts))
         return [b"".join(map(self.ids.__getitem__, words)) for words in split]
 
 

@@ -159,3 +159,14 @@ def test_empty_tables(docs):
     assert exact_dedup.equal_texts(none).count() == similarity.similar_documents(none).count() == 0
     assert substring_dedup.remove_repeats(none).count() == packing.pack_documents(none).count() == 0
     assert sharding.shard_documents(none).count() == 0
+
+
+def test_word_table_equals_whole_text_encoding():
+    """Invented words: closing punctuation, contractions, special tokens in and out of case, and letters outside ASCII."""
+    table = tokens.WordTable(tokens.vocabulary_path())
+    pick = random.Random(8)
+    texts = ["It's 's 'street don't've %'s a's. 12ab3!", "<|endoftext|>. x<|startoftext|>y A<|ENDOFTEXT|>", "", " \n"]
+    texts += ["".join(pick.choices("aAzZsS'’.,!%-12٣éÉΣİß \x0b\x85\n\t中̸́=<|>", k=pick.randint(1, 60))) for _ in range(3000)]
+    whole = table.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    assert table.encode(texts) == [np.array(w.ids, "<u4").tobytes() for w in whole]
+    assert table.encode(texts[:50]) == [np.array(w.ids, "<u4").tobytes() for w in whole[:50]]
