@@ -117,11 +117,10 @@ def covered_windows(runs: list[bytes], first: np.ndarray) -> np.ndarray:
 def _anchor_rows(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(0).to_numpy()
-            for i in range(batch.num_rows):
-                found = np.unique(anchors(np.frombuffer(batch.column(1)[i].as_buffer() or b"", "u1"))[0])
-                if len(found):
-                    yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(np.full(len(found), ids[i]))], names=["anchor", "id"])
+            found = [np.unique(anchors(np.frombuffer(text.as_buffer(), "u1"))[0]) for text in batch.column(1)]
+            if found:
+                ids = np.repeat(batch.column(0).to_numpy(), [len(f) for f in found])
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found)), pa.array(ids)], names=["anchor", "id"])
 
     return docs.select("id", F.col("text").cast("binary")).mapInArrow(run, "anchor long, id long")
 
@@ -130,16 +129,18 @@ def _run_rows(candidates: DataFrame) -> DataFrame:
     """Runs whose anchor is shared: uid, id, anchor, start, windows, run (hash) and its bytes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            kept, cut = [], []
             for i in range(batch.num_rows):
                 data = batch.column(2)[i].as_py()
-                anchor, first, count, digest = anchors(np.frombuffer(data, "u1"))
-                keep = np.flatnonzero(np.isin(anchor, batch.column(3)[i].values.to_numpy()))
-                if len(keep):
-                    cut = [data[a:b] for a, b in zip(first[keep].tolist(), (first + count + LENGTH - 1)[keep].tolist())]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(keep), batch.column(c)[i].as_py())) for c in (0, 1)]
-                        + [pa.array(anchor[keep]), pa.array(first[keep]), pa.array(count[keep]), pa.array(digest[keep]), pa.array(cut, pa.binary())],
-                        names=["uid", "id", "anchor", "start", "windows", "run", "bytes"])
+                found = np.array(anchors(np.frombuffer(data, "u1")))
+                kept.append(found[:, np.isin(found[0], batch.column(3)[i].values.to_numpy())])
+                _, first, count, _ = kept[-1]
+                cut += [data[a:b] for a, b in zip(first.tolist(), (first + count + LENGTH - 1).tolist())]
+            if kept:
+                row = np.repeat(np.arange(len(kept)), [k.shape[1] for k in kept])
+                yield pa.RecordBatch.from_arrays(
+                    [*(batch.column(c).take(pa.array(row)) for c in (0, 1)), *map(pa.array, np.concatenate(kept, axis=1)), pa.array(cut, pa.binary())],
+                    names=["uid", "id", "anchor", "start", "windows", "run", "bytes"])
 
     return candidates.select("uid", "id", F.col("text").cast("binary"), "anchors").mapInArrow(
         run, "uid long, id long, anchor long, start long, windows long, run long, bytes binary")
@@ -176,14 +177,13 @@ def _cut(texts: DataFrame) -> DataFrame:
             out = []
             for i in range(batch.num_rows):
                 data = np.frombuffer(batch.column(1)[i].as_py(), "u1")
-                edge = np.zeros(len(data) + 1, "i4")
+                edge = np.zeros(len(data) + 1, "i8")
                 found = batch.column(2)[i].values
                 if found is not None and len(found):
                     start, bits = found.field(0).to_numpy(), found.field(1).to_numpy()
-                    for k in range(LENGTH - GRAM + 1):
-                        at = start[(bits >> k) & 1 == 1] + k
-                        np.add.at(edge, at, 1)
-                        np.add.at(edge, at + LENGTH, -1)
+                    row, k = np.nonzero((bits[:, None] >> np.arange(LENGTH - GRAM + 1)) & 1)
+                    at = start[row] + k
+                    edge += np.bincount(at, minlength=len(edge)) - np.bincount(at + LENGTH, minlength=len(edge))
                 gone = np.cumsum(edge[:-1]) > 0
                 out.append((len(data), int(gone.sum()), int((np.diff(np.r_[False, gone].astype("i1")) == 1).sum()), data[~gone].tobytes()))
             yield pa.RecordBatch.from_arrays(
