@@ -114,17 +114,59 @@ def covered_windows(runs: list[bytes], first: np.ndarray) -> np.ndarray:
     return bits
 
 
+def _held(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct anchors of every text in a batch of (id, text), each with its document's id."""
+    found = [np.unique(anchors(np.frombuffer(text.as_buffer(), "u1"))[0]) for text in batch.column(1)]
+    return np.concatenate([np.zeros(0, "i8"), *found]), np.repeat(batch.column(0).to_numpy(), [len(f) for f in found])
+
+
 def _anchor_rows(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [np.unique(anchors(np.frombuffer(text.as_buffer(), "u1"))[0]) for text in batch.column(1)]
-            if found:
-                ids = np.repeat(batch.column(0).to_numpy(), [len(f) for f in found])
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found)), pa.array(ids)], names=["anchor", "id"])
+            yield pa.RecordBatch.from_arrays([pa.array(column) for column in _held(batch)], names=["anchor", "id"])
 
     return docs.select("id", F.col("text").cast("binary")).mapInArrow(run, "anchor long, id long")
 
 
+def _extent(anchor: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Distinct anchors, each with its smallest and largest document id, as three rows."""
+    order = np.argsort(anchor)
+    anchor = anchor[order]
+    heads = np.flatnonzero(np.r_[True, anchor[1:] != anchor[:-1]])
+    return np.array([anchor[heads], np.minimum.reduceat(low[order], heads), np.maximum.reduceat(high[order], heads)])
+
+
+def _shared_anchors(docs: DataFrame) -> DataFrame:
+    """Anchors that stand in more than one document: a.
+
+    Tasks combine equal anchors before the shuffle, so a frequent one costs
+    one entry per batch, and send them as packed arrays, one per bucket.
+    There are four buckets to a shuffle partition, so that setting also
+    bounds the size of a bucket.
+    """
+    buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            anchor, ids = _held(batch)
+            if not len(anchor):
+                continue
+            found = _extent(anchor, ids, ids)
+            bucket = found[0] % buckets
+            order = np.argsort(bucket, kind="stable")
+            found, bucket = found[:, order], bucket[order]
+            heads = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]])
+            parts = [found[:, a:b].tobytes() for a, b in zip(heads, [*heads[1:], len(bucket)])]
+            yield pa.RecordBatch.from_arrays([pa.array(bucket[heads]), pa.array(parts, pa.binary())], names=["bucket", "part"])
+
+    def meet(rows: pa.Table) -> pa.Table:
+        parts = [np.frombuffer(part.as_buffer(), "i8").reshape(3, -1) for part in rows["part"]]
+        anchor, low, high = _extent(*np.concatenate(parts, axis=1))
+        return pa.table({"a": anchor[low < high]})
+
+    return docs.select("id", F.col("text").cast("binary")).mapInArrow(send, "bucket long, part binary").groupBy("bucket").applyInArrow(meet, "a long")
+
+
 def _run_rows(candidates: DataFrame) -> DataFrame:
     """Runs whose anchor is shared: uid, id, anchor, start, windows, run (hash) and its bytes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -206,8 +248,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     rank = F.coalesce(F.col(id_col), F.lit(2**63 - 1)).cast("long")
     texts = docs.select(rank.alias("id"), whole_text(text_col).alias("text"))
     pairs = _anchor_rows(texts)
-    shared = materialize(pairs.groupBy(F.col("anchor").alias("a")).agg(F.min("id").alias("low"), F.max("id").alias("high"))
-                         .filter("low < high").select("a"), "shared-anchors")
+    shared = materialize(_shared_anchors(texts), "shared-anchors")
     lists = materialize(pairs.join(shared, pairs["anchor"] == shared["a"]).groupBy(F.col("id").alias("__id"))
                         .agg(F.collect_set("anchor").alias("anchors")), "document-anchors")
     whole = docs.withColumn("__rank", rank)
