@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from strata.llm.hashing import SubstringHash
 from strata.llm.text import documents, whole_text
-from strata.sources.sinks import materialize
+from strata.sources.sinks import materialize, release
 
 LENGTH = 50  # bytes that must repeat
 GRAM = 20  # bytes of an anchor; every LENGTH-byte string holds LENGTH - GRAM + 1 of them
@@ -251,6 +251,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     shared = materialize(_shared_anchors(texts), "shared-anchors")
     lists = materialize(pairs.join(shared, pairs["anchor"] == shared["a"]).groupBy(F.col("id").alias("__id"))
                         .agg(F.collect_set("anchor").alias("anchors")), "document-anchors")
+    release(shared)
     whole = docs.withColumn("__rank", rank)
     near = materialize(whole.join(lists, whole["__rank"] == lists["__id"]).drop("__id")
                        .withColumn("__uid", F.monotonically_increasing_id()), "repeat-candidates")
@@ -261,13 +262,15 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     several = distinct.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("anchor")
     found = materialize(_cover_rows(distinct.join(several, "anchor", "left_semi")), "covered-windows")
     bits = distinct.select("run", "first").join(found, "run", "left").withColumn("bits", F.coalesce("bits", F.lit(0)))
+    firsts = materialize(bits, "first-runs")
+    release(distinct, found)
     every = F.expr("(CAST(1 AS BIGINT) << CAST(windows AS INT)) - 1")
-    covers = (runs.select("uid", "id", "start", "windows", "run").join(materialize(bits, "first-runs"), "run")
+    covers = (runs.select("uid", "id", "start", "windows", "run").join(firsts, "run")
               .withColumn("b", F.when(F.col("id") > F.col("first"), every).otherwise(F.col("bits"))).filter("b != 0")
               .groupBy(F.col("uid").alias("__uid")).agg(F.collect_list(F.struct("start", F.col("b").alias("bits"))).alias("found")))
     open_texts = near.select("__uid", whole_text(text_col).cast("binary").alias("text")).join(covers, "__uid")
-    cut = materialize(_cut(open_texts.select("__uid", "text", "found")), "cut-texts")
-    changed = near.join(cut, near["__uid"] == cut["uid"], "left")
+    cut = materialize(_cut(open_texts.select("__uid", "text",     release(runs, firsts)
+    changed = near.join(cut    changed = near.join(cut, near["__uid"] == cut["uid"], "left")
     full = F.octet_length(whole_text(text_col)).cast("long")
     rest = whole.join(lists, whole["__rank"] == lists["__id"], "left_anti")
 
