@@ -269,8 +269,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
               .withColumn("b", F.when(F.col("id") > F.col("first"), every).otherwise(F.col("bits"))).filter("b != 0")
               .groupBy(F.col("uid").alias("__uid")).agg(F.collect_list(F.struct("start", F.col("b").alias("bits"))).alias("found")))
     open_texts = near.select("__uid", whole_text(text_col).cast("binary").alias("text")).join(covers, "__uid")
-    cut = materialize(_cut(open_texts.select("__uid", "text",     release(runs, firsts)
-    changed = near.join(cut    changed = near.join(cut, near["__uid"] == cut["uid"], "left")
+    cut = materialize(_cut(open_texts.select("__uid", "text", "found")), "cut-texts")
+    release(runs, firsts)
+    changed = near.join(cut, near["__uid"] == cut["uid"], "left")
     full = F.octet_length(whole_text(text_col)).cast("long")
     rest = whole.join(lists, whole["__rank"] == lists["__id"], "left_anti")
 
