@@ -64,6 +64,20 @@ def test_quality_statistics_and_verdict(spark, docs, rows):
     assert all(got[i].kept for i in range(15, 25)) and not got[25].kept
 
 
+def test_quality_tells_damaged_from_clean_text_in_a_large_vocabulary(spark):
+    """Invented words: 2,000 clean texts, and 60 deliberately damaged ones that share a few broken words."""
+    made = spark.range(2060).selectExpr(
+        "id doc_id", "IF(id < 2000, 1, 0) quality", "0 toxic",
+        """array_join(transform(sequence(1, IF(id < 2000, 1500, 100)), i -> IF(id < 2000,
+           concat('w', pmod(xxhash64(id, i), 3000)), concat('w$$', pmod(xxhash64(id, i), 40)))), ' ') text""")
+    labels = made.filter("doc_id % 2 = 0").select("doc_id", "quality", "toxic")
+    got = quality.judge(made.select("doc_id", "text"), labels).filter("doc_id % 2 = 1").collect()
+    assert len(got) == 1030 and not any(r.base_failed for r in got)
+    assert all(r.kept == (r.doc_id < 2000) for r in got)
+    kept = quality.keep_good(made.select("doc_id", "text"), labels)
+    assert kept.columns == ["doc_id", "text"] and kept.count() == 2000
+
+
 def test_similar_documents(docs, rows):
     sets = []
     for _, text, *_ in rows:
