@@ -14,8 +14,9 @@ RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block"
 
 DEPTH = 3  # path segments that a template spells out; deeper ones become **
 VARIABLE = 8  # distinct segments from which a position may count as variable
-PRIOR_WEIGHT = 10.0  # labelled urls that the overall share of blocked ones counts for
 MAX_BLOCKED = 0.5
+UNKNOWN = 0.5  # blocked share of a template without labels: nothing speaks against it
+PRIOR_WEIGHT = 10.0  # labelled urls that UNKNOWN counts for
 
 
 def with_host_and_path(pages: DataFrame, url_col: str = "url") -> DataFrame:
@@ -41,17 +42,21 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], id_col: str = "page_id",
 
     The rules decide the urls they fit, which also serve as labels. For the
     rest, each host gets a tree of path templates: a position with many
-    distinct segments becomes ``*``; sibling templates whose blocked share does
-    not differ from their host's by more than chance are merged; and a template
-    is rejected when its smoothed share of blocked labels exceeds one half.
+    distinct segments becomes ``*``, except where a rule spells it out; labelled
+    sibling templates whose blocked shares do not differ by more than chance are
+    merged; and a template is rejected when its smoothed share of blocked labels
+    exceeds one half. A template without labels takes nothing from its
+    neighbours: a rule for one path says nothing about the others.
     Every url gets a verdict, NULL and malformed ones included; repeated rows
     get equal ones and an empty table gives an empty result.
     """
     seen = with_host_and_path(pages.select(F.col(id_col), F.col(url_col).alias("__url")), "__url").drop("__url")
     parts = F.filter(F.split("path", "/"), lambda s: s != "")
     verdicts = F.coalesce(*[F.when(F.col("rule") == r, F.lit(v)) for r, v in rules.items()])
+    # Leading segments that the rule itself names.
+    named = F.coalesce(*[F.when(F.col("rule") == r, F.lit(len([s for s in r.split("/")[1:] if s]))) for r in rules], F.lit(0))
     rows = materialize(seen.withColumn("rule", matching_rule(rules)).withColumn("label", verdicts)
-                       .withColumn("parts", parts), "urls")
+                       .withColumn("parts", parts).withColumn("named", named), "urls")
 
     # Positions whose segments vary, per host. Counting (host, position, segment)
     # first spreads a very large host over all tasks.
@@ -61,25 +66,27 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], id_col: str = "page_id",
     variable = materialize(varies.filter((F.col("kinds") >= VARIABLE) & (F.col("kinds") * 5 >= F.col("n")))
                            .groupBy("host").agg(F.sort_array(F.collect_set("at")).alias("variable")), "variable-segments")
     spelled = F.transform(F.slice("parts", 1, DEPTH), lambda s, i: F.when(
-        F.coalesce(F.array_contains("variable", i), F.lit(False)), F.lit("*")).otherwise(s))
+        (i >= F.col("named")) & F.coalesce(F.array_contains("variable", i), F.lit(False)), F.lit("*")).otherwise(s))
     template = F.concat(F.lit("/"), F.concat_ws("/", spelled), F.when(F.size("parts") > DEPTH, F.lit("/**")).otherwise(F.lit("")))
     placed = materialize(rows.join(variable, "host", "left").withColumn("template", template)
-                         .drop("parts", "variable"), "url-templates")
-
-    labels = [F.count("label").alias("labelled"), F.count(F.when(F.col("label") == "block", 1)).alias("blocked")]
-    branches = placed.groupBy("host", "template").agg(*labels)
-    hosts = branches.groupBy("host").agg(F.sum("labelled").alias("host_labelled"), F.sum("blocked").alias("host_blocked"))
-    overall = placed.agg(*labels).first()
-    prior = overall["blocked"] / overall["labelled"] if overall["labelled"] else 0.0
+                         .drop("parts", "variable", "named"), "url-templates")
 
     def smoothed(blocked: str, labelled: str) -> Column:
-        return (F.col(blocked) + PRIOR_WEIGHT * prior) / (F.col(labelled) + PRIOR_WEIGHT)
+        return (F.col(blocked) + PRIOR_WEIGHT * UNKNOWN) / (F.col(labelled) + PRIOR_WEIGHT)
+
+    def siblings(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("host", "parent").agg(F.sum("labelled").alias(f"{name}_labelled"), F.sum("blocked").alias(f"{name}_blocked"))
 
-    own, shared = smoothed("blocked", "labelled"), smoothed("host_blocked", "host_labelled")
+    branches = materialize(placed.filter("label IS NOT NULL").groupBy("host", "template").agg(
+        F.count("label").alias("labelled"), F.count(F.when(F.col("label") == "block", 1)).alias("blocked"))
+        .withColumn("parent", F.regexp_replace("template", "/[^/]*$", "")), "labelled-templates")
+    own, shared = smoothed("blocked", "labelled"), smoothed("all_blocked", "all_labelled")
     chance = 2 * F.sqrt(shared * (1 - shared) / (F.col("labelled") + 1))
-    purity = materialize(branches.join(hosts, "host").select(
-        "host", "template", F.when(F.abs(own - shared) <= chance, shared).otherwise(own).alias("purity")), "template-purity")
-    judged = placed.join(purity, ["host", "template"], "left")
+    compared = branches.join(siblings(branches, "all"), ["host", "parent"]).withColumn("alike", F.abs(own - shared) <= chance)
+    merged = compared.join(siblings(compared.filter("alike"), "alike"), ["host", "parent"], "left")
+    purity = materialize(merged.select("host", "template", F.when(F.col("alike"), smoothed("alike_blocked", "alike_labelled"))
+                                       .otherwise(own).alias("purity")), "template-purity")
+    judged = placed.join(purity, ["host", "template"], "left").withColumn("purity", F.coalesce("purity", F.lit(UNKNOWN)))
     by_template = F.when(F.col("purity") > MAX_BLOCKED, F.lit("block")).otherwise(F.lit("allow"))
     return judged.select(id_col, "host", "path", "rule", F.coalesce("label", by_template).alias("verdict"), "template", "purity")
 

@@ -146,6 +146,18 @@ def test_url_rules(spark):
     assert got[3][2] == "org/fr/" and got[4] == got[5] == ("", "", None) and got[6] == ("net", "", None)
 
 
+def test_clean_urls_beside_a_blocked_path_stay_allowed(spark):
+    urls = []
+    for blocked in (1, 2, 8, 37, 60, 80, 400):
+        host = f"http://h{blocked}.example.com"
+        urls += [f"{host}/de/{k}" for k in range(blocked)] + [f"{host}/en/{k}" for k in range(30)]
+        urls += [f"http://mixed{blocked}.example.com/de/x"] * blocked + [f"http://mixed{blocked}.example.com/s{k}/x" for k in range(9)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = url_filters.judge_urls(pages, url_filters.RULES).collect()
+    assert len(got) == len(urls)
+    assert all(r.verdict == ("block" if "/de/" in urls[r.page_id] else "allow") for r in got)
+
+
 def test_captures_come_back_from_archives(spark, scratch):
     long = "<p>Größe</p>" * 200
     pages = [(1, "http://a/", long), (2, "http://b/", long), (3, None, "<p>a</p>"), (4, "http://c/\r\nx", None),
