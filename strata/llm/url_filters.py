@@ -12,7 +12,6 @@ from strata.sources.sinks import materialize
 # Verdicts for a host with all its subdomains and a path prefix.
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
-DEPTH = 3  # path segments that a template spells out; deeper ones become **
 VARIABLE = 8  # distinct segments from which a position may count as variable
 MAX_BLOCKED = 0.5
 UNKNOWN = 0.5  # blocked share of a template without labels: nothing speaks against it
@@ -60,14 +59,14 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], id_col: str = "page_id",
 
     # Positions whose segments vary, per host. Counting (host, position, segment)
     # first spreads a very large host over all tasks.
-    segments = rows.select("host", F.posexplode(F.slice("parts", 1, DEPTH)).alias("at", "segment"))
+    segments = rows.select("host", F.posexplode("parts").alias("at", "segment"))
     distinct = segments.groupBy("host", "at", "segment").agg(F.count(F.lit(1)).alias("n"))
     varies = distinct.groupBy("host", "at").agg(F.count(F.lit(1)).alias("kinds"), F.sum("n").alias("n"))
     variable = materialize(varies.filter((F.col("kinds") >= VARIABLE) & (F.col("kinds") * 5 >= F.col("n")))
                            .groupBy("host").agg(F.sort_array(F.collect_set("at")).alias("variable")), "variable-segments")
-    spelled = F.transform(F.slice("parts", 1, DEPTH), lambda s, i: F.when(
+    spelled = F.transform("parts", lambda s, i: F.when(
         (i >= F.col("named")) & F.coalesce(F.array_contains("variable", i), F.lit(False)), F.lit("*")).otherwise(s))
-    template = F.concat(F.lit("/"), F.concat_ws("/", spelled), F.when(F.size("parts") > DEPTH, F.lit("/**")).otherwise(F.lit("")))
+    template = F.concat(F.lit("/"), F.concat_ws("/", spelled))
     placed = materialize(rows.join(variable, "host", "left").withColumn("template", template)
                          .drop("parts", "variable", "named"), "url-templates")
 

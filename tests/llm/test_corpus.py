@@ -158,6 +158,12 @@ def test_clean_urls_beside_a_blocked_path_stay_allowed(spark):
     assert all(r.verdict == ("block" if "/de/" in urls[r.page_id] else "allow") for r in got)
 
 
+def test_url_templates_tell_deep_paths_apart(spark):
+    urls = [f"http://a.com/x/y/z/{kind}/{k}" for kind in ("news", "shop") for k in range(20)]
+    got = url_filters.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), url_filters.RULES)
+    assert {r.template for r in got.collect()} == {"/x/y/z/news/*", "/x/y/z/shop/*"}
+
+
 def test_captures_come_back_from_archives(spark, scratch):
     long = "<p>Größe</p>" * 200
     pages = [(1, "http://a/", long), (2, "http://b/", long), (3, None, "<p>a</p>"), (4, "http://c/\r\nx", None),
