@@ -17,6 +17,9 @@ from strata.sources.sinks import materialize, release
 LENGTH = 50  # bytes that must repeat
 GRAM = 20  # bytes of an anchor; every LENGTH-byte string holds LENGTH - GRAM + 1 of them
 
+MANY_RUNS = 10_000  # runs of one anchor above which their windows are compared one by one, in all tasks
+SPREAD = 32  # parts over which the rows of one frequent window are dealt
+
 
 def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Runs of neighbouring LENGTH-byte windows with one anchor: anchor, first window, windows, run hash.
@@ -212,6 +215,21 @@ def _cover_rows(runs: DataFrame) -> DataFrame:
             .select("anchor", "run", "first", "bytes").mapInArrow(run, "run long, bits long"))
 
 
+def _cover_single_windows(runs: DataFrame) -> DataFrame:
+    """Covered windows of each distinct run, for anchors whose runs are too many for one task.
+
+    Equal windows are combined before the shuffle, and the few that several
+    documents hold are copied to every part of the runs.
+    """
+    at = F.explode(F.sequence(F.lit(0), F.octet_length("bytes") - LENGTH))
+    windows = runs.select("run", "first", "bytes", at.alias("k")).select(
+        "run", "first", "k", F.substring("bytes", F.col("k") + 1, F.lit(LENGTH)).alias("window"), F.pmod("run", F.lit(SPREAD)).cast("int").alias("part"))
+    earliest = (windows.groupBy("window").agg(F.min("first").alias("earliest"), F.max("first").alias("latest"))
+                .filter("earliest < latest").select("window", "earliest", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("part")))
+    return (windows.join(earliest, ["window", "part"]).filter("earliest < first")
+            .groupBy("run").agg(F.bit_or(F.expr("CAST(1 AS BIGINT) << k")).alias("bits")))
+
+
 def _cut(texts: DataFrame) -> DataFrame:
     """Remove the covered bytes of each text: id, n_bytes, n_removed, n_spans, kept."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -259,8 +277,12 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                                              whole_text(text_col).alias("text"), "anchors")), "anchored-runs")
     distinct = materialize(runs.groupBy("run").agg(F.min("id").alias("first"), F.first("anchor").alias("anchor"),
                                                    F.first("bytes").alias("bytes")), "distinct-runs")
-    several = distinct.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("anchor")
-    found = materialize(_cover_rows(distinct.join(several, "anchor", "left_semi")), "covered-windows")
+    several = materialize(distinct.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter("n > 1"), "anchor-runs")
+    # Each of these anchors stands for more than MANY_RUNS rows, so the list is short.
+    many = F.broadcast(several.filter(F.col("n") > MANY_RUNS).select("anchor"))
+    few = distinct.join(many, "anchor", "left_anti").join(several.select("anchor"), "anchor", "left_semi")
+    found = materialize(_cover_rows(few).union(_cover_single_windows(distinct.join(many, "anchor", "left_semi"))), "covered-windows")
+    release(several)
     bits = distinct.select("run", "first").join(found, "run", "left").withColumn("bits", F.coalesce("bits", F.lit(0)))
     firsts = materialize(bits, "first-runs")
     release(distinct, found)

@@ -112,6 +112,32 @@ def test_repeated_passages(docs, rows):
     assert got == expected
 
 
+def test_passage_in_very_many_surroundings_is_not_held_in_one_task(spark, monkeypatch):
+    """Invented texts: 6,000 documents hold one passage, each between words of its own."""
+    whole = substring_dedup.covered_windows
+
+    def bounded(runs, first):
+        assert len(runs) < 3_000
+        return whole(runs, first)
+
+    monkeypatch.setattr(substring_dedup, "covered_windows", bounded)
+    monkeypatch.setattr(substring_dedup, "MANY_RUNS", 20, raising=False)
+    passage = " the same sixty or so bytes stand in the middle of every document here "
+    made = spark.range(6_000).selectExpr("id doc_id", "md5(CAST(id AS STRING)) head", "md5(CAST(-1 - id AS STRING)) tail")
+    docs = made.selectExpr("doc_id", f"concat(head, '{passage}', tail) text", "head", "tail")
+    got = substring_dedup.remove_repeats(docs).selectExpr("doc_id", "head", "tail", "text", "CAST(kept_bytes AS STRING) kept").collect()
+    assert len(got) == 6_000
+
+    # A letter beside the passage may be covered too, where an earlier document has the same one there.
+    seen = {}
+    for r in sorted(got, key=lambda r: r.doc_id):
+        gone = [False] * len(r.text)
+        for k in range(len(r.text) - 49):
+            if seen.setdefault(r.text[k:k + 50], r.doc_id) < r.doc_id:
+                gone[k:k + 50] = [True] * 50
+        assert r.kept == "".join(c for c, g in zip(r.text, gone) if not g)
+
+
 def test_tokens_match_the_tokenizer(docs, rows):
     path = tokens.vocabulary_path()
     whole = tokens.WordTable(path).tokenizer
