@@ -44,6 +44,12 @@ def exact_avg(c: str | Column) -> Column:
     return F.avg(exact(c))
 
 
+def sum_nan_aware(c: str | Column) -> Column:
+    """Exact sum as a double; NaN when any value is NaN (as a DOUBLE sum would be)."""
+    col = _col(c)
+    return F.when(F.count_if(F.isnan(col)) > 0, F.lit(float("nan"))).otherwise(exact_sum(F.nanvl(col, F.lit(None))).cast("double"))
+
+
 def round2_sum_nan_aware(c: str | Column) -> Column:
     """Exact sum rounded to two places; NaN when any value is NaN (as a DOUBLE sum would be)."""
     col = _col(c)

@@ -19,7 +19,7 @@ from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField,
 from pyspark.sql.window import Window
 
 from strata.catalog import read_table
-from strata.functions.numeric import round2, round2_sum_nan_aware, round_to
+from strata.functions.numeric import round2, round2_sum_nan_aware, round_to, sum_nan_aware
 from strata.functions.parsing import parse_trip_time
 from strata.operators.ranking import top_n
 from strata.operators.stats import exact_medians
@@ -417,6 +417,37 @@ def monitoring_metrics(star: Star) -> DataFrame:
             .unionByName(count_of("location_rows", dims["location"])))
 
 
+def trip_zone_heatmap(fact: DataFrame) -> DataFrame:
+    """Trips and revenue per pickup zone and hour; a NULL hour holds trips without a readable time."""
+    zone = F.col("pickup_location_id")
+    return (fact.groupBy("pickup_location_id", F.hour("pickup_datetime").alias("pickup_hour"))
+            .agg(F.count(F.lit(1)).alias("trip_count"), sum_nan_aware("total_amount").alias("total_revenue"))
+            .select("pickup_location_id", F.when(zone.between(1, LOCATION_COUNT), F.concat(F.lit("Zone "), zone.cast("string"))).alias("pickup_zone"),
+                    "pickup_hour", "trip_count", "total_revenue"))
+
+
+def trip_dimension_coverage(fact: DataFrame) -> DataFrame:
+    """Per dimension and id: how many trips use it, and whether the dimension lists it.
+
+    Reports join trips to the dimensions, so trips with an id that no
+    dimension lists (NULL included) are missing there.
+    """
+    dims = lookup_dimensions(fact.sparkSession)
+    used = {"vendor": "vendor_id", "ratecode": "ratecode_id", "payment_type": "payment_type_id", "trip_type": "trip_type_id",
+            "pickup_location": "pickup_location_id", "dropoff_location": "dropoff_location_id"}
+    ids = F.explode(F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(c).alias("member_id")) for d, c in used.items()]))
+    counts = fact.select(ids.alias("u")).select("u.*").groupBy("dimension", "member_id").agg(F.count(F.lit(1)).alias("n"))
+
+    def members(dimension: str) -> DataFrame:
+        table = dims["location" if dimension.endswith("_location") else dimension]
+        return table.select(F.lit(dimension).alias("d"), F.col(table.columns[0]).cast("int").alias("i"), F.col(table.columns[1]).alias("member_name"))
+
+    listed = reduce(DataFrame.unionAll, map(members, used))
+    return (counts.join(listed, (F.col("dimension") == F.col("d")) & (F.col("member_id") == F.col("i")), "full_outer")
+            .select(F.coalesce("dimension", "d").alias("dimension"), F.coalesce("member_id", "i").alias("member_id"), "member_name",
+                    F.col("i").isNotNull().alias("is_member"), F.coalesce("n", F.lit(0)).alias("trip_count")))
+
+
 # ------------------------------------------------------------------- jobs ----
 
 def fact_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -505,6 +536,14 @@ def monitoring_metrics_job(spark, tables_dir):
     return monitoring_metrics(star_job(spark, tables_dir))
 
 
+def zone_heatmap_job(spark, tables_dir):
+    return trip_zone_heatmap(fact_job(spark, tables_dir))
+
+
+def dimension_coverage_job(spark, tables_dir):
+    return trip_dimension_coverage(fact_job(spark, tables_dir))
+
+
 CLUSTER_COLUMNS = ["pickup_date", "vendor_id", "payment_type_id"]
 
 

@@ -12,6 +12,7 @@ the table's staging folder; loading appends staged files to bronze.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from datetime import datetime
 from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -115,12 +116,33 @@ def range_predicates(column: str, lo: int, hi: int, n: int) -> list[str]:
     return preds
 
 
+def time_range_predicates(column: str, lower: datetime, upper: datetime, n: int) -> list[str]:
+    """``n`` ranges of a time column that together hold every row, whatever the bounds.
+
+    The bounds only place the cuts between ranges: rows before ``lower`` and
+    rows without a time are in the first range, rows after ``upper`` in the last.
+    """
+    if n < 2 or lower >= upper:
+        return ["1 = 1"]
+    cuts = [f"TIMESTAMP '{lower + (upper - lower) * i / n:%Y-%m-%d %H:%M:%S.%f}'" for i in range(1, n)]
+    middle = [f"{column} >= {a} AND {column} < {b}" for a, b in zip(cuts, cuts[1:])]
+    return [f"{column} < {cuts[0]} OR {column} IS NULL", *middle, f"{column} >= {cuts[-1]}"]
+
+
 def extract_full(source: SourceTable, staging: str, system: str) -> DataFrame:
     """Read a whole table, stamp it and overwrite its staging Parquet; return the staged rows."""
     stamp_extract(source.read(), system, source.name).write.mode("overwrite").parquet(staging)
     return source.read().sparkSession.read.parquet(staging)
 
 
+def extract_time_ranges(source: SourceTable, staging: str, system: str, column: str, lower: datetime, upper: datetime,
+                        n: int = 8, extracted_at: Column | None = None) -> DataFrame:
+    """Read a table in ``n`` parallel ranges of a time column, with cuts between the given bounds; return the staged rows."""
+    frame = source.read_ranges(time_range_predicates(column, lower, upper, n))
+    stamp_extract(frame, system, source.name, extracted_at).write.mode("overwrite").parquet(staging)
+    return frame.sparkSession.read.parquet(staging)
+
+
 def extract_partitioned(source: SourceTable, staging: str, system: str, column: str | None = None,
                         n: int = 8) -> DataFrame:
     """Read a table in ``n`` parallel key ranges between its MIN and MAX key.
@@ -174,7 +196,7 @@ def load_tables(spark: SparkSession, sources: Sequence[SourceTable], workspace:
             records = append_staged_to_bronze(spark, staging, bronze)
             rows.append((source.name, "success", records, None))
         except Exception as exc:  # one table's failure must not stop the others
-            rows.append((source.name, "failed", 0, f"{type(exc).__name__}: {exc}"[:1000]))
+            rows.append((source.name, "failed", 0, f"{type(exc).__name__}: {exc}"))
     return spark.createDataFrame(rows, "table_name string, status string, records bigint, error string")
 
 
@@ -194,7 +216,7 @@ def export_tables_csv(spark: SparkSession, tables: dict[str, DataFrame | None],
             written = spark.read.options(**CSV_READ_OPTIONS).csv(path).count()
             rows.append((name, "success", written, None))
         except Exception as exc:  # keep exporting the remaining tables
-            rows.append((name, "failed", 0, f"{type(exc).__name__}: {exc}"[:1000]))
+            rows.append((name, "failed", 0, f"{type(exc).__name__}: {exc}"))
     return spark.createDataFrame(rows, "table_name string, status string, rows_written bigint, error string")
 
 

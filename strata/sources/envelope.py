@@ -41,12 +41,17 @@ _STARTS_OBJECT = r"^\s*\{"
 def _decoded(schema: StructType) -> Column:
     """The body's fields if it is exactly one JSON object, else NULL.
 
-    Read as the only element of an array, text after the object makes the
-    whole invalid instead of being ignored.
+    The body is read as the first of two array elements. The second holds a
+    hash of the body, so it only comes back in its place when the parser has
+    read the whole body as one object: text after the object, an early closing
+    bracket or a second object all fail.
     """
     text = F.col("body").cast("string")
-    items = F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(schema), {"mode": "PERMISSIVE"})
-    return F.when(text.rlike(_STARTS_OBJECT) & (F.size(items) == 1), F.get(items, F.lit(0)))
+    ends = StructType([*schema.fields, StructField("__end", StringType())])
+    mark = F.xxhash64(text).cast("string")
+    items = F.from_json(F.concat(F.lit("["), text, F.lit(',{"__end":"'), mark, F.lit('"}]')), ArrayType(ends), {"mode": "PERMISSIVE"})
+    whole = text.rlike(_STARTS_OBJECT) & (F.size(items) == 2) & (F.get(items, F.lit(1))["__end"] == mark)
+    return F.when(whole, F.get(items, F.lit(0)))
 
 
 def parse_event_envelope(messages: DataFrame, schema: StructType = ORDER_EVENT_SCHEMA) -> DataFrame:

@@ -108,6 +108,17 @@ def list_files(spark: SparkSession, folder: str, suffix: str = "", recursive: bo
     return sorted(out)
 
 
+def file_states(spark: SparkSession, path: str) -> list[list]:
+    """[path, length, modification time] of every file of a table: they change whenever the table does."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(target, True)
+    found = []
+    while files.hasNext():
+        status = files.next()
+        found.append([status.getPath().toString(), status.getLen(), status.getModificationTime()])
+    return sorted(found)
+
+
 def qualified(spark: SparkSession, folder: str) -> str:
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(folder)

@@ -19,12 +19,12 @@ def test_time_text_with_a_trailing_line_break_is_not_a_time(spark):
 
 def test_only_one_whole_json_object_is_decoded(spark):
     bodies = ['{"order_id":"A"}{"order_id":"B"}', '{"order_id":"A"} junk}', '{"order_id":"A"},{"order_id":"B"}', "", '{"quantity":1}',
-              ' {"order_id":"C"} ']
+              ' {"order_id":"C"} ', '{"order_id":"A"}]', '{"order_id":"A"}] junk', '{"order_id":"A"},{"__end":"1"}]', '{"order_id":"D","__end":"1"}']
     messages = spark.createDataFrame([(bytearray(b.encode()), dt.datetime(2024, 1, 1), "0", i, "0") for i, b in enumerate(bodies)],
                                      "body binary, enqueuedTime timestamp, offset string, sequenceNumber bigint, partition string")
     got = {r.sequence_number: r.order_id for r in parse_event_envelope(messages).collect()}
-    assert got == {0: None, 1: None, 2: None, 3: None, 4: None, 5: "C"}
-    assert malformed_bodies(messages).first()[0] == 4
+    assert got == {0: None, 1: None, 2: None, 3: None, 4: None, 5: "C", 6: None, 7: None, 8: None, 9: "D"}
+    assert malformed_bodies(messages).first()[0] == 7
 
 
 def test_cost_is_rounded_once_and_huge_readings_do_not_stop_the_job(spark):

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from strata.plans import energy
+from strata.plans import energy, unusual_usage
 from strata.plans.sql import reference_sql
 from tests.compare import assert_same_rows, duck
 
@@ -22,6 +22,7 @@ BATCH_QUERIES = {
     "energy_dashboard_series": energy.dashboard_series_job,
     "usage_record_key": energy.record_key_job,
     "reading_quality_by_day": energy.reading_quality_job,
+    "unusual_usage_days": unusual_usage.unusual_usage_job,
 }
 
 
@@ -86,3 +87,19 @@ def test_reading_time_parser(spark):
     assert got[1] == dt.datetime(2024, 1, 1, 21, 12, 57)
     assert got[2] == dt.datetime(2024, 1, 1, 8, 33, 32)
     assert got[3:] == [None] * 5
+
+
+def test_unusual_days_against_the_median_day(spark):
+    """Days of 2, 2 and 6 kWh, the last one in two readings that were partly delivered twice; an even number of days for b."""
+    rows = [("a", 2.0, "01"), ("a", 2.0, "02"), ("a", 4.0, "03"), ("a", 2.0, "03"), ("a", 4.0, "03"),
+            ("b", 1.0, "01"), ("b", 2.0, "02"), ("b", 3.0, "03"), ("b", 7.5, "04"), ("c", 9.0, "01"), (None, 99.0, "01")]
+    readings = spark.createDataFrame([(c, k, "m", dt.datetime(2024, 1, int(d))) for c, k, d in rows],
+                                     "customer_id string, kwh_reading double, metername string, reading_timestamp timestamp")
+    def days(factor):
+        return {(r.customer_id, r.reading_date.day): (r.total_kwh, r.usual_kwh, r.usage_ratio)
+                for r in unusual_usage.unusual_usage_days(readings, factor).collect()}
+
+    assert days(3) == {("a", 3): (6.0, 2.0, 3.0), ("b", 4): (7.5, 2.5, 3.0)}
+    assert days(3.01) == {} and len(days(1.2)) == 3
+    with pytest.raises(ValueError):
+        days(1)

@@ -29,6 +29,8 @@ BATCH_QUERIES = {
     "running_vendor_revenue": trips.running_revenue_job,
     "revenue_dashboard_metrics": trips.revenue_dashboard_job,
     "monitoring_metrics": trips.monitoring_metrics_job,
+    "trip_zone_heatmap": trips.zone_heatmap_job,
+    "trip_dimension_coverage": trips.dimension_coverage_job,
     "trip_fact_clustered_write": trips.clustered_fact_job,
 }
 
