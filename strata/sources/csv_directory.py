@@ -8,15 +8,13 @@ trim; every character that is not a letter or digit becomes '_'; cut to
 
 from __future__ import annotations
 
-import csv
-import io
 import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from strata.sources.files import CSV_READ_OPTIONS, csv_headers, list_files
+from strata.sources.files import CSV_READ_OPTIONS, csv_headers, list_files, parse_header_line
 
 MAX_NAME_LENGTH = 100
 
@@ -42,11 +40,6 @@ def normalise_header(names: list[str]) -> list[str]:
     return out
 
 
-def parse_header_line(line: str, sep: str = ",") -> list[str]:
-    """Split one header line with CSV quoting rules; a leading BOM is ignored."""
-    return next(csv.reader(io.StringIO(line.lstrip("﻿")), delimiter=sep), [])
-
-
 def read_csv_as_strings(spark: SparkSession, path: str, columns: list[str], sep: str = ",") -> DataFrame:
     """Read one headered CSV file with every column as a verbatim string.
 

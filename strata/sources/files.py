@@ -4,22 +4,22 @@ Fixed-schema JSON and CSV landings use Structured Streaming file sources:
 the checkpoint records which files were committed, so a rerun reads only
 new files, and ``availableNow`` drains what has landed and stops.
 
-Trip CSV files may gain columns over time. A stream's schema is fixed, so
-``ingest_csv_evolving`` runs as a batch per call: it lists the landing
-folder, skips files already recorded in its file log, groups the new files
-by header, reads each group with its own schema (bound by name), widens the
-bronze schema by name, appends, and records the files.
+CSV files may also gain columns over time. A stream's schema is fixed, so
+``EvolvingCsvTable`` streams only the names of new files and reads the files
+of each batch by their own headers.
 """
 
 from __future__ import annotations
 
+import csv
+import io
+import json
 from functools import reduce
-from typing import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DataType, DoubleType, NumericType, StringType, StructField, StructType
 
 
 def json_file_stream(spark: SparkSession, path: str, schema: StructType,
@@ -126,6 +126,11 @@ def qualified(spark: SparkSession, folder: str) -> str:
     return str(fs.makeQualified(path).toString()).rstrip("/")
 
 
+def source_path() -> Column:
+    """The path of the file a row comes from, as it was written (Spark's own column has it percent-encoded)."""
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+
+
 def csv_headers(spark: SparkSession, files: list[str]) -> DataFrame:
     """(file_path, header) for each CSV file: the first line of its first split.
 
@@ -133,61 +138,95 @@ def csv_headers(spark: SparkSession, files: list[str]) -> DataFrame:
     first line of the split that starts at byte 0 is the header.
     """
     lines = (spark.read.text(files)
-             .select("value", F.col("_metadata.file_path").alias("file_path"),
+             .select("value", source_path().alias("file_path"),
                      F.col("_metadata.file_block_start").alias("start"),
                      F.monotonically_increasing_id().alias("pos")))
     return (lines.filter(F.col("start") == 0).groupBy("file_path")
             .agg(F.min_by("value", "pos").alias("header")))
 
 
-def _split_header(header: str) -> list[str]:
-    header = header.lstrip("﻿")
-    return [h.strip().strip('"') for h in header.split(",")]
+def parse_header_line(line: str, sep: str = ",") -> list[str]:
+    """Split one header line with CSV quoting rules; a leading BOM is ignored."""
+    return next(csv.reader(io.StringIO(line.lstrip("\ufeff")), delimiter=sep), [])
 
 
-def ingest_csv_evolving(spark: SparkSession, landing: str, bronze: str, file_log: str,
-                        column_types: StructType,
-                        stamp: Callable[[DataFrame], DataFrame] | None = None) -> dict:
-    """Append new CSV files from ``landing`` to the Parquet table ``bronze``.
+class EvolvingCsvTable:
+    """A Parquet table that CSV files are appended to, each file once, and that gains the columns they bring.
 
-    Columns are bound by header name and typed from ``column_types`` (names
-    it does not know are read as strings). Rows from files lacking a column
-    read NULL there; the bronze table is read back with ``mergeSchema`` so
-    older files gain columns that later files add. Adds ``source_file`` (the
-    file's path relative to ``landing``) and ``ingestion_timestamp``.
-    Returns the files loaded.
+    A file stream finds the new files and its checkpoint remembers those that
+    are loaded. The files of one batch are written to a folder of that batch
+    and the widened schema is saved beside it. A load that stops at any point
+    repeats its last batch when it is run again and overwrites what that batch
+    had written, so no row is missing or there twice.
     """
-    known = set()
-    try:
-        known = {r.file for r in spark.read.parquet(file_log).select("file").collect()}
-    except Exception:  # the log does not exist before the first run
-        known = set()
-    root = qualified(spark, landing)
-    new_files = [f for f in list_files(spark, landing, ".csv", recursive=True) if f not in known]
-    if not new_files:
-        return {"files": [], "rows": 0}
-    headers = csv_headers(spark, new_files).collect()
-    groups: dict[str, list[str]] = {}
-    for row in headers:
-        groups.setdefault(row.header, []).append(row.file_path)
-    types = {f.name: f.dataType for f in column_types.fields}
-    parts = []
-    for header, files in groups.items():
-        names = _split_header(header)
-        schema = StructType([StructField(n, types.get(n, StringType())) for n in names])
-        part = (spark.read.schema(schema).options(**CSV_READ_OPTIONS).option("enforceSchema", "true")
-                .csv(files)
-                .withColumn("source_file", F.expr(f"substring(_metadata.file_path, {len(root) + 2})")))
-        parts.append(part)
-    batch = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-    batch = batch.withColumn("ingestion_timestamp", F.current_timestamp())
-    if stamp is not None:
-        batch = stamp(batch)
-    batch.write.mode("append").parquet(bronze)
-    spark.createDataFrame([(f,) for f in new_files], "file string").write.mode("append").parquet(file_log)
-    return {"files": new_files}
-
-
-def read_bronze(spark: SparkSession, bronze: str) -> DataFrame:
-    """Read a bronze Parquet table whose schema widened over time."""
-    return spark.read.option("mergeSchema", "true").parquet(bronze)
+
+    FILES = "path string, modificationTime timestamp, length long, content binary"
+    UNREAD = "unread_row"  # the text of rows with a value that doesn't fit its column, which then reads NULL
+
+    def __init__(self, spark: SparkSession, path: str, checkpoint: str, known_types: StructType):
+        self.spark, self.path, self.checkpoint = spark, path.rstrip("/"), checkpoint
+        self.known = {f.name: f.dataType for f in known_types.fields}
+        self.schemas = f"{checkpoint}/schemas"
+
+    def _saved_schema(self, before: int | None = None) -> StructType:
+        saved = self.spark.read.text(self.schemas).select("batch", "value") if list_files(self.spark, self.schemas, recursive=True) else None
+        latest = saved and (saved if before is None else saved.filter(F.col("batch") < before)).orderBy(F.col("batch").desc()).first()
+        return StructType.fromJson(json.loads(latest["value"])) if latest else StructType()
+
+    def _batch(self, files: list[str], root: str, saved: StructType) -> DataFrame | None:
+        """The rows of some files; columns are bound by name, and new ones get the type that their values have."""
+        groups: dict[tuple, list[str]] = {}
+        for row in csv_headers(self.spark, files).collect():
+            groups.setdefault(tuple(h.strip() for h in parse_header_line(row.header)), []).append(row.file_path)
+        types = {f.name: f.dataType for f in saved.fields} | self.known
+        found: dict[str, DataType] = {}
+        for names, paths in groups.items():
+            if set(names) - types.keys():
+                inferred = self.spark.read.options(**CSV_READ_OPTIONS).option("inferSchema", "true").csv(paths)
+                for name, field in zip(names, inferred.schema.fields):
+                    if name not in types:
+                        found[name] = _common_type(found.get(name, field.dataType), field.dataType)
+        types |= found
+        parts = []
+        for names, paths in groups.items():
+            schema = StructType([*(StructField(n, types[n]) for n in names), StructField(self.UNREAD, StringType())])
+            parts.append(self.spark.read.schema(schema).options(**CSV_READ_OPTIONS).option("columnNameOfCorruptRecord", self.UNREAD)
+                         .csv(paths).withColumn("source_file", F.substr(source_path(), F.lit(len(root) + 2))))
+        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts) if parts else None
+
+    def load(self, landing: str, max_files: int = 10_000) -> int:
+        """Append the files below ``landing`` that are new, ``max_files`` at a time; returns how many there were.
+
+        Adds ``source_file`` (path relative to ``landing``) and ``ingestion_timestamp``.
+        """
+        root, loaded = qualified(self.spark, landing), []
+
+        def append(files: DataFrame, batch: int) -> None:
+            paths = [r.path for r in files.collect()]
+            saved = self._saved_schema(before=batch)
+            rows = self._batch(paths, root, saved) if paths else None
+            if rows is not None:
+                rows = rows.withColumn("ingestion_timestamp", F.current_timestamp())
+                rows.write.mode("overwrite").parquet(f"{self.path}/batch={batch}")
+                schema = StructType([*saved.fields, *(f for f in rows.schema.fields if f.name not in saved.names)])
+                (self.spark.createDataFrame([(schema.json(),)], "value string").coalesce(1)
+                 .write.mode("overwrite").text(f"{self.schemas}/batch={batch}"))
+            loaded.extend(paths)
+
+        # Spark would otherwise skip files that are much older than the newest one.
+        names = (self.spark.readStream.format("binaryFile").schema(self.FILES).option("pathGlobFilter", "*.csv").option("recursiveFileLookup", "true")
+                 .option("maxFilesPerTrigger", str(max_files)).option("maxFileAge", "36500d").load(landing).select("path"))
+        run_to_completion(names.writeStream.foreachBatch(append).option("checkpointLocation", f"{self.checkpoint}/files")
+                          .trigger(availableNow=True).start())
+        return len(loaded)
+
+    def read(self) -> DataFrame:
+        """All rows with the saved schema; rows from before a column came read NULL there."""
+        return self.spark.read.schema(self._saved_schema()).parquet(self.path)
+
+
+def _common_type(a: DataType, b: DataType) -> DataType:
+    """A type that holds values of both."""
+    if a == b:
+        return a
+    return DoubleType() if isinstance(a, NumericType) and isinstance(b, NumericType) else StringType()

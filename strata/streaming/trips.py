@@ -1,7 +1,7 @@
 """Incremental trips job: landed CSV files → bronze (schema widening) → star schema → gold tables.
 
-Each run ingests only files not yet recorded in the file log, widening the
-bronze schema by name when a file brings a new column. The fact is then
+Each run loads only new files, widening the bronze schema by name when a file
+brings a new column. The fact is then
 rebuilt from bronze and written clustered by pickup date, vendor and payment
 type; dimensions and the daily and payment gold tables are overwritten.
 """
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from strata.plans import trips
 from strata.session import ensure_utc
-from strata.sources.files import ingest_csv_evolving, read_bronze
+from strata.sources.files import EvolvingCsvTable
 from strata.sources.sinks import file_ranges, write_clustered
 
 BRONZE_COLUMNS = trips.TRIP_COLUMNS.fieldNames() + ["source_file", "ingestion_timestamp"]
@@ -23,7 +23,7 @@ def paths(workspace: str) -> dict[str, str]:
     w = workspace.rstrip("/")
     return {
         "bronze": f"{w}/bronze/trips",
-        "file_log": f"{w}/_checkpoints/trip_files",
+        "loads": f"{w}/_checkpoints/trip_loads",
         "fact": f"{w}/silver/fact_trips",
         "fact_ranges": f"{w}/silver/fact_trips_file_ranges",
         "dims": f"{w}/silver/dims",
@@ -32,15 +32,20 @@ def paths(workspace: str) -> dict[str, str]:
     }
 
 
-def ingest_bronze(spark: SparkSession, landing: str, workspace: str) -> dict:
-    ensure_utc(spark)
+def _bronze(spark: SparkSession, workspace: str) -> EvolvingCsvTable:
     p = paths(workspace)
-    return ingest_csv_evolving(spark, landing, p["bronze"], p["file_log"], trips.TRIP_COLUMNS)
+    return EvolvingCsvTable(spark, p["bronze"], p["loads"], trips.TRIP_COLUMNS)
+
+
+def ingest_bronze(spark: SparkSession, landing: str, workspace: str) -> int:
+    """Append the new trip files; returns their number."""
+    ensure_utc(spark)
+    return _bronze(spark, workspace).load(landing)
 
 
 def bronze_table(spark: SparkSession, workspace: str) -> DataFrame:
     """Bronze rows with every known trip column (NULL where a file lacked it)."""
-    raw = read_bronze(spark, paths(workspace)["bronze"])
+    raw = _bronze(spark, workspace).read()
     cols = [F.col(c) if c in raw.columns else F.lit(None).cast(trips.TRIP_COLUMNS[c].dataType).alias(c)
             for c in trips.TRIP_COLUMNS.fieldNames()]
     return raw.select(*cols, "source_file", "ingestion_timestamp")
