@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
-from strata.session import ensure_utc
+from strata.session import ensure_utc, is_file
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -36,6 +36,8 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, streaming: bool
     ensure_utc(spark)
     path = table_path(tables_dir, name)
     if streaming:
-        schema = spark.read.parquet(path).schema
-        return as_session_timestamps(spark.readStream.schema(schema).parquet(path))
+        stream = spark.readStream.schema(spark.read.parquet(path).schema)
+        if is_file(spark, path):  # a stream reads folders, so a table of one file is picked from its folder
+            stream, path = stream.option("pathGlobFilter", f"{name}.parquet"), tables_dir
+        return as_session_timestamps(stream.parquet(path))
     return as_session_timestamps(spark.read.parquet(path))

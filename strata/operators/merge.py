@@ -1,7 +1,7 @@
 """Keyed table maintenance: upsert, type-2 history and change feeds.
 
-All operators return the new state as a DataFrame; callers write it to a new
-location (Parquet cannot be rewritten in place while it is being read). Joins
+All operators return the new state as a DataFrame; ``StoredTable.replace``
+stores it while the old state is still being read. Joins
 are keyed equi-joins, so Spark hash-partitions both sides on the key and no
 key's rows ever need to meet rows of another key.
 """
@@ -117,8 +117,10 @@ def merge_scd2(history: DataFrame | None, source: DataFrame, keys: Sequence[str]
     Current rows whose key is in the source with a difference in a compared
     column (NULL-safe) are closed at ``as_of`` and the source version is added
     as current from ``as_of``. New keys are added as current. Keys absent
-    from the source stay open; closed rows are never touched.
+    from the source stay open; closed rows are never touched. Identical
+    repeated source rows count once; different rows for one key are rejected.
     """
+    assert_unique_keys(source, keys)
     if history is None:
         return start_history(source, as_of)
     base_cols = [c for c in history.columns if c not in (START, END, IS_CURRENT)]

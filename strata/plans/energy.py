@@ -10,7 +10,7 @@ half-away-from-zero rounding.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
@@ -18,7 +18,8 @@ from strata.catalog import read_table
 from strata.functions.numeric import RATE_TYPE, TOTAL_TYPE, exact, exact_avg, exact_sum, round2
 from strata.functions.parsing import parse_iso_local_timestamp, parse_month_day_year
 from strata.operators.quality import expect_or_drop, rule_failures
-from strata.session import ensure_utc
+from strata.session import delete_at_exit, ensure_utc, work_path
+from strata.sources.stored import StoredTable
 
 READING_SCHEMA = StructType([
     StructField("customer_id", StringType()),
@@ -197,12 +198,14 @@ def reading_quality_by_day(readings: DataFrame, bronze_customer_rows: DataFrame)
 
 # ------------------------------------------------------------- search text ----
 
+def record_id() -> Column:
+    """Customer id, '_', reading date as yyyyMMdd (NULL without a date)."""
+    return F.when(F.col("reading_date").isNotNull(),
+                  F.concat(F.col("customer_id"), F.lit("_"), F.date_format("reading_date", "yyyyMMdd")))
+
+
 def record_key(daily: DataFrame) -> DataFrame:
-    """Add ``record_id`` = customer id, '_', reading date as yyyyMMdd (NULL without a date)."""
-    return daily.withColumn(
-        "record_id",
-        F.when(F.col("reading_date").isNotNull(),
-               F.concat(F.col("customer_id"), F.lit("_"), F.date_format("reading_date", "yyyyMMdd"))))
+    return daily.withColumn("record_id", record_id())
 
 
 def usage_tier(total: str = "total_kwh_daily"):
@@ -299,7 +302,12 @@ def reading_quality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def record_key_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return record_key(daily_usage_job(spark, tables_dir)).select("record_id", "customer_id", "reading_date")
+    """Store the daily usage table and add the record key to every stored row."""
+    path = work_path(spark, "daily_usage")
+    delete_at_exit(spark, path)
+    table = StoredTable(spark, path)
+    table.replace(daily_usage_job(spark, tables_dir))
+    return table.add_column("record_id", record_id()).select("record_id", "customer_id", "reading_date")
 
 
 def search_text_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,7 +15,8 @@ from strata.catalog import read_table, table_path
 from strata.operators.merge import (change_feed, history_from_snapshots, latest_per_key, merge_scd2,
                                     start_history, upsert)
 from strata.operators.profile import table_profile
-from strata.session import ensure_utc, work_path
+from strata.session import delete_at_exit, ensure_utc, work_path
+from strata.sources.stored import StoredTable
 
 EXTRACT_TIME = "_extracted_at"
 META_COLUMNS = ["_extracted_at", "_source_system", "_source_table"]
@@ -47,12 +48,28 @@ def current_state(extracts: DataFrame, keys: list[str]) -> DataFrame:
     return latest_per_key(rows, keys, [EXTRACT_TIME]).select(*data_cols)
 
 
-def replay_upserts(extracts: DataFrame, keys: list[str]) -> DataFrame:
-    """Apply each extract in time order as an upsert (the incremental form of ``current_state``)."""
-    state = None
-    for at in extract_times(extracts):
-        state = upsert(state, snapshot(extracts, at), keys)
-    return state
+def apply_extracts(table: StoredTable, extracts: DataFrame, keys: list[str]) -> DataFrame:
+    """Bring a stored current-state table up to date with all extracts that it doesn't hold yet.
+
+    The new extracts are reduced to one row per key and merged in one step,
+    which gives the same as applying them one by one. Without a new extract
+    the table isn't touched.
+    """
+    since = table.notes().get("extracted_until")
+    fresh = extracts if since is None else extracts.filter(F.col(EXTRACT_TIME) > F.lit(since).cast("timestamp"))
+    latest = fresh.agg(F.date_format(F.max(EXTRACT_TIME), "yyyy-MM-dd HH:mm:ss.SSSSSS")).first()[0]
+    if latest is None:
+        held = table.read()
+        return fresh.drop(*META_COLUMNS) if held is None else held
+    return table.replace(upsert(table.read(), current_state(fresh, keys), keys, check_unique=False), {"extracted_until": latest})
+
+
+def merge_extract_history(table: StoredTable, extracts: DataFrame, at, keys: list[str], compare: list[str]) -> DataFrame:
+    """Merge the extract of time ``at`` into a stored type-2 history, unless that was done before."""
+    stamp = f"{at:%Y-%m-%d %H:%M:%S.%f}"
+    if stamp > table.notes().get("extracted_until", ""):
+        table.replace(merge_scd2(table.read(), snapshot(extracts, at), keys, compare, F.lit(at)), {"extracted_until": stamp})
+    return table.read()
 
 
 def replay_history(spark: SparkSession, extracts: DataFrame, keys: list[str], compare: list[str],
@@ -81,26 +98,34 @@ def _extracts(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_table(spark, tables_dir, name)
 
 
+def _work_table(spark: SparkSession, name: str) -> StoredTable:
+    path = work_path(spark, name)
+    delete_at_exit(spark, path)
+    return StoredTable(spark, path)
+
+
 def customer_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply the newest customer extract to the current state built from the first one."""
+    """Apply the newest customer extract to the stored current state, which begins with the first one."""
     ex = _extracts(spark, tables_dir, "customer_extracts")
     times = extract_times(ex)
-    target = snapshot(ex, times[0])
-    return upsert(target, snapshot(ex, times[-1]), CUSTOMER_KEY)
+    table = _work_table(spark, "customer_current")
+    for at in (times[0], times[-1]):
+        table.replace(upsert(table.read(), snapshot(ex, at), CUSTOMER_KEY))
+    return table.read()
 
 
 def order_header_current_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return current_state(_extracts(spark, tables_dir, "order_header_extracts"), ORDER_KEY)
+    """The stored current state of every order header after all extracts."""
+    return apply_extracts(_work_table(spark, "order_header_current"), _extracts(spark, tables_dir, "order_header_extracts"), ORDER_KEY)
 
 
 def customer_scd2_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the second customer extract into the history started from the first."""
+    """Merge the second customer extract into the stored history that the first one started."""
     ex = _extracts(spark, tables_dir, "customer_extracts")
-    times = extract_times(ex)
-    history = start_history(snapshot(ex, times[0]), F.lit(times[0]))
-    if len(times) < 2:
-        return history
-    return merge_scd2(history, snapshot(ex, times[1]), CUSTOMER_KEY, CUSTOMER_COMPARE, F.lit(times[1]))
+    table = _work_table(spark, "customer_history")
+    for at in extract_times(ex)[:2]:
+        merge_extract_history(table, ex, at, CUSTOMER_KEY, CUSTOMER_COMPARE)
+    return table.read()
 
 
 def customer_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,8 +10,8 @@ tables aggregate silver; the reporting views re-aggregate and rank gold.
 Aggregations are grouped ``agg`` calls, which Spark computes partially in
 every task before shuffling, so a popular product or brand does not
 concentrate rows in one task. Distinct counts are exact
-(``count(DISTINCT)``); in streaming mode, where Spark cannot count distinct
-values, they are exact set sizes kept in state.
+(``count(DISTINCT)``); in event-time windows of a stream, where Spark cannot
+count distinct values, they are exact set sizes kept until the window closes.
 """
 
 from __future__ import annotations
@@ -45,7 +45,7 @@ HIGH_VALUE = 5000.0
 MEDIUM_VALUE = 2000.0
 
 
-def _distinct(c: str, streaming: bool) -> Column:
+def _distinct(c: str, streaming: bool = False) -> Column:
     if streaming:
         return F.size(F.collect_set(c)).cast("bigint")
     return F.countDistinct(c).cast("bigint")
@@ -130,7 +130,7 @@ def order_quality_summary(silver: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------- gold ----
 
-def sales_by_brand_category(silver: DataFrame, streaming: bool = False) -> DataFrame:
+def sales_by_brand_category(silver: DataFrame) -> DataFrame:
     """Per brand and category: orders, quantity, revenue statistics, customers, discounts."""
     return silver.groupBy("brand", "category").agg(
         F.count(F.lit(1)).cast("bigint").alias("order_count"),
@@ -139,11 +139,11 @@ def sales_by_brand_category(silver: DataFrame, streaming: bool = False) -> DataF
         round2(exact_avg("total_amount")).alias("avg_order_value"),
         round2(exact(F.min("total_amount"))).alias("min_order_value"),
         round2(exact(F.max("total_amount"))).alias("max_order_value"),
-        _distinct("customer_id", streaming).alias("unique_customers"),
+        _distinct("customer_id").alias("unique_customers"),
         round2(exact_sum("discount_amount")).alias("total_discounts"))
 
 
-def location_performance(silver: DataFrame, streaming: bool = False) -> DataFrame:
+def location_performance(silver: DataFrame) -> DataFrame:
     """Per location: orders, revenue, items, distinct reach, delivery counts and rate."""
     delivered = F.count_if(F.col("order_status") == "delivered")
     return silver.groupBy("location").agg(
@@ -151,15 +151,15 @@ def location_performance(silver: DataFrame, streaming: bool = False) -> DataFram
         round2(exact_sum("total_amount")).alias("total_revenue"),
         round2(exact_avg("total_amount")).alias("avg_order_value"),
         F.sum("quantity").cast("bigint").alias("total_items_sold"),
-        _distinct("customer_id", streaming).alias("unique_customers"),
-        _distinct("product_name", streaming).alias("unique_products"),
-        _distinct("brand", streaming).alias("unique_brands"),
+        _distinct("customer_id").alias("unique_customers"),
+        _distinct("product_name").alias("unique_products"),
+        _distinct("brand").alias("unique_brands"),
         delivered.cast("bigint").alias("delivered_orders"),
         F.count_if(F.col("order_status") == "pending").cast("bigint").alias("pending_orders"),
         round2(delivered.cast("decimal(20,0)") * 100 / F.count(F.lit(1))).alias("delivery_rate_pct"))
 
 
-def product_performance(silver: DataFrame, streaming: bool = False) -> DataFrame:
+def product_performance(silver: DataFrame) -> DataFrame:
     """Per product: orders, units, revenue, unit prices, reach, discounts, revenue per unit."""
     revenue = exact_sum("total_amount")
     qty = F.sum("quantity")
@@ -170,15 +170,14 @@ def product_performance(silver: DataFrame, streaming: bool = False) -> DataFrame
         round2(exact_avg("unit_price")).alias("avg_unit_price"),
         round2(exact(F.min("unit_price"))).alias("min_unit_price"),
         round2(exact(F.max("unit_price"))).alias("max_unit_price"),
-        _distinct("customer_id", streaming).alias("unique_customers"),
-        _distinct("location", streaming).alias("locations_sold"),
+        _distinct("customer_id").alias("unique_customers"),
+        _distinct("location").alias("locations_sold"),
         round2(F.avg(exact("discount_pct") * 100)).alias("avg_discount_pct"),
         round2(exact_sum("discount_amount")).alias("total_discount_amount"),
         round2(F.when(qty != 0, revenue / qty)).alias("revenue_per_unit"))
 
 
-def customer_insights(silver: DataFrame, high: float = HIGH_VALUE, medium: float = MEDIUM_VALUE,
-                      streaming: bool = False) -> DataFrame:
+def customer_insights(silver: DataFrame, high: float = HIGH_VALUE, medium: float = MEDIUM_VALUE) -> DataFrame:
     """Per customer (id, name, location): spend, reach, tenure and value segment.
 
     The segment compares the exact, unrounded spend with the thresholds.
@@ -192,15 +191,20 @@ def customer_insights(silver: DataFrame, high: float = HIGH_VALUE, medium: float
                F.sum("quantity").cast("bigint").alias("total_items"),
                F.min("order_timestamp").alias("first_order_date"),
                F.max("order_timestamp").alias("last_order_date"),
-               _distinct("product_name", streaming).alias("unique_products"),
+               _distinct("product_name").alias("unique_products"),
                round2(F.avg(exact(F.coalesce(F.col("discount_pct"), F.lit(0.0)))) * 100).alias("avg_discount_pct"),
                F.array_sort(F.collect_set("brand")).alias("brands_purchased"),
                F.array_sort(F.collect_set("category")).alias("categories_purchased")))
+    return customer_table(agg, high, medium)
+
+
+def customer_table(totals: DataFrame, high: float, medium: float) -> DataFrame:
+    """The customer table from its totals (``__spend``: the exact amount spent)."""
     # The brand and category sets are built anyway; their sizes are the
     # distinct counts, which saves two distinct-aggregation expansions.
     segment = (F.when(F.col("__spend") >= F.lit(high), F.lit("High Value"))
                .when(F.col("__spend") >= F.lit(medium), F.lit("Medium Value")).otherwise(F.lit("Low Value")))
-    return agg.select(
+    return totals.select(
         "customer_id", "customer_name", "location", "order_count", round2(F.col("__spend")).alias("total_spent"),
         "avg_order_value", "total_items", "first_order_date", "last_order_date",
         F.datediff(F.to_date("last_order_date"), F.to_date("first_order_date")).cast("int").alias("days_as_customer"),

@@ -1,7 +1,8 @@
-"""Writing tables: plain writes, clustered layout and published views."""
+"""Writing tables: clustered layout, published views and work tables."""
 
 from __future__ import annotations
 
+import math
 from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,18 +11,6 @@ from pyspark.sql import functions as F
 from strata.session import delete_at_exit, delete_folder, work_path
 
 
-def write_table(df: DataFrame, target: str, mode: str = "overwrite", fmt: str = "parquet",
-                partition_by: Sequence[str] | None = None) -> None:
-    """Write ``df`` to a path (or a catalog table when ``target`` has no '/')."""
-    writer = df.write.mode(mode).format(fmt)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    if "/" in target:
-        writer.save(target)
-    else:
-        writer.saveAsTable(target)
-
-
 def write_clustered(df: DataFrame, target: str, columns: Sequence[str],
                     max_rows_per_file: int = 1_000_000, mode: str = "overwrite") -> None:
     """Write ``df`` laid out by ``columns`` so filtered reads skip files.
@@ -30,10 +19,15 @@ def write_clustered(df: DataFrame, target: str, columns: Sequence[str],
     narrow, mostly non-overlapping range of the first column; sorting within
     partitions orders rows by all of them. Parquet then records tight
     per-file and per-row-group min/max statistics that pushed filters use.
+
+    The number of ranges follows from the number of rows. A hash of the whole
+    row comes last in the order of the ranges, so a combination of values that
+    holds more rows than a file should is spread over several tasks, whose
+    files still hold nothing but that combination.
     """
     cols = [F.col(c) for c in columns]
-    n = max(1, df.sparkSession.sparkContext.defaultParallelism)
-    (df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
+    ranges = max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(df.count() / max_rows_per_file))
+    (df.repartitionByRange(ranges, *cols, F.xxhash64(*df.columns)).sortWithinPartitions(*cols)
      .write.mode(mode).option("maxRecordsPerFile", str(max_rows_per_file)).parquet(target))
 
 
@@ -81,14 +75,3 @@ def release(*tables: DataFrame) -> None:
     """Remove work tables made by ``materialize`` once nothing reads them any more."""
     for table in tables:
         delete_folder(table.sparkSession, table.work_folder)
-
-
-def backfill_column(df: DataFrame, name: str, value, target: str) -> DataFrame:
-    """Add (or replace) column ``name`` for every row and store the table at ``target``.
-
-    Parquet files are immutable, so the widened table is written to a new
-    location and read back from there.
-    """
-    widened = df.withColumn(name, value)
-    widened.write.mode("overwrite").parquet(target)
-    return df.sparkSession.read.parquet(target)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
@@ -72,3 +72,12 @@ class StoredTable:
         if fs.exists(final) or not fs.rename(draft, final):
             raise RuntimeError(f"{self.path} was replaced by another job in the meantime")
         return self.read()
+
+    def add_column(self, name: str, value: Column) -> DataFrame:
+        """Add (or renew) a column for every row; the notes stay."""
+        return self.replace(self.read().withColumn(name, value), self.notes())
+
+    def insert(self, rows: DataFrame) -> DataFrame:
+        """Add rows, bound by column name. Columns that only one side has read NULL on the other."""
+        held = self.read()
+        return self.replace(rows if held is None else held.unionByName(rows, allowMissingColumns=True), self.notes())

@@ -5,10 +5,11 @@ broker records; on a cluster, ``readStream.format("kafka")`` with the same
 columns). Orders are stored without product fields, each message once: a
 redelivered copy carries the same enqueue time, so a batch is compared with
 the stored messages of its own enqueue dates only, however late it comes.
-Products are merged per micro-batch. Silver and gold are rebuilt from these
-tables at the end of every run, so they hold each product's latest fields and
-do not depend on how messages are split into runs. The daily summary is also
-kept as an append-only stream of closed days.
+Products are merged per micro-batch. Silver is rebuilt from these tables at the
+end of every run; four gold tables are kept current from totals in stream state
+and rewritten on every trigger. All hold each product's latest fields and do
+not depend on how messages are split into runs. The daily summary is also kept
+as an append-only stream of closed days.
 """
 
 from __future__ import annotations
@@ -17,12 +18,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType, TimestampType
 
+from strata.catalog import read_table
 from strata.plans import retail
-from strata.session import ensure_utc, folder_exists
+from strata.plans.retail_totals import KEYS, gold_table, order_totals
+from strata.session import delete_at_exit, ensure_utc, folder_exists, work_path
 from strata.sources.envelope import malformed_bodies, parse_event_envelope
 from strata.sources.files import append_stream, parquet_file_stream, run_to_completion
 from strata.sources.sinks import publish_view
-from strata.streaming.state import daily_window_stream, latest_version, rows_dropped_by_watermark, upsert_stream
+from strata.sources.stored import StoredTable
+from strata.streaming.state import daily_window_stream, late_rows, latest_version, maintain_aggregate, upsert_stream
 
 ENVELOPE_SCHEMA = StructType([
     StructField("body", BinaryType()), StructField("enqueuedTime", TimestampType()),
@@ -31,13 +35,7 @@ ENVELOPE_SCHEMA = StructType([
 ])
 MESSAGE_KEY = ["partition_id", "sequence_number"]
 
-GOLD = {
-    "sales_by_brand_category": retail.sales_by_brand_category,
-    "location_performance": retail.location_performance,
-    "product_performance": retail.product_performance,
-    "customer_insights": retail.customer_insights,
-    "daily_order_summary": retail.daily_order_summary,
-}
+GOLD = [*KEYS, "daily_order_summary"]
 
 
 def paths(workspace: str) -> dict[str, str]:
@@ -52,6 +50,7 @@ def paths(workspace: str) -> dict[str, str]:
         "daily_stream": f"{w}/gold/daily_order_summary_stream",
         "late_rows": f"{w}/gold/daily_order_summary_late_rows",
         "views": f"{w}/views",
+        "totals": f"{w}/gold/_totals",
         "checkpoints": f"{w}/_checkpoints",
     }
     out.update({name: f"{w}/gold/{name}" for name in GOLD})
@@ -69,16 +68,15 @@ def ingest_bronze(spark: SparkSession, landing: str, workspace: str) -> None:
         append_stream(retail.bronze_orders(parsed), p["bronze_orders"], f"{ck}/bronze_orders"),
         upsert_stream(products, p["products_latest"], f"{ck}/products_latest", ["product_id"],
                       retail.MESSAGE_ORDER, cols, latest=True),
-        upsert_stream(products, p["products_first"], f"{ck}/products_first", ["product_id"],
-                      retail.MESSAGE_ORDER, cols, latest=False),
+        maintain_aggregate(parsed, retail.products_first, p["products_first"], f"{ck}/products_first"),
     ]
     for q in queries:
         run_to_completion(q)
     malformed_bodies(spark.read.schema(ENVELOPE_SCHEMA).parquet(landing)).write.mode("overwrite").parquet(p["malformed"])
 
 
-def products_table(spark: SparkSession, workspace: str, which: str = "products_latest") -> DataFrame:
-    version = latest_version(spark, paths(workspace)[which])
+def products_table(spark: SparkSession, workspace: str) -> DataFrame:
+    version = latest_version(spark, paths(workspace)["products_latest"])
     if version is None:
         return spark.createDataFrame([], "product_id string, product_name string, category string, brand string, "
                                          "base_price double, unit_price double")
@@ -121,12 +119,30 @@ def refresh_silver(spark: SparkSession, workspace: str) -> None:
     retail.silver_order_details(orders, products_table(spark, workspace)).write.mode("overwrite").parquet(p["silver"])
 
 
-def refresh_gold(spark: SparkSession, workspace: str, tables: list[str] | None = None) -> None:
-    """Rewrite each gold table from silver."""
+def maintain_gold(spark: SparkSession, workspace: str) -> None:
+    """Add the new orders to the totals of each gold table and rewrite it, on every trigger.
+
+    Each table has a stream, state and checkpoint of its own. Without new
+    orders the tables are still made anew, since products may have changed.
+    """
     p = paths(workspace)
-    silver = spark.read.parquet(p["silver"])
-    for name in tables or list(GOLD):
-        GOLD[name](silver).write.mode("overwrite").parquet(p[name])
+    for name in KEYS:
+        totals = StoredTable(spark, f"{p['totals']}/{name}")
+        triggers = []
+
+        def gold(found: DataFrame) -> DataFrame:
+            triggers.append(name)
+            return gold_table(totals.replace(found), products_table(spark, workspace), name)
+
+        orders = spark.readStream.schema(_order_schema(spark, workspace)).parquet(p["orders"])
+        run_to_completion(maintain_aggregate(orders, lambda rows: order_totals(rows, name), p[name], f"{p['checkpoints']}/{name}", gold))
+        if not triggers and totals.exists():
+            gold(totals.read()).write.mode("overwrite").parquet(p[name])
+
+
+def refresh_daily_summary(spark: SparkSession, workspace: str) -> None:
+    p = paths(workspace)
+    retail.daily_order_summary(spark.read.parquet(p["silver"])).write.mode("overwrite").parquet(p["daily_order_summary"])
 
 
 def daily_summary_stream(spark: SparkSession, workspace: str, delay: str = "1 hour") -> None:
@@ -136,9 +152,10 @@ def daily_summary_stream(spark: SparkSession, workspace: str, delay: str = "1 ho
     silver = retail.silver_order_details(orders, products_table(spark, workspace))
     closed = daily_window_stream(silver, "order_timestamp", ["location", "category"],
                                  retail.daily_summary_measures(streaming=True), delay=delay)
-    query = run_to_completion(append_stream(closed, p["daily_stream"], f"{p['checkpoints']}/daily_stream"))
-    spark.createDataFrame([(rows_dropped_by_watermark(query),)], "late_rows_dropped bigint") \
-        .write.mode("append").parquet(p["late_rows"])
+    run_to_completion(append_stream(closed, p["daily_stream"], f"{p['checkpoints']}/daily_stream"))
+    read = spark.read.schema(_order_schema(spark, workspace)).parquet(p["orders"])
+    late = late_rows(read, spark.read.schema(closed.schema).parquet(p["daily_stream"]), "order_timestamp_parsed", delay)
+    spark.createDataFrame([(late,)], "late_rows_dropped bigint").write.mode("overwrite").parquet(p["late_rows"])
 
 
 VIEWS = ["top_brands", "category_summary", "location_ranking", "product_ranking", "customer_segments",
@@ -175,7 +192,19 @@ def run_retail(spark: SparkSession, landing: str, workspace: str) -> dict[str, s
     ingest_bronze(spark, landing, workspace)
     store_distinct_orders(spark, workspace)
     refresh_silver(spark, workspace)
-    refresh_gold(spark, workspace)
+    maintain_gold(spark, workspace)
+    refresh_daily_summary(spark, workspace)
     daily_summary_stream(spark, workspace)
     publish_views(spark, workspace)
     return paths(workspace)
+
+
+def products_first_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first message of every product, kept in stream state while the landed messages are read."""
+    workspace = work_path(spark, "products-first")
+    delete_at_exit(spark, workspace)
+    parsed = parse_event_envelope(read_table(spark, tables_dir, "order_messages", streaming=True))
+    run_to_completion(maintain_aggregate(parsed, retail.products_first, f"{workspace}/table", f"{workspace}/checkpoint"))
+    if not folder_exists(spark, f"{workspace}/table"):
+        return spark.createDataFrame([], retail.products_first(parsed).schema)
+    return spark.read.parquet(f"{workspace}/table")

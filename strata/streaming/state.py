@@ -5,8 +5,9 @@
   id and marks it complete; a replayed batch finds its own version and does
   nothing, so restarts never apply a batch twice.
 * ``maintain_aggregate`` keeps an aggregate current: the aggregation runs in
-  ``complete`` mode (state per group in the state store) and every trigger
-  rewrites the whole result table.
+  ``complete`` mode (state per group in the state store, which restarts keep)
+  and every trigger rewrites the whole result table. Aggregates such as the
+  first message per product need no more state than one row per group.
 * ``daily_window_stream`` counts rows in tumbling event-time windows and
   emits each window once, after the watermark passes its end.
 """
@@ -95,19 +96,6 @@ def maintain_aggregate(stream: DataFrame, aggregate: Callable[[DataFrame], DataF
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
-def dedupe_stream(stream: DataFrame, keys: Sequence[str], time_col: str | None = None,
-                  horizon: str | None = None) -> DataFrame:
-    """Keep the first row seen per key across micro-batches.
-
-    Without a watermark the key state never expires. With ``time_col`` and
-    ``horizon`` the time column joins the key (repeated copies carry the
-    same time) and state older than the watermark is dropped.
-    """
-    if time_col is None:
-        return stream.dropDuplicates(list(keys))
-    return stream.withWatermark(time_col, horizon or "1 day").dropDuplicates([*keys, time_col])
-
-
 def daily_window_stream(stream: DataFrame, time_col: str, keys: Sequence[str], measures: list,
                         delay: str = "1 hour", size: str = "1 day") -> DataFrame:
     """Tumbling event-time windows, each emitted once after the watermark passes its end.
@@ -122,11 +110,16 @@ def daily_window_stream(stream: DataFrame, time_col: str, keys: Sequence[str], m
                           *[c for c in counted.columns if c != "__w"])
 
 
-def rows_dropped_by_watermark(query: StreamingQuery) -> int:
-    """Late rows a finished query dropped, summed from its recent progress reports."""
-    total = 0
-    for progress in query.recentProgress:
-        for op in progress.get("stateOperators", []) if isinstance(progress, dict) else progress.stateOperators:
-            value = op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict) else op.numRowsDroppedByWatermark
-            total += int(value or 0)
-    return total
+def late_rows(rows: DataFrame, emitted: DataFrame, time_col: str, delay: str = "1 hour", size: str = "1 day",
+              count_col: str = "order_count") -> int:
+    """How many rows of a drained stream came after their window had closed.
+
+    Every row of a closed window was either counted in an emitted one or late,
+    so late are the rows that the emitted counts lack. This holds across
+    restarts and counts rows, not the groups they would have gone to. ``rows``
+    are all rows that the stream has read, ``emitted`` all it has written.
+    """
+    times = rows.filter(F.col(time_col).isNotNull()).select(F.col(time_col).alias("t"))
+    newest = times.agg(F.max("t").alias("newest"))
+    closed = times.groupBy(F.window("t", size).alias("w")).count().join(newest, F.expr(f"w.end <= newest - INTERVAL {delay}"))
+    return (closed.agg(F.sum("count")).first()[0] or 0) - (emitted.agg(F.sum(count_col)).first()[0] or 0)

@@ -11,6 +11,7 @@ from strata.operators.merge import (DuplicateKeyError, apply_change_feed, change
                                     start_history, upsert)
 from strata.plans import extracts
 from strata.plans.sql import reference_sql
+from strata.sources.stored import StoredTable
 from tests.compare import assert_same_rows, duck
 
 BATCH_QUERIES = {
@@ -68,11 +69,38 @@ def test_change_feed_round_trip(spark, sf_dir):
     assert sorted(map(tuple, rebuilt.collect()), key=repr) == sorted(map(tuple, new.collect()), key=repr)
 
 
-def test_order_header_current_equals_sequential_upserts(spark, sf_dir):
+def test_extracts_may_be_applied_singly_or_at_once(spark, sf_dir, scratch):
     ex = extracts._extracts(spark, sf_dir, "order_header_extracts")
-    seq = extracts.replay_upserts(ex, ["SalesOrderID"])
-    once = extracts.current_state(ex, ["SalesOrderID"]).select(*seq.columns)
-    assert sorted(map(tuple, seq.collect()), key=repr) == sorted(map(tuple, once.collect()), key=repr)
+    at_once = extracts.apply_extracts(StoredTable(spark, f"{scratch}/a"), ex, ["SalesOrderID"])
+    table = StoredTable(spark, f"{scratch}/b")
+    for at in extracts.extract_times(ex):
+        extracts.apply_extracts(table, ex.filter(F.col("_extracted_at") <= F.lit(at)), ["SalesOrderID"])
+    commits = table._numbers()
+    singly = extracts.apply_extracts(table, ex, ["SalesOrderID"])  # nothing new
+    assert len(commits) > 1 and table._numbers() == commits
+    assert sorted(map(tuple, singly.select(*at_once.columns).collect()), key=repr) == sorted(map(tuple, at_once.collect()), key=repr)
+
+
+def test_stored_history_rejects_two_rows_for_a_key_and_keeps_a_second_run_out(spark, scratch):
+    days = [dt.datetime(2024, 1, d) for d in (1, 2, 3)]
+    ex = spark.createDataFrame([(1, "a", days[0]), (1, "a", days[0]), (1, "b", days[1]), (2, "x", days[2]), (2, "y", days[2])],
+                               "k int, v string, _extracted_at timestamp")
+    table = StoredTable(spark, scratch)
+    for at in (days[0], days[1], days[0], days[1]):
+        extracts.merge_extract_history(table, ex, at, ["k"], ["v"])
+    expected = [(1, "a", days[0], days[1], False), (1, "b", days[1], None, True)]
+    assert sorted(map(tuple, table.read().collect())) == expected
+    with pytest.raises(DuplicateKeyError):
+        extracts.merge_extract_history(table, ex, days[2], ["k"], ["v"])
+    assert sorted(map(tuple, table.read().collect())) == expected
+
+
+def test_columns_and_rows_added_to_a_stored_table(spark, scratch):
+    table = StoredTable(spark, scratch)
+    table.insert(spark.createDataFrame([(1, "a")], "k int, v string"))
+    assert [tuple(r) for r in table.add_column("w", F.upper("v")).collect()] == [(1, "a", "A")]
+    table.insert(spark.createDataFrame([(7, 2)], "n int, k int"))
+    assert sorted(tuple(r) for r in StoredTable(spark, scratch).read().select("k", "v", "w", "n").collect()) == [(1, "a", "A", None), (2, None, None, 7)]
 
 
 def test_table_profile(spark, sf_dir):

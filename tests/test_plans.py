@@ -42,3 +42,15 @@ def test_clustered_fact_skips_files_on_date_filter(spark, sf_dir):
         F.min("pickup_date").alias("lo"), F.max("pickup_date").alias("hi")).collect()
     covering = [f for f in files if f.lo is not None and str(f.lo) <= "2024-02-01" <= str(f.hi)]
     assert len(covering) < len(files)
+
+
+def test_hot_combination_is_spread_over_files(spark):
+    """Three quarters of the rows share all cluster columns; other dates keep files of their own."""
+    rows = spark.range(4000).selectExpr("CASE WHEN id % 4 = 0 THEN int(id % 40) ELSE 7 END AS d", "1 AS v", "id")
+    target = work_path(spark, "clustered-hot")
+    write_clustered(rows, target, ["d", "v"], max_rows_per_file=400)
+    files = spark.read.parquet(target).groupBy(F.col("_metadata.file_name")).agg(
+        F.min("d").alias("lo"), F.max("d").alias("hi"), F.count("*").alias("n")).collect()
+    assert sum(f.n for f in files) == 4000 and max(f.n for f in files) <= 400
+    assert len([f for f in files if f.lo == f.hi == 7]) >= 5
+    assert len([f for f in files if f.lo <= 20 <= f.hi]) <= 2

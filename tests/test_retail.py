@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from strata.plans import retail
 from strata.plans.sql import reference_sql
+from strata.streaming import retail as retail_stream
 from tests.compare import assert_same_rows, duck
 
 BATCH_QUERIES = {
-    "bronze_products_first": retail.products_first_job,
+    "bronze_products_first": retail_stream.products_first_job,
     "bronze_products_latest": retail.products_latest_job,
     "order_quality_summary": retail.quality_summary_job,
     "sales_by_brand_category": retail.sales_job,

@@ -7,9 +7,9 @@ import os
 
 from pyspark.sql import functions as F
 
+from strata.operators.merge import latest_per_key
 from strata.sources.files import append_stream, parquet_file_stream, run_to_completion
-from strata.streaming.state import (daily_window_stream, dedupe_stream, latest_version, maintain_aggregate,
-                                    rows_dropped_by_watermark, upsert_stream)
+from strata.streaming.state import daily_window_stream, late_rows, latest_version, maintain_aggregate, upsert_stream
 
 SCHEMA = "order_timestamp timestamp, location string, category string, total_amount double, k string, seq long"
 
@@ -31,8 +31,11 @@ def test_closed_days_emitted_once_and_late_rows_dropped(spark, scratch):
         return run_to_completion(append_stream(closed, out, ck))
 
     run()
-    _land(spark, landing, [(dt.datetime(2024, 1, 1, 12), "x", "c", 9.0, "c", 3)])  # late for 1 January
-    assert rows_dropped_by_watermark(run()) == 1
+    # Three late rows for 1 January in one group, and one in a group that has no other row; 2 January is still open.
+    _land(spark, landing, [(dt.datetime(2024, 1, 1, h), "x", "c", 9.0, "c", h) for h in (11, 12, 13)]
+          + [(dt.datetime(2024, 1, 1, 12), "y", "c", 9.0, "c", 3), (dt.datetime(2024, 1, 2, 2), "y", "c", 9.0, "c", 3), (None, "y", "c", 9.0, "c", 3)])
+    run()
+    assert late_rows(spark.read.parquet(landing), spark.read.parquet(out), "order_timestamp") == 4
     rows = spark.read.parquet(out).collect()
     assert [(r.day, r.order_count) for r in rows] == [(dt.date(2024, 1, 1), 1)]
 
@@ -72,14 +75,13 @@ def test_complete_mode_result_equals_batch(spark, scratch):
     assert {r.location: r.s for r in spark.read.parquet(target).collect()} == {"x": 3.0, "y": 4.0}
 
 
-def test_dedupe_keeps_one_copy_per_key(spark, scratch):
-    landing, out, ck = (os.path.join(scratch, x) for x in ("in", "out", "ck"))
-    row = (dt.datetime(2024, 1, 1), "x", "c", 1.0, "a", 1)
-    _land(spark, landing, [row, row])
-    schema = spark.read.parquet(landing).schema
-    run_to_completion(append_stream(dedupe_stream(parquet_file_stream(spark, landing, schema), ["k", "seq"],
-                                                  "order_timestamp", "1 day"), out, ck))
-    _land(spark, landing, [row])
-    run_to_completion(append_stream(dedupe_stream(parquet_file_stream(spark, landing, schema), ["k", "seq"],
-                                                  "order_timestamp", "1 day"), out, ck))
-    assert spark.read.parquet(out).count() == 1
+def test_first_message_per_key_survives_restarts(spark, scratch):
+    """The earliest message wins, even when it arrives after a restart."""
+    landing, target, ck = (os.path.join(scratch, x) for x in ("in", "t", "ck"))
+    days = {"k1": (3, 2, 4), "k2": (5, 6, 1)}
+    for run in range(3):
+        _land(spark, landing, [(dt.datetime(2024, 1, d[run]), "x", f"day {d[run]}", 1.0, k, run) for k, d in days.items()])
+        stream = parquet_file_stream(spark, landing, spark.read.parquet(landing).schema)
+        run_to_completion(maintain_aggregate(
+            stream, lambda s: latest_per_key(s.select("k", "category", "order_timestamp", "seq"), ["k"], ["order_timestamp", "seq"], latest=False), target, ck))
+    assert {r.k: r.category for r in spark.read.parquet(target).collect()} == {"k1": "day 2", "k2": "day 1"}
