@@ -16,6 +16,9 @@ from strata.sources.sinks import materialize, release
 
 WORDS = 5  # words in a shingle
 PERCENT = 75  # least Jaccard similarity of a link
+BUCKET_BITS = 18
+BUCKETS = 2**BUCKET_BITS  # buckets in which tokens are counted, to tell common ones from rare ones
+UNION_PIECE = 2**16  # about as many tokens of a group's union are stored in one row
 
 _LOWER = np.arange(256, dtype="u1")
 _LOWER[65:91] += 32
@@ -39,14 +42,18 @@ def shingles(text: bytes) -> np.ndarray:
     return np.unique(mix(total))
 
 
-def spare(n):
-    """Tokens of a set of n that may be missing from a similar set."""
-    return n - -(-PERCENT * n // 100)
+def _bucket(tokens: np.ndarray) -> np.ndarray:
+    return (tokens >> np.uint64(64 - BUCKET_BITS)).astype("i8")
 
 
-def prefix_size(n: int) -> int:
-    """Tokens, smallest first, by which a set is looked up: more than ``spare``, so similar sets share one."""
-    return min(n, spare(n) + 1 + n // 6)
+def short_prefix(n: int) -> int:
+    """Tokens, rarest first, by which a set is found: one of them is in every similar set that is not smaller."""
+    return n - -(-2 * PERCENT * n // (100 + PERCENT)) + 1
+
+
+def long_prefix(n: int) -> int:
+    """Tokens, rarest first, by which a set looks for smaller ones."""
+    return n - -(-PERCENT * n // 100) + 1
 
 
 def _node(tokens: np.ndarray) -> int:
@@ -55,17 +62,44 @@ def _node(tokens: np.ndarray) -> int:
 
 
 def _sizes(docs: DataFrame) -> DataFrame:
-    """Per document its set's identity, size and prefix tokens."""
+    """Per document its set's identity and size."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingles(batch.column(1)[i].as_py()) for i in range(batch.num_rows)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([_node(s) if len(s) else None for s in sets], pa.int64()),
-                 pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array([s[:prefix_size(len(s))].view("i8") for s in sets], pa.list_(pa.int64()))],
-                names=["id", "node", "n", "prefix"])
+                [batch.column(0), pa.array([_node(s) if len(s) else None for s in sets], pa.int64()), pa.array([len(s) for s in sets], pa.int64())],
+                names=["id", "node", "n"])
+
+    return docs.mapInArrow(run, "id long, node long, n long")
 
-    return docs.mapInArrow(run, "id long, node long, n long, prefix array<long>")
+
+def _frequencies(docs: DataFrame) -> np.ndarray:
+    """How many tokens of all sets fall into each of BUCKETS buckets, a table of fixed size."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(BUCKETS, "i8")
+        for batch in batches:
+            sets = [shingles(batch.column(0)[i].as_py()) for i in range(batch.num_rows)]
+            if sets:
+                counts += np.bincount(_bucket(np.concatenate(sets)), minlength=BUCKETS)
+        found = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(found.astype("i4")), pa.array(counts[found])], names=["bucket", "n"])
+
+    table = np.zeros(BUCKETS, "i8")
+    totals = docs.select("text").mapInArrow(run, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
+    table[totals.column("bucket").to_numpy()] = totals.column("n").to_numpy()
+    return table
+
+
+def _prefixes(docs: DataFrame, frequencies: np.ndarray) -> DataFrame:
+    """The first tokens of every set that has any, rarest first: node, n, prefix."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [s for i in range(batch.num_rows) if len(s := shingles(batch.column(0)[i].as_py()))]
+            first = [s[np.argsort(frequencies[_bucket(s)], kind="stable")[:long_prefix(len(s))]].view("i8") for s in sets]
+            yield pa.RecordBatch.from_arrays([pa.array([_node(s) for s in sets], pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
+                                              pa.array(first, pa.list_(pa.int64()))], names=["node", "n", "prefix"])
+
+    return docs.select("text").mapInArrow(run, "node long, n long, prefix array<long>")
 
 
 def _sets(docs: DataFrame) -> DataFrame:
@@ -131,14 +165,14 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """Link documents whose shingle sets have a Jaccard similarity of at least 0.75.
 
     1. Equal sets become one node, so copies are never compared.
-    2. A node whose prefix holds too many tokens that occur nowhere else has
-       no link; the whole sets of the others are stored. Each shared token
-       links its nodes to its smallest one where they are similar. The linked
-       nodes are the groups.
-    3. The matrix of tokens and groups tells how many of a node's tokens occur
-       in other groups at all. Only nodes where that bound reaches the
-       similarity are compared with the members of groups that share a prefix
-       token; all others cannot have a link outside their group.
+    2. A node is found by a few of its tokens, the rarest first; two similar
+       nodes always share one. So text that many documents have in common makes
+       no candidates unless it is most of them. Each shared token links its
+       nodes to its smallest one where they are similar; the linked nodes are
+       the groups.
+    3. The union of each group's tokens is stored. A node is compared with the
+       members of another group only if it shares one of those tokens with it
+       and enough of its own tokens are in that union.
 
     Returns one row per input row: id, n_shingles, component_id (smallest id
     reachable by links). NULL and wordless texts have no shingles and no
@@ -146,59 +180,89 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     never names a component that has another id.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), whole_text(text_col).cast("binary").alias("text"))
-    found = materialize(_sizes(texts), "shingle-prefixes")
-    nodes = materialize(found.filter("n > 0").groupBy("node").agg(
-        F.min("id").alias("low"), F.min("n").alias("n"), F.first("prefix").alias("prefix")), "shingle-sets")
-    tokens = nodes.select("node", "n", F.explode("prefix").alias("token"))
-    shared = materialize(tokens.groupBy(F.col("token").alias("t")).agg(F.min("node").alias("x"), F.max("node").alias("y"))
-                         .filter("x != y").select("t"), "shared-tokens")
-    members = materialize(tokens.join(shared, tokens["token"] == shared["t"]).select("token", "node", "n"), "token-members")
-    # Prefix tokens that no other node has are missing from every similar set.
-    bound = members.groupBy("node").agg(F.count(F.lit(1)).alias("held")).join(
-        nodes.select("node", "low", "n", F.size("prefix").alias("size")), "node")
-    open_nodes = materialize(bound.filter(F.col("size") - F.col("held") <= F.floor(F.col("n") * (100 - PERCENT) / 100))
-                             .select("node", "low"), "open-candidates")
-    members = materialize(members.join(open_nodes.select("node"), "node", "left_semi"), "open-members")
-    picked = texts.join(open_nodes.select(F.col("low").alias("__low")).distinct(), F.col("id").eqNullSafe(F.col("__low")), "left_semi")
-    sets = materialize(_sets(picked.select("id", "text")).dropDuplicates(["node"]), "open-sets")
+    found = materialize(_sizes(texts), "shingle-sets")
+    members = _members(texts)
+    open_ids = found.join(members.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.min("id").alias("low"))
+    picked = texts.join(open_ids.select(F.col("low").alias("__low")).distinct(), F.col("id").eqNullSafe(F.col("__low")), "left_semi")
+    sets = materialize(_sets(picked).dropDuplicates(["node"]), "open-sets")
 
     leaders = members.groupBy("token").agg(F.min(F.struct("node", "n")).alias("leader"))
     near = members.join(leaders, "token").filter("node != leader.node").filter(_like_sizes(F.col("n"), F.col("leader.n")))
-    links = materialize(_linked(near.select(F.col("node").alias("a"), F.col("leader.node").alias("b")).distinct(), sets),
-                        "leader-links")
+    links = materialize(_linked(near.select(F.col("node").alias("a"), F.col("leader.node").alias("b")).distinct(), sets), "leader-links")
     groups = connected(links)
-    more = _linked(_between_groups(members, sets, groups), sets)
+    more = materialize(_linked(_between_groups(members, sets, groups), sets), "group-links")
     components = connected(links.union(more))
+    release(members, sets)
 
-    named = _with_component(nodes.select("node", "low"), components)
+    named = _with_component(found.filter("n > 0").groupBy("node").agg(F.min("id").alias("low")), components)
     lowest = named.groupBy("component").agg(F.min("low").alias("component_id"))
     answer = materialize(named.join(lowest, "component").select(F.col("node").alias("__node"), "component_id"), "components")
     return found.join(answer, found["node"] == answer["__node"], "left").select(
         "id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))
 
 
+def _members(texts: DataFrame) -> DataFrame:
+    """Which nodes have which of the tokens that can lead one to another: token, node, n, short.
+
+    ``short`` marks tokens of the short prefix. A pair is a candidate when a
+    token is in the short prefix of its smaller set and in the long one of the other.
+    """
+    prefixes = materialize(_prefixes(texts, _frequencies(texts)).groupBy("node").agg(F.first("n").alias("n"), F.first("prefix").alias("prefix")), "shingle-prefixes")
+    short = F.col("n") + 1 + F.floor(-2 * PERCENT * F.col("n") / (100 + PERCENT))
+    tokens = prefixes.select("node", "n", short.alias("found_by"), F.posexplode("prefix").alias("at", "token"))
+    shared = materialize(tokens.groupBy(F.col("token").alias("t")).agg(F.min("node").alias("x"), F.max("node").alias("y"), F.min(F.col("at") - F.col("found_by")).alias("first"))
+                         .filter("x != y AND first < 0").select("t"), "shared-tokens")
+    members = materialize(tokens.join(shared, F.col("token") == F.col("t"), "left_semi").select("token", "node", "n", (F.col("at") < F.col("found_by")).alias("short")),
+                          "token-members")
+    release(prefixes, shared)
+    return members
+
+
+def _candidates(a: str, b: str) -> Column:
+    """Whether a token that two sets share may lead one to the other."""
+    n, m = F.col(f"{a}n"), F.col(f"{b}n")
+    return _like_sizes(n, m) & ((F.col(f"{a}short") & (n <= m)) | (F.col(f"{b}short") & (m <= n)))
+
+
 def _between_groups(members: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:
     """Pairs of nodes in different groups that may still be similar."""
+    placed = materialize(_with_component(members, groups), "members-by-group")
+    asks = placed.select("token", *[F.col(c).alias(f"q_{c}") for c in ("node", "component", "n", "short")])
+    # One row per token and group tells which nodes meet which groups.
+    column = placed.groupBy("token", "component").agg(F.min("n").alias("least"), F.max("n").alias("most"))
+    fits = (100 * F.col("q_n") >= PERCENT * F.col("least")) & (100 * F.col("most") >= PERCENT * F.col("q_n"))
+    met = materialize(asks.join(column, "token").filter(F.col("q_component") < F.col("component")).filter(fits)
+                      .select(F.col("q_node").alias("query"), F.col("component").alias("of")).distinct(), "met-groups")
+    able = materialize(_enough_in_common(met, sets, groups), "open-groups")
+    return (asks.join(able, F.col("q_node") == F.col("query")).join(placed, ["token"]).filter("component = of").filter(_candidates("q_", ""))
+            .select(F.col("q_node").alias("a"), F.col("node").alias("b")).distinct())
+
+
+def _enough_in_common(met: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:
+    """The (query, of) pairs where enough of the query's tokens are in the union of the group's sets.
+
+    The union is stored in pieces by token, so no row grows with the size of a group.
+    """
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                tokens = np.frombuffer(batch.column(1)[i].as_buffer(), "i8")
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(tokens), batch.column(0)[i].as_py())), pa.array(tokens)], names=["node", "token"])
-
-    placed = materialize(_with_component(members.select("token", "node"), groups), "members-by-group")
-    apart = placed.groupBy("token").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x != y").select("token")
-    touching = placed.join(apart, "token", "left_semi").select("node").distinct()
-    rows = materialize(_with_component(sets.join(touching, "node", "left_semi").select("node", "tokens")
-                                       .mapInArrow(unpack, "node long, token long"), groups), "token-group-matrix")
-    elsewhere = rows.groupBy("token").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count(F.lit(1)).alias("held")).filter("x != y")
-    bound = rows.join(elsewhere.select("token"), "token", "left_semi").groupBy("node").agg(F.count(F.lit(1)).alias("outside"))
-    sizes = sets.select("node", (F.octet_length("tokens") / 8).cast("long").alias("n"))
-    able = materialize(bound.join(sizes, "node").filter(100 * F.col("outside") >= PERCENT * F.col("n")).select("node", "n"), "open-nodes")
-    left = materialize(placed.join(able, "node"), "open-members")
-    one, two = (left.select("token", *[F.col(c).alias(f"{c}_{s}") for c in ("node", "component", "n")]) for s in "ab")
-    return (one.join(two, "token").filter("component_a < component_b")
-            .filter(_like_sizes(F.col("n_a"), F.col("n_b")))
-            .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct())
+                tokens = np.frombuffer(batch.column(2)[i].as_buffer(), "i8")
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(tokens), batch.column(c)[i].as_py())) for c in (0, 1)] + [pa.array(tokens)],
+                                                 names=["of", "pieces", "token"])
+
+    def overlap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            held = [np.isin(np.frombuffer(batch.column(2)[i].as_buffer(), "i8"), batch.column(3)[i].values.to_numpy()).sum() for i in range(batch.num_rows)]
+            sizes = [len(batch.column(2)[i].as_buffer()) // 8 for i in range(batch.num_rows)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(held, pa.int64()), pa.array(sizes, pa.int64())], names=["query", "of", "held", "n"])
+
+    owned = _with_component(sets, groups).join(met.select(F.col("of").alias("component")).distinct(), "component", "left_semi")
+    size = owned.groupBy("component").agg(F.ceil(F.sum(F.octet_length("tokens")) / (8 * UNION_PIECE)).alias("pieces"))
+    union = materialize(owned.join(size, "component").select("component", "pieces", "tokens").mapInArrow(unpack, "of long, pieces long, token long")
+                        .groupBy("of", F.pmod("token", "pieces").alias("piece")).agg(F.collect_set("token").alias("union")), "group-unions")
+    return (met.join(sets.select(F.col("node").alias("query"), "tokens"), "query").join(union, "of").select("query", "of", "tokens", "union")
+            .mapInArrow(overlap, "query long, of long, held long, n long")
+            .groupBy("query", "of").agg(F.sum("held").alias("held"), F.min("n").alias("n")).filter(100 * F.col("held") >= PERCENT * F.col("n")).select("query", "of"))
 
 
 def one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
