@@ -129,6 +129,7 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                 keep.append(100 * both >= PERCENT * (len(one) + len(two) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
+    pairs = materialize(pairs, "candidate-pairs")
     left = sets.select(F.col("node").alias("a"), F.col("tokens").alias("one"))
     right = sets.select(F.col("node").alias("b"), F.col("tokens").alias("two"))
     return pairs.join(left, "a").join(right, "b").select("a", "b", "one", "two").mapInArrow(run, "a long, b long")
@@ -182,13 +183,17 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     texts = docs.select(F.col(id_col).cast("long").alias("id"), whole_text(text_col).cast("binary").alias("text"))
     found = materialize(_sizes(texts), "shingle-sets")
     members = _members(texts)
-    open_ids = found.join(members.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.min("id").alias("low"))
-    picked = texts.join(open_ids.select(F.col("low").alias("__low")).distinct(), F.col("id").eqNullSafe(F.col("__low")), "left_semi")
-    sets = materialize(_sets(picked).dropDuplicates(["node"]), "open-sets")
-
-    leaders = members.groupBy("token").agg(F.min(F.struct("node", "n")).alias("leader"))
-    near = members.join(leaders, "token").filter("node != leader.node").filter(_like_sizes(F.col("n"), F.col("leader.n")))
-    links = materialize(_linked(near.select(F.col("node").alias("a"), F.col("leader.node").alias("b")).distinct(), sets), "leader-links")
+    # Short lists are stored before they are joined: Spark then knows their size and moves them, not the texts or sets.
+    open_ids = materialize(found.join(members.select("node").distinct(), "node", "left_semi").groupBy("node")
+                           .agg(F.min("id").alias("low")).select(F.col("low").alias("__low")).distinct(), "open-ids")
+    picked = _sets(texts.join(open_ids, F.col("id").eqNullSafe(F.col("__low")), "left_semi"))
+    repeated = not found.groupBy("id").count().filter("count > 1").isEmpty()
+    sets = materialize(picked.dropDuplicates(["node"]) if repeated else picked, "open-sets")
+
+    leaders = members.groupBy("token").agg(F.min(F.struct("node", "n", "short")).alias("leader"))
+    near = (members.join(leaders.select("token", "leader.*").toDF("token", "l_node", "l_n", "l_short"), "token")
+            .filter("node != l_node").filter(_candidates("", "l_")))
+    links = materialize(_linked(near.select(F.col("node").alias("a"), F.col("l_node").alias("b")).distinct(), sets), "leader-links")
     groups = connected(links)
     more = materialize(_linked(_between_groups(members, sets, groups), sets), "group-links")
     components = connected(links.union(more))
