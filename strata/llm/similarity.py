@@ -234,8 +234,9 @@ def _between_groups(members: DataFrame, sets: DataFrame, groups: DataFrame) -> D
     placed = materialize(_with_component(members, groups), "members-by-group")
     asks = placed.select("token", *[F.col(c).alias(f"q_{c}") for c in ("node", "component", "n", "short")])
     # One row per token and group tells which nodes meet which groups.
-    column = placed.groupBy("token", "component").agg(F.min("n").alias("least"), F.max("n").alias("most"))
-    fits = (100 * F.col("q_n") >= PERCENT * F.col("least")) & (100 * F.col("most") >= PERCENT * F.col("q_n"))
+    column = placed.groupBy("token", "component").agg(F.min("n").alias("least"), F.max("n").alias("most"), F.min(F.when(F.col("short"), F.col("n"))).alias("found"))
+    fits = ((100 * F.col("q_n") >= PERCENT * F.col("least")) & (100 * F.col("most") >= PERCENT * F.col("q_n"))
+            & ((F.col("q_short") & (F.col("most") >= F.col("q_n"))) | F.coalesce(F.col("found") <= F.col("q_n"), F.lit(False))))
     met = materialize(asks.join(column, "token").filter(F.col("q_component") < F.col("component")).filter(fits)
                       .select(F.col("q_node").alias("query"), F.col("component").alias("of")).distinct(), "met-groups")
     able = materialize(_enough_in_common(met, sets, groups), "open-groups")
@@ -261,9 +262,11 @@ def _enough_in_common(met: DataFrame, sets: DataFrame, groups: DataFrame) -> Dat
             sizes = [len(batch.column(2)[i].as_buffer()) // 8 for i in range(batch.num_rows)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(held, pa.int64()), pa.array(sizes, pa.int64())], names=["query", "of", "held", "n"])
 
-    owned = _with_component(sets, groups).join(met.select(F.col("of").alias("component")).distinct(), "component", "left_semi")
-    size = owned.groupBy("component").agg(F.ceil(F.sum(F.octet_length("tokens")) / (8 * UNION_PIECE)).alias("pieces"))
-    union = materialize(owned.join(size, "component").select("component", "pieces", "tokens").mapInArrow(unpack, "of long, pieces long, token long")
+    owners = materialize(_with_component(sets.select("node", F.octet_length("tokens").alias("bytes")), groups)
+                         .join(met.select(F.col("of").alias("component")).distinct(), "component", "left_semi"), "group-members")
+    size = owners.groupBy("component").agg(F.ceil(F.sum("bytes") / (8 * UNION_PIECE)).alias("pieces"))
+    owned = sets.join(materialize(owners.join(size, "component").select("node", "component", "pieces"), "group-sizes"), "node")
+    union = materialize(owned.select("component", "pieces", "tokens").mapInArrow(unpack, "of long, pieces long, token long")
                         .groupBy("of", F.pmod("token", "pieces").alias("piece")).agg(F.collect_set("token").alias("union")), "group-unions")
     return (met.join(sets.select(F.col("node").alias("query"), "tokens"), "query").join(union, "of").select("query", "of", "tokens", "union")
             .mapInArrow(overlap, "query long, of long, held long, n long")
