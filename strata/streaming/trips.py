@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from strata.plans import trips
 from strata.session import ensure_utc
 from strata.sources.files import EvolvingCsvTable
-from strata.sources.sinks import file_ranges, write_clustered
+from strata.sources.sinks import file_ranges, publish_view, write_clustered
 
 BRONZE_COLUMNS = trips.TRIP_COLUMNS.fieldNames() + ["source_file", "ingestion_timestamp"]
 
@@ -57,10 +57,13 @@ def build_star(spark: SparkSession, workspace: str) -> None:
     dims = trips.lookup_dimensions(spark)
     for name, df in dims.items():
         df.write.mode("overwrite").parquet(f"{p['dims']}/{name}")
-    trips.date_dimension(spark).write.mode("overwrite").parquet(f"{p['dims']}/date")
     write_clustered(trips.trip_fact(bronze_table(spark, workspace)), p["fact"], trips.CLUSTER_COLUMNS)
     file_ranges(spark, p["fact"], "pickup_date").write.mode("overwrite").parquet(p["fact_ranges"])
     star = trips.Star(spark.read.parquet(p["fact"]))
+    first, last = star.fact.agg(F.min("pickup_date"), F.max("pickup_date")).first()
+    calendar = trips.date_dimension(spark, min(first or trips.CALENDAR_START, trips.CALENDAR_START), max(last or trips.CALENDAR_END, trips.CALENDAR_END))
+    calendar.write.mode("overwrite").parquet(f"{p['dims']}/date")
+    publish_view(trips.trips_enriched(star), "trips_enriched")
     trips.trip_daily_summary(star).write.mode("overwrite").parquet(p["daily"])
     trips.trip_payment_summary(star).write.mode("overwrite").parquet(p["payment"])
 
