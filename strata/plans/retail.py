@@ -301,9 +301,13 @@ def hourly_sales_dashboard(silver: DataFrame) -> DataFrame:
         F.max("silver_timestamp").alias("last_updated"))
 
 
-def sales_on_date(hourly: DataFrame, as_of) -> DataFrame:
-    """One day's orders, revenue and last update per category and brand."""
-    return (hourly.filter(F.col("order_date") == F.lit(as_of).cast("date"))
+def sales_on_date(hourly: DataFrame, as_of=None) -> DataFrame:
+    """Orders, revenue and last update per category and brand on the day ``as_of``, or else on the latest day present."""
+    if as_of is None:
+        latest = hourly.agg(F.max("order_date").alias("day"))
+    else:
+        latest = hourly.sparkSession.range(1).select(F.lit(as_of).cast("date").alias("day"))
+    return (hourly.join(F.broadcast(latest), F.col("order_date") == F.col("day"))
             .groupBy("category", "brand").agg(
                 F.sum("order_count").cast("bigint").alias("orders"),
                 round2(F.sum(exact("total_revenue"))).alias("revenue"),
@@ -387,13 +391,12 @@ def brand_location_matrix(sales: DataFrame, locations: DataFrame, min_revenue: f
     """Every brand-category pair above ``min_revenue`` against every location.
 
     The result has one row per pair by definition. Locations are split into
-    as many blocks as the location table has partitions; each brand row is
-    repeated once per block and joined on the block id, so the pairing is a
+    as many blocks as tasks can run at once; each brand row is repeated once per block and joined on the block id, so the pairing is a
     partitioned equi-join whose tasks are bounded by the block size.
     """
     brands = sales.filter(F.col("total_revenue") > F.lit(min_revenue)).select(
         "brand", "category", F.col("total_revenue").alias("brand_revenue"))
-    blocks = max(1, locations.rdd.getNumPartitions())
+    blocks = sales.sparkSession.sparkContext.defaultParallelism
     locs = locations.select("location", F.col("total_revenue").alias("location_revenue")) \
         .withColumn("__block", F.pmod(F.xxhash64("location"), F.lit(blocks)))
     brands = brands.withColumn("__block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
@@ -543,15 +546,8 @@ def hourly_dashboard_job(spark, tables_dir):
     return publish_view(hourly_sales_dashboard(silver_job(spark, tables_dir)), "hourly_sales_dashboard")
 
 
-def sales_on_latest_date_job(spark, tables_dir):
-    """Sales on the latest order date present (the report's 'today')."""
-    hourly = hourly_dashboard_job(spark, tables_dir)
-    latest = hourly.agg(F.max("order_date").alias("__d"))
-    return (hourly.join(F.broadcast(latest), F.col("order_date") == F.col("__d"), "inner").drop("__d")
-            .groupBy("category", "brand").agg(
-                F.sum("order_count").cast("bigint").alias("orders"),
-                round2(F.sum(exact("total_revenue"))).alias("revenue"),
-                F.max("last_updated").alias("last_update")))
+def sales_on_date_job(spark, tables_dir, as_of=None):
+    return sales_on_date(hourly_dashboard_job(spark, tables_dir), as_of)
 
 
 def dashboard_series_job(spark, tables_dir):

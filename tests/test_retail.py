@@ -136,3 +136,15 @@ def test_competition_rank_matches_python_on_many_values(spark):
     for i, v in enumerate(values):
         larger = sum(1 for w in values if w is not None and (v is None or w > v))
         assert got[i] == 1 + larger
+
+
+def test_sales_on_a_given_day(spark):
+    """Invented hourly rows; without a day the latest one counts."""
+    day = [dt.date(2024, 1, d) for d in (1, 2)]
+    hourly = spark.createDataFrame([(day[0], "c", "b", 2, 1.5, None), (day[0], "c", "b", 1, 0.25, None), (day[1], "c", None, 5, 9.0, None), (None, "c", "b", 7, 1.0, None)],
+                                   "order_date date, category string, brand string, order_count long, total_revenue double, last_updated timestamp")
+    def sales(as_of=None):
+        return [tuple(r)[:4] for r in retail.sales_on_date(hourly, as_of).collect()]
+
+    assert sales("2024-01-01") == [("c", "b", 3, 1.75)] and sales("2024-01-03") == []
+    assert sales() == sales(day[1]) == [("c", None, 5, 9.0)]
