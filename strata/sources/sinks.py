@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from strata.session import delete_at_exit, delete_folder, work_path
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def write_clustered(df: DataFrame, target: str, columns: Sequence[str],
                     max_rows_per_file: int = 1_000_000, mode: str = "overwrite") -> None:
@@ -61,10 +63,19 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     that is both searched and queried): the result is computed once, and the
     lineage is cut so a lost executor recomputes from the stored table. The
     folder is removed when the session ends, or earlier by ``release``.
+
+    The write's own shuffle files go as soon as it ends: nothing reads them
+    again, and jobs of many steps would otherwise pile them up on the
+    executors' disks.
     """
     spark = df.sparkSession
     path = work_path(spark, name)
-    df.write.mode("overwrite").parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.mode("overwrite").parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     delete_at_exit(spark, path)
     table = spark.read.schema(df.schema).parquet(path)
     table.work_folder = path
