@@ -35,13 +35,13 @@ def cut_pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY, id_co
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, seen, part = WordTable(vocabulary), Counter(), TaskContext.get().partitionId()
         for batch in batches:
-            texts = batch.column(1).to_pylist()
-            for block in text_blocks(texts):
+            for block in text_blocks(batch.column(1)):
+                ids, places = table.encode(batch.column(1)[block])
                 rows, out = [], []
-                for row, ids in zip(range(block.start, block.stop), table.encode(texts[block])):
-                    ids += bytes(4)
-                    for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
-                        cut = ids[start:start + 4 * capacity]
+                for row, first, last in zip(range(block.start, block.stop), places.tolist(), places[1:].tolist()):
+                    tokens = ids[first:last].tobytes() + bytes(4)
+                    for piece, start in enumerate(range(0, len(tokens), 4 * capacity)):
+                        cut = tokens[start:start + 4 * capacity]
                         length = len(cut) // 4
                         rows.append(row)
                         out.append((piece, start // 4, length, zlib.crc32(cut), part, seen[length]))

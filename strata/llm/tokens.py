@@ -9,6 +9,7 @@ from string import punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +18,9 @@ from strata.llm.text import documents, whole_text
 # Distinct words that one task remembers at a time; beyond it the table starts afresh.
 MAX_WORDS = 1_200_000
 
+_ONE_BLANK = np.arange(256, dtype="u1")
+_ONE_BLANK[[9, 10, 13]] = 32
+
 
 def vocabulary_path(folder: str | None = None) -> str:
     """The word-end BPE vocabulary in ``folder`` (default: the folder that TOKENIZER_DIR names)."""
@@ -45,15 +49,6 @@ class WordTable:
         self.ends_word = np.array([(self.tokenizer.id_to_token(i) or "").endswith("</w>") for i in range(size)])
         self.ids: dict[str, bytes] = {}
 
-    @staticmethod
-    def _parts(word: str) -> tuple[str, ...]:
-        """A word and its closing punctuation, which many words share. The pre-tokenizer always cuts after a letter."""
-        if not word.isascii() or "<|" in word:  # may hold one of the vocabulary's special tokens
-            return (word,)
-        word = word.lower()
-        stem = word.rstrip(punctuation)
-        return (stem, word[len(stem):]) if stem[-1:].isalpha() else (word,)
-
     def _encode_parts(self, parts: set[str]) -> dict[str, bytes]:
         """Ids of each part. Plain ASCII words are encoded together, for each ends with its first word-end piece."""
         found = {}
@@ -70,28 +65,65 @@ class WordTable:
                 found[part] = np.array(result.ids, "<u4").tobytes()
         return found
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Per text, its ids as little-endian unsigned 32-bit integers."""
-        split = [text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for text in texts]
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the words, one after the other, and each word's place in them.
+
+        A word and its closing punctuation are encoded apart, for many words
+        share either; the pre-tokenizer always cuts after a letter. Words that
+        may hold one of the vocabulary's special tokens stay whole.
+        """
+        words = pc.ascii_rtrim(words.cast(pa.string()), " ")
+        simple = pc.and_not(pc.string_is_ascii(words), pc.match_substring(words, "<|"))
+        words = pc.if_else(simple, pc.ascii_lower(words), words)
+        stems = pc.ascii_rtrim(words, punctuation)
+        stems = pc.if_else(pc.and_(simple, pc.match_substring_regex(stems, "[a-z]$")), stems, words)
+        data, places = _bytes_of(words)
+        edges = np.append(np.column_stack([places[:-1], places[:-1] + pc.binary_length(stems).to_numpy()]).ravel(), places[-1])
+        parts = _pieces_of(data, edges).dictionary_encode()
+        distinct = parts.dictionary.cast(pa.string()).to_pylist()
         if len(self.ids) > MAX_WORDS:
             self.ids = {}
-        new = {word: self._parts(word) for word in set().union(*split).difference(self.ids)}
-        self.ids.update(self._encode_parts(set().union(*new.values()).difference(self.ids)))
-        for word, parts in new.items():
-            self.ids[word] = b"".join(map(self.ids.__getitem__, parts))
-        return [b"".join(map(self.ids.__getitem__, words)) for words in split]
+        self.ids.update(self._encode_parts(set(distinct).difference(self.ids)))
+        found = [self.ids[part] for part in distinct]
+        ids, ends = _look_up(np.frombuffer(b"".join(found), "<u4"), np.cumsum([0, *map(len, found)]) // 4, parts.indices.to_numpy())
+        return ids, ends[::2]
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the texts, one after the other, and each text's place in them (one more entry than texts)."""
+        data, places = _bytes_of(texts)
+        data = _ONE_BLANK[data]
+        cut = np.append(False, data == 32)
+        cut[places] = True
+        edges = np.flatnonzero(cut)
+        words = _pieces_of(data, edges).dictionary_encode()
+        ids, ends = _look_up(*self._encode_words(words.dictionary), words.indices.to_numpy())
+        return ids, ends[np.searchsorted(edges, places)]
+
+
+def _bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts, and each text's place in them."""
+    _, places, data = texts.cast(pa.binary()).buffers()
+    places = np.frombuffer(places, "i4")[texts.offset:texts.offset + len(texts) + 1] if len(texts) else np.zeros(1, "i4")
+    return np.frombuffer(data or b"", "u1")[places[0]:places[-1]], places - places[0]
 
 
-def text_blocks(texts: list[str], limit: int = 4_000_000) -> Iterator[slice]:
-    """Slices of about ``limit`` characters, so that very long texts don't pile up in one step."""
-    start = size = 0
-    for i, text in enumerate(texts):
-        size += len(text)
-        if size >= limit:
-            yield slice(start, i + 1)
-            start, size = i + 1, 0
-    if start < len(texts):
-        yield slice(start, len(texts))
+def _pieces_of(data: np.ndarray, edges: np.ndarray) -> pa.Array:
+    """The bytes between neighbouring edges."""
+    return pa.Array.from_buffers(pa.binary(), len(edges) - 1, [None, pa.py_buffer(edges.astype("i4")), pa.py_buffer(np.ascontiguousarray(data))])
+
+
+def _look_up(values: np.ndarray, places: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The values of each entry in turn, where entry i owns values[places[i]:places[i + 1]], and each one's place in the result."""
+    sizes = np.diff(places)[entries]
+    ends = np.append(0, np.cumsum(sizes))
+    return values[np.repeat(places[:-1][entries] - ends[:-1], sizes) + np.arange(ends[-1])], ends
+
+
+def text_blocks(texts: pa.Array, limit: int = 16_000_000) -> Iterator[slice]:
+    """Slices of about ``limit`` bytes, so that very long texts don't pile up in one step."""
+    block = np.cumsum(pc.binary_length(texts).to_numpy()) // limit
+    edges = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(texts)]
+    yield from (slice(a, b) for a, b in zip(edges, edges[1:]) if a < b)
 
 
 def encode(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -105,10 +137,9 @@ def encode(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: s
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = WordTable(vocabulary)
         for batch in batches:
-            texts = batch.column(1).to_pylist()
-            for part in text_blocks(texts):
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[part], pa.array(table.encode(texts[part]), pa.binary())], names=["id", "ids"])
+            for part in text_blocks(batch.column(1)):
+                ids, places = table.encode(batch.column(1)[part])
+                yield pa.RecordBatch.from_arrays([batch.column(0)[part], _pieces_of(ids.view("u1"), 4 * places)], names=["id", "ids"])
 
     kind = dict(docs.dtypes)[id_col]
     return docs.select(F.col(id_col).alias("id"), whole_text(text_col).alias("text")).mapInArrow(

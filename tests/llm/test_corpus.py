@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from strata.llm import (exact_dedup, language, packing, quality, sharding, similarity, substring_dedup, tokens, url_filters,
@@ -226,5 +227,6 @@ def test_word_table_equals_whole_text_encoding():
     texts = ["It's 's 'street don't've %'s a's. 12ab3!", "<|endoftext|>. x<|startoftext|>y A<|ENDOFTEXT|>", "", " \n"]
     texts += ["".join(pick.choices("aAzZsS'’.,!%-12٣éÉΣİß \x0b\x85\n\t中̸́=<|>", k=pick.randint(1, 60))) for _ in range(3000)]
     whole = table.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-    assert table.encode(texts) == [np.array(w.ids, "<u4").tobytes() for w in whole]
-    assert table.encode(texts[:50]) == [np.array(w.ids, "<u4").tobytes() for w in whole[:50]]
+    for some in (texts, texts[:50], []):
+        ids, places = table.encode(pa.array(some, pa.string()))
+        assert [ids[a:b].tolist() for a, b in zip(places, places[1:])] == [w.ids for w in whole[:len(some)]]
