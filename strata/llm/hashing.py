@@ -31,7 +31,7 @@ class SubstringHash:
                 steps[0] = 1
                 setattr(SubstringHash, name, np.cumprod(steps))
         self.sums = np.zeros(n, "u8")
-        np.cumsum(_BYTES[data] * self._powers[:n - 1], out=self.sums[1:])
+        np.cumsum(np.take(_BYTES, data) * self._powers[:n - 1], out=self.sums[1:])
 
     def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         return mix((self.sums[end] - self.sums[start]) * self._inverse[start] + (end - start).astype("u8"))

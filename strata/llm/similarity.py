@@ -20,26 +20,25 @@ BUCKET_BITS = 18
 BUCKETS = 2**BUCKET_BITS  # buckets in which tokens are counted, to tell common ones from rare ones
 UNION_PIECE = 2**16  # about as many tokens of a group's union are stored in one row
 
-_LOWER = np.arange(256, dtype="u1")
-_LOWER[65:91] += 32
-_IS_WORD = np.ones(256, bool)
-_IS_WORD[[9, 10, 11, 12, 13, 32]] = False
+_LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
+_IS_WORD = bytes(0 if i in b"\t\n\v\f\r " else 1 for i in range(256))
 _PLACES = mix(np.arange(1, WORDS + 1, dtype="u8")) | np.uint64(1)
 
 
 def shingles(text: bytes) -> np.ndarray:
     """Sorted hashes of the distinct shingles. Fewer than WORDS words count as one shingle, no words as none."""
-    data = _LOWER[np.frombuffer(text, "u1")]
-    edge = np.diff(np.r_[False, _IS_WORD[data], False].astype("i1"))
-    start, end = np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)
+    in_word = np.frombuffer((b" " + text + b" ").translate(_IS_WORD), "u1")
+    edges = np.flatnonzero(in_word[1:] != in_word[:-1])
+    start, end = edges[::2], edges[1::2]
     if not len(start):
         return np.zeros(0, "u8")
-    words = SubstringHash(data).of(start, end)
+    words = SubstringHash(np.frombuffer(text.translate(_LOWER), "u1")).of(start, end)
     size = min(WORDS, len(words))
     total = np.full(len(words) - size + 1, size, "u8")
     for k in range(size):
         total += words[k:len(words) - size + 1 + k] * _PLACES[k]
-    return np.unique(mix(total))
+    total = np.sort(mix(total))
+    return total[np.append(True, total[1:] != total[:-1])]
 
 
 def _bucket(tokens: np.ndarray) -> np.ndarray:
@@ -119,7 +118,7 @@ def _like_sizes(a: Column, b: Column) -> Column:
 
 
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose whole sets reach the similarity."""
+    """The stored pairs (a, b) whose whole sets reach the similarity."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
@@ -129,9 +128,8 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                 keep.append(100 * both >= PERCENT * (len(one) + len(two) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    pairs = materialize(pairs, "candidate-pairs")
     left = sets.select(F.col("node").alias("a"), F.col("tokens").alias("one"))
-    right = sets.select(F.col("node").alias("b"), F.col("tokens").alias("two"))
+    right = sets.select(F.col("node").alias("b"), F.col("tokens").alias("two")).join(pairs.select("b"), "b", "left_semi")
     return pairs.join(left, "a").join(right, "b").select("a", "b", "one", "two").mapInArrow(run, "a long, b long")
 
 
@@ -193,11 +191,14 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     leaders = members.groupBy("token").agg(F.min(F.struct("node", "n", "short")).alias("leader"))
     near = (members.join(leaders.select("token", "leader.*").toDF("token", "l_node", "l_n", "l_short"), "token")
             .filter("node != l_node").filter(_candidates("", "l_")))
-    links = materialize(_linked(near.select(F.col("node").alias("a"), F.col("l_node").alias("b")).distinct(), sets), "leader-links")
+    near = materialize(near.select(F.col("node").alias("a"), F.col("l_node").alias("b")).distinct(), "leader-pairs")
+    links = materialize(_linked(near, sets), "leader-links")
     groups = connected(links)
-    more = materialize(_linked(_between_groups(members, sets, groups), sets), "group-links")
+    between = _between_groups(members, sets, groups)
+    release(members)
+    more = materialize(_linked(between, sets), "group-links")
+    release(sets)
     components = connected(links.union(more))
-    release(members, sets)
 
     named = _with_component(found.filter("n > 0").groupBy("node").agg(F.min("id").alias("low")), components)
     lowest = named.groupBy("component").agg(F.min("low").alias("component_id"))
@@ -230,7 +231,7 @@ def _candidates(a: str, b: str) -> Column:
 
 
 def _between_groups(members: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs of nodes in different groups that may still be similar."""
+    """Pairs of nodes in different groups that may still be similar, as a stored table."""
     placed = materialize(_with_component(members, groups), "members-by-group")
     asks = placed.select("token", *[F.col(c).alias(f"q_{c}") for c in ("node", "component", "n", "short")])
     # One row per token and group tells which nodes meet which groups.
@@ -239,38 +240,52 @@ def _between_groups(members: DataFrame, sets: DataFrame, groups: DataFrame) -> D
             & ((F.col("q_short") & (F.col("most") >= F.col("q_n"))) | F.coalesce(F.col("found") <= F.col("q_n"), F.lit(False))))
     met = materialize(asks.join(column, "token").filter(F.col("q_component") < F.col("component")).filter(fits)
                       .select(F.col("q_node").alias("query"), F.col("component").alias("of")).distinct(), "met-groups")
-    able = materialize(_enough_in_common(met, sets, groups), "open-groups")
-    return (asks.join(able, F.col("q_node") == F.col("query")).join(placed, ["token"]).filter("component = of").filter(_candidates("q_", ""))
-            .select(F.col("q_node").alias("a"), F.col("node").alias("b")).distinct())
+    able = _enough_in_common(met, sets, groups)
+    pairs = materialize(asks.join(able, F.col("q_node") == F.col("query")).join(placed, ["token"]).filter("component = of").filter(_candidates("q_", ""))
+                        .select(F.col("q_node").alias("a"), F.col("node").alias("b")).distinct(), "group-pairs")
+    release(placed, met, able)
+    return pairs
 
 
 def _enough_in_common(met: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:
-    """The (query, of) pairs where enough of the query's tokens are in the union of the group's sets.
+    """The (query, of) pairs where enough of the query's tokens are in the union of the group's sets, as a stored table.
 
-    The union is stored in pieces by token, so no row grows with the size of a group.
+    The union is stored in pieces by token, so no row grows with the size of a
+    group. Here a token counts by half of its bits. That can only raise an
+    overlap, so no group is missed, and half as much is moved.
     """
+    def halve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            half = [np.frombuffer(batch.column(1)[i].as_buffer(), "i4")[::2].tobytes() for i in range(batch.num_rows)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(half, pa.binary())], names=["node", "tokens"])
+
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                tokens = np.frombuffer(batch.column(2)[i].as_buffer(), "i8")
+                tokens = np.frombuffer(batch.column(2)[i].as_buffer(), "i4")
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(tokens), batch.column(c)[i].as_py())) for c in (0, 1)] + [pa.array(tokens)],
                                                  names=["of", "pieces", "token"])
 
     def overlap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            held = [np.isin(np.frombuffer(batch.column(2)[i].as_buffer(), "i8"), batch.column(3)[i].values.to_numpy()).sum() for i in range(batch.num_rows)]
-            sizes = [len(batch.column(2)[i].as_buffer()) // 8 for i in range(batch.num_rows)]
+            held = [np.isin(np.frombuffer(batch.column(2)[i].as_buffer(), "i4"), batch.column(3)[i].values.to_numpy()).sum() for i in range(batch.num_rows)]
+            sizes = [len(batch.column(2)[i].as_buffer()) // 4 for i in range(batch.num_rows)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(held, pa.int64()), pa.array(sizes, pa.int64())], names=["query", "of", "held", "n"])
 
     owners = materialize(_with_component(sets.select("node", F.octet_length("tokens").alias("bytes")), groups)
                          .join(met.select(F.col("of").alias("component")).distinct(), "component", "left_semi"), "group-members")
     size = owners.groupBy("component").agg(F.ceil(F.sum("bytes") / (8 * UNION_PIECE)).alias("pieces"))
-    owned = sets.join(materialize(owners.join(size, "component").select("node", "component", "pieces"), "group-sizes"), "node")
-    union = materialize(owned.select("component", "pieces", "tokens").mapInArrow(unpack, "of long, pieces long, token long")
+    placed = materialize(owners.join(size, "component").select("node", "component", "pieces"), "group-sizes")
+    halves = sets.select("node", "tokens").mapInArrow(halve, "node long, tokens binary")
+    owned = halves.join(placed, "node")
+    union = materialize(owned.select("component", "pieces", "tokens").mapInArrow(unpack, "of long, pieces long, token int")
                         .groupBy("of", F.pmod("token", "pieces").alias("piece")).agg(F.collect_set("token").alias("union")), "group-unions")
-    return (met.join(sets.select(F.col("node").alias("query"), "tokens"), "query").join(union, "of").select("query", "of", "tokens", "union")
+    able = (met.join(halves.withColumnRenamed("node", "query"), "query").join(union, "of").select("query", "of", "tokens", "union")
             .mapInArrow(overlap, "query long, of long, held long, n long")
             .groupBy("query", "of").agg(F.sum("held").alias("held"), F.min("n").alias("n")).filter(100 * F.col("held") >= PERCENT * F.col("n")).select("query", "of"))
+    able = materialize(able, "open-groups")
+    release(owners, placed, union)
+    return able
 
 
 def one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
