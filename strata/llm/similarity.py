@@ -112,11 +112,54 @@ def _sets(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, "node long, tokens binary")
 
 
+def _half_tokens(sets: DataFrame) -> DataFrame:
+    """The sets with half the bits of every token, for steps that only rule out what can't be similar."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            half = [np.frombuffer(batch.column(1)[i].as_buffer(), "i4")[::2].tobytes() for i in range(batch.num_rows)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(half, pa.binary())], names=["node", "tokens"])
+
+    return sets.mapInArrow(run, "node long, tokens binary")
+
+
 def _like_sizes(a: Column, b: Column) -> Column:
     """Sets whose sizes differ more cannot reach the similarity."""
     return (100 * a >= PERCENT * b) & (100 * b >= PERCENT * a)
 
 
+def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The stored pairs with both sets: a, b, one, two."""
+    left = sets.select(F.col("node").alias("a"), F.col("tokens").alias("one"))
+    right = sets.select(F.col("node").alias("b"), F.col("tokens").alias("two")).join(pairs.select("b"), "b", "left_semi")
+    return pairs.join(left, "a").join(right, "b").select("a", "b", "one", "two")
+
+
+def _close(pairs: DataFrame, halves: DataFrame) -> DataFrame:
+    """The stored pairs (a, b) that may reach the similarity, judged by 16 bits of each token.
+
+    Fewer bits can only raise an overlap, so no similar pair is lost, and
+    whole sets are moved for the few pairs that are left.
+    """
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            few = [np.frombuffer(batch.column(1)[i].as_buffer(), "u2")[::2].tobytes() for i in range(batch.num_rows)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(few, pa.binary())], names=["node", "tokens"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros(2**16, bool)
+        for batch in batches:
+            keep = []
+            for i in range(batch.num_rows):
+                one, two = (np.frombuffer(batch.column(c)[i].as_buffer(), "u2") for c in (2, 3))
+                held[two] = True
+                both = min(int(held[one].sum()), len(two))
+                held[two] = False
+                keep.append(100 * both >= PERCENT * (len(one) + len(two) - both))
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    return _with_sets(pairs, halves.mapInArrow(cut, "node long, tokens binary")).mapInArrow(run, "a long, b long")
+
+
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The stored pairs (a, b) whose whole sets reach the similarity."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,9 +171,7 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                 keep.append(100 * both >= PERCENT * (len(one) + len(two) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    left = sets.select(F.col("node").alias("a"), F.col("tokens").alias("one"))
-    right = sets.select(F.col("node").alias("b"), F.col("tokens").alias("two")).join(pairs.select("b"), "b", "left_semi")
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "one", "two").mapInArrow(run, "a long, b long")
+    return _with_sets(pairs, sets).mapInArrow(run, "a long, b long")
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -169,9 +210,11 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
        no candidates unless it is most of them. Each shared token links its
        nodes to its smallest one where they are similar; the linked nodes are
        the groups.
-    3. The union of each group's tokens is stored. A node is compared with the
-       members of another group only if it shares one of those tokens with it
-       and enough of its own tokens are in that union.
+    3. The union of each larger group's tokens is stored. A node is compared
+       with the members of another group only if it shares one of those tokens
+       with it and enough of its own tokens are in that union.
+    4. Pairs are compared by a few bits of their tokens first. Whole sets are
+       made again, from the texts, for the pairs that this leaves.
 
     Returns one row per input row: id, n_shingles, component_id (smallest id
     reachable by links). NULL and wordless texts have no shingles and no
@@ -181,23 +224,33 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     texts = docs.select(F.col(id_col).cast("long").alias("id"), whole_text(text_col).cast("binary").alias("text"))
     found = materialize(_sizes(texts), "shingle-sets")
     members = _members(texts)
-    # Short lists are stored before they are joined: Spark then knows their size and moves them, not the texts or sets.
-    open_ids = materialize(found.join(members.select("node").distinct(), "node", "left_semi").groupBy("node")
-                           .agg(F.min("id").alias("low")).select(F.col("low").alias("__low")).distinct(), "open-ids")
-    picked = _sets(texts.join(open_ids, F.col("id").eqNullSafe(F.col("__low")), "left_semi"))
     repeated = not found.groupBy("id").count().filter("count > 1").isEmpty()
-    sets = materialize(picked.dropDuplicates(["node"]) if repeated else picked, "open-sets")
 
+    def sets_of(nodes: DataFrame) -> DataFrame:
+        # Short lists are stored before they are joined: Spark then knows their size and moves them, not the texts or sets.
+        ids = materialize(found.join(nodes.distinct(), "node", "left_semi").groupBy("node")
+                          .agg(F.min("id").alias("low")).select(F.col("low").alias("__low")).distinct(), "open-ids")
+        picked = _sets(texts.join(ids, F.col("id").eqNullSafe(F.col("__low")), "left_semi"))
+        return picked.dropDuplicates(["node"]) if repeated else picked
+
+    def linked(pairs: DataFrame, name: str) -> DataFrame:
+        close = materialize(_close(pairs, halves), "close-pairs")
+        sets = materialize(sets_of(close.select(F.col("a").alias("node")).union(close.select("b"))), "close-sets")
+        links = materialize(_linked(close, sets), name)
+        release(close, sets)
+        return links
+
+    halves = materialize(_half_tokens(sets_of(members.select("node"))), "open-sets")
     leaders = members.groupBy("token").agg(F.min(F.struct("node", "n", "short")).alias("leader"))
     near = (members.join(leaders.select("token", "leader.*").toDF("token", "l_node", "l_n", "l_short"), "token")
             .filter("node != l_node").filter(_candidates("", "l_")))
     near = materialize(near.select(F.col("node").alias("a"), F.col("l_node").alias("b")).distinct(), "leader-pairs")
-    links = materialize(_linked(near, sets), "leader-links")
+    links = linked(near, "leader-links")
     groups = connected(links)
-    between = _between_groups(members, sets, groups)
+    between = _between_groups(members, halves, groups)
     release(members)
-    more = materialize(_linked(between, sets), "group-links")
-    release(sets)
+    more = linked(between, "group-links")
+    release(halves)
     components = connected(links.union(more))
 
     named = _with_component(found.filter("n > 0").groupBy("node").agg(F.min("id").alias("low")), components)
@@ -230,7 +283,7 @@ def _candidates(a: str, b: str) -> Column:
     return _like_sizes(n, m) & ((F.col(f"{a}short") & (n <= m)) | (F.col(f"{b}short") & (m <= n)))
 
 
-def _between_groups(members: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:
+def _between_groups(members: DataFrame, halves: DataFrame, groups: DataFrame) -> DataFrame:
     """Pairs of nodes in different groups that may still be similar, as a stored table."""
     placed = materialize(_with_component(members, groups), "members-by-group")
     asks = placed.select("token", *[F.col(c).alias(f"q_{c}") for c in ("node", "component", "n", "short")])
@@ -240,25 +293,21 @@ def _between_groups(members: DataFrame, sets: DataFrame, groups: DataFrame) -> D
             & ((F.col("q_short") & (F.col("most") >= F.col("q_n"))) | F.coalesce(F.col("found") <= F.col("q_n"), F.lit(False))))
     met = materialize(asks.join(column, "token").filter(F.col("q_component") < F.col("component")).filter(fits)
                       .select(F.col("q_node").alias("query"), F.col("component").alias("of")).distinct(), "met-groups")
-    able = _enough_in_common(met, sets, groups)
+    able = _enough_in_common(met, halves, groups)
     pairs = materialize(asks.join(able, F.col("q_node") == F.col("query")).join(placed, ["token"]).filter("component = of").filter(_candidates("q_", ""))
                         .select(F.col("q_node").alias("a"), F.col("node").alias("b")).distinct(), "group-pairs")
     release(placed, met, able)
     return pairs
 
 
-def _enough_in_common(met: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:
+def _enough_in_common(met: DataFrame, halves: DataFrame, groups: DataFrame) -> DataFrame:
     """The (query, of) pairs where enough of the query's tokens are in the union of the group's sets, as a stored table.
 
     The union is stored in pieces by token, so no row grows with the size of a
     group. Here a token counts by half of its bits. That can only raise an
-    overlap, so no group is missed, and half as much is moved.
+    overlap, so no group is missed, and half as much is moved. A node without
+    links is a group of its own and needs no union: comparing the pair tells as much.
     """
-    def halve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            half = [np.frombuffer(batch.column(1)[i].as_buffer(), "i4")[::2].tobytes() for i in range(batch.num_rows)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(half, pa.binary())], names=["node", "tokens"])
-
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
@@ -272,19 +321,19 @@ def _enough_in_common(met: DataFrame, sets: DataFrame, groups: DataFrame) -> Dat
             sizes = [len(batch.column(2)[i].as_buffer()) // 4 for i in range(batch.num_rows)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(held, pa.int64()), pa.array(sizes, pa.int64())], names=["query", "of", "held", "n"])
 
-    owners = materialize(_with_component(sets.select("node", F.octet_length("tokens").alias("bytes")), groups)
-                         .join(met.select(F.col("of").alias("component")).distinct(), "component", "left_semi"), "group-members")
-    size = owners.groupBy("component").agg(F.ceil(F.sum("bytes") / (8 * UNION_PIECE)).alias("pieces"))
+    sizes = halves.select("node", F.octet_length("tokens").alias("bytes"))
+    owners = materialize(groups.join(met.select(F.col("of").alias("component")).distinct(), "component", "left_semi").join(sizes, "node"), "group-members")
+    size = owners.groupBy("component").agg(F.ceil(F.sum("bytes") / (4 * UNION_PIECE)).alias("pieces"))
     placed = materialize(owners.join(size, "component").select("node", "component", "pieces"), "group-sizes")
-    halves = sets.select("node", "tokens").mapInArrow(halve, "node long, tokens binary")
-    owned = halves.join(placed, "node")
-    union = materialize(owned.select("component", "pieces", "tokens").mapInArrow(unpack, "of long, pieces long, token int")
+    union = materialize(halves.join(placed, "node").select("component", "pieces", "tokens").mapInArrow(unpack, "of long, pieces long, token int")
                         .groupBy("of", F.pmod("token", "pieces").alias("piece")).agg(F.collect_set("token").alias("union")), "group-unions")
-    able = (met.join(halves.withColumnRenamed("node", "query"), "query").join(union, "of").select("query", "of", "tokens", "union")
+    large = placed.select(F.col("component").alias("of")).distinct()
+    asked = materialize(met.join(large, "of", "left_semi"), "met-unions")
+    able = (asked.join(halves.withColumnRenamed("node", "query"), "query").join(union, "of").select("query", "of", "tokens", "union")
             .mapInArrow(overlap, "query long, of long, held long, n long")
             .groupBy("query", "of").agg(F.sum("held").alias("held"), F.min("n").alias("n")).filter(100 * F.col("held") >= PERCENT * F.col("n")).select("query", "of"))
-    able = materialize(able, "open-groups")
-    release(owners, placed, union)
+    able = materialize(able.union(met.join(large, "of", "left_anti").select("query", "of")), "open-groups")
+    release(owners, placed, union, asked)
     return able
 
 

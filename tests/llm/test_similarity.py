@@ -63,3 +63,11 @@ def test_common_text_leads_to_few_comparisons(spark, compared):
     pages = [common + " " + " ".join("".join(pick.choices("ijklmnop", k=7)) for _ in range(20)) for _ in range(600)]
     assert found(spark, pages) == list(range(600))
     assert sum(compared) < 600
+
+
+def test_half_equal_pages_never_move_whole_sets(spark, compared):
+    """Each page shares one half with the page before and one with the next; a few bits of each token rule the pairs out."""
+    pick = random.Random(5)
+    halves = [" ".join("".join(pick.choices("abcdefgh", k=7)) for _ in range(50)) for _ in range(200)]
+    assert found(spark, [halves[i - 1] + " " + halves[i] for i in range(200)]) == list(range(200))
+    assert sum(compared) == 0
