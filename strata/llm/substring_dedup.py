@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from strata.llm.hashing import SubstringHash
 from strata.llm.text import documents, whole_text
@@ -171,24 +172,41 @@ def _shared_anchors(docs: DataFrame) -> DataFrame:
 
 
 def _run_rows(candidates: DataFrame) -> DataFrame:
-    """Runs whose anchor is shared: uid, id, anchor, start, windows, run (hash) and its bytes."""
+    """Runs whose anchor is shared: uid, id, anchor, start, windows and run (hash)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kept, cut = [], []
+            kept = []
             for i in range(batch.num_rows):
-                data = batch.column(2)[i].as_py()
-                found = np.array(anchors(np.frombuffer(data, "u1")))
+                found = np.array(anchors(np.frombuffer(batch.column(2)[i].as_buffer(), "u1")))
                 kept.append(found[:, np.isin(found[0], batch.column(3)[i].values.to_numpy())])
-                _, first, count, _ = kept[-1]
-                cut += [data[a:b] for a, b in zip(first.tolist(), (first + count + LENGTH - 1).tolist())]
             if kept:
-                row = np.repeat(np.arange(len(kept)), [k.shape[1] for k in kept])
+                row = pa.array(np.repeat(np.arange(len(kept)), [k.shape[1] for k in kept]))
+                anchor, start, windows, hashed = np.concatenate(kept, axis=1)
                 yield pa.RecordBatch.from_arrays(
-                    [*(batch.column(c).take(pa.array(row)) for c in (0, 1)), *map(pa.array, np.concatenate(kept, axis=1)), pa.array(cut, pa.binary())],
-                    names=["uid", "id", "anchor", "start", "windows", "run", "bytes"])
+                    [*(batch.column(c).take(row) for c in (0, 1)), pa.array(anchor), pa.array(start), pa.array(windows.astype("i4")), pa.array(hashed)],
+                    names=["uid", "id", "anchor", "start", "windows", "run"])
 
     return candidates.select("uid", "id", F.col("text").cast("binary"), "anchors").mapInArrow(
-        run, "uid long, id long, anchor long, start long, windows long, run long, bytes binary")
+        run, "uid long, id long, anchor long, start long, windows int, run long")
+
+
+def _with_bytes(runs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The bytes of each run, cut from the text that it was found in: run, anchor, first, bytes."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                data, places = batch.column(0)[i].as_py(), batch.column(1)[i].values
+                start = places.field("start").to_numpy()
+                end = start + places.field("windows").to_numpy() + LENGTH - 1
+                yield pa.RecordBatch.from_arrays(
+                    [*(places.field(c) for c in ("run", "anchor", "first")), pa.array([data[a:b] for a, b in zip(start.tolist(), end.tolist())], pa.binary())],
+                    names=["run", "anchor", "first", "bytes"])
+
+    places = materialize(runs.groupBy(F.col("uid").alias("__uid")).agg(F.collect_list(F.struct("start", "windows", "run", "anchor", "first")).alias("places")), "run-places")
+    found = texts.join(places, texts["uid"] == places["__uid"]).select(F.col("text").cast("binary"), "places")
+    stored = materialize(found.mapInArrow(run, "run long, anchor long, first long, bytes binary"), "run-bytes")
+    release(places)
+    return stored
 
 
 def _cover_rows(runs: DataFrame) -> DataFrame:
@@ -230,79 +248,74 @@ def _cover_single_windows(runs: DataFrame) -> DataFrame:
             .groupBy("run").agg(F.bit_or(F.expr("CAST(1 AS BIGINT) << k")).alias("bits")))
 
 
-def _cut(texts: DataFrame) -> DataFrame:
-    """Remove the covered bytes of each text: id, n_bytes, n_removed, n_spans, kept."""
+def _cut(texts: DataFrame, text_col: str) -> DataFrame:
+    """Remove the covered bytes of each text. The last column, the places, is replaced by n_bytes_all, n_removed, n_spans and kept_bytes."""
+    names = texts.columns[:-1]
+    at_text = names.index(text_col)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for i in range(batch.num_rows):
-                data = np.frombuffer(batch.column(1)[i].as_py(), "u1")
+            for text, found in zip(batch.column(at_text).cast(pa.binary()), batch.column(len(names))):
+                data = np.frombuffer(text.as_py() or b"", "u1")
+                if not found.is_valid:
+                    out.append((len(data), 0, 0, data.tobytes()))
+                    continue
                 edge = np.zeros(len(data) + 1, "i8")
-                found = batch.column(2)[i].values
-                if found is not None and len(found):
-                    start, bits = found.field(0).to_numpy(), found.field(1).to_numpy()
-                    row, k = np.nonzero((bits[:, None] >> np.arange(LENGTH - GRAM + 1)) & 1)
-                    at = start[row] + k
-                    edge += np.bincount(at, minlength=len(edge)) - np.bincount(at + LENGTH, minlength=len(edge))
+                start, bits = found.values.field(0).to_numpy(), found.values.field(1).to_numpy()
+                row, k = np.nonzero((bits[:, None] >> np.arange(LENGTH - GRAM + 1)) & 1)
+                at = start[row] + k
+                edge += np.bincount(at, minlength=len(edge)) - np.bincount(at + LENGTH, minlength=len(edge))
                 gone = np.cumsum(edge[:-1]) > 0
                 out.append((len(data), int(gone.sum()), int((np.diff(np.r_[False, gone].astype("i1")) == 1).sum()), data[~gone].tobytes()))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *(pa.array(c, t) for c, t in zip(zip(*out), [pa.int64()] * 3 + [pa.binary()]))],
-                names=["uid", "n_bytes", "n_removed", "n_spans", "kept"])
+            if out:
+                yield pa.RecordBatch.from_arrays(
+                    [*batch.columns[:-1], *(pa.array(c, t) for c, t in zip(zip(*out), [pa.int64()] * 3 + [pa.binary()]))],
+                    names=[*names, "n_bytes_all", "n_removed", "n_spans", "kept_bytes"])
 
-    return texts.mapInArrow(run, "uid long, n_bytes long, n_removed long, n_spans long, kept binary")
+    schema = StructType(texts.schema.fields[:-1])
+    for name in ("n_bytes_all", "n_removed", "n_spans"):
+        schema = schema.add(name, "long")
+    return texts.mapInArrow(run, schema.add("kept_bytes", "binary"))
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Remove each byte covered by a 50-byte string that also starts in a document with a smaller id.
 
     Only documents that share an anchor with another one are looked at
-    closely. Returns the input columns with the remaining bytes in
-    ``text_col`` and the columns n_bytes, n_removed and n_spans. Cuts may fall
-    inside a character, so the remaining text is also given as ``kept``
-    (binary). NULL text counts as empty; a NULL id ranks after all others;
-    rows that repeat one id do not cover each other.
+    closely. Runs travel as hashes; bytes are only fetched for those whose
+    anchor has several different runs. Returns the input columns and
+    n_bytes_all, n_removed, n_spans and kept_bytes, the remaining bytes: cuts
+    may fall inside a character. NULL text counts as empty; a NULL id ranks
+    after all others; rows that repeat one id do not cover each other.
     """
     rank = F.coalesce(F.col(id_col), F.lit(2**63 - 1)).cast("long")
-    texts = docs.select(rank.alias("id"), whole_text(text_col).alias("text"))
+    uid = F.xxhash64(rank, whole_text(text_col))  # rows with equal id and text lose the same bytes
+    texts = docs.select(uid.alias("uid"), rank.alias("id"), whole_text(text_col).alias("text"))
     pairs = _anchor_rows(texts)
     shared = materialize(_shared_anchors(texts), "shared-anchors")
     lists = materialize(pairs.join(shared, pairs["anchor"] == shared["a"]).groupBy(F.col("id").alias("__id"))
                         .agg(F.collect_set("anchor").alias("anchors")), "document-anchors")
     release(shared)
-    whole = docs.withColumn("__rank", rank)
-    near = materialize(whole.join(lists, whole["__rank"] == lists["__id"]).drop("__id")
-                       .withColumn("__uid", F.monotonically_increasing_id()), "repeat-candidates")
-    runs = materialize(_run_rows(near.select(F.col("__uid").alias("uid"), F.col("__rank").alias("id"),
-                                             whole_text(text_col).alias("text"), "anchors")), "anchored-runs")
-    distinct = materialize(runs.groupBy("run").agg(F.min("id").alias("first"), F.first("anchor").alias("anchor"),
-                                                   F.first("bytes").alias("bytes")), "distinct-runs")
+    runs = materialize(_run_rows(texts.join(lists, texts["id"] == lists["__id"])), "anchored-runs")
+    release(lists)
+    # Any place of a run will do to fetch its bytes.
+    distinct = materialize(runs.groupBy("run").agg(F.min("id").alias("first"), *[F.first(c).alias(c) for c in ("anchor", "uid", "start", "windows")]), "distinct-runs")
     several = materialize(distinct.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter("n > 1"), "anchor-runs")
+    mixed = _with_bytes(distinct.join(several, "anchor", "left_semi"), texts)
     # Each of these anchors stands for more than MANY_RUNS rows, so the list is short.
     many = F.broadcast(several.filter(F.col("n") > MANY_RUNS).select("anchor"))
-    few = distinct.join(many, "anchor", "left_anti").join(several.select("anchor"), "anchor", "left_semi")
-    found = materialize(_cover_rows(few).union(_cover_single_windows(distinct.join(many, "anchor", "left_semi"))), "covered-windows")
-    release(several)
-    bits = distinct.select("run", "first").join(found, "run", "left").withColumn("bits", F.coalesce("bits", F.lit(0)))
-    firsts = materialize(bits, "first-runs")
+    covered = _cover_rows(mixed.join(many, "anchor", "left_anti")).union(_cover_single_windows(mixed.join(many, "anchor", "left_semi")))
+    found = materialize(covered.groupBy("run").agg(F.bit_or("bits").alias("bits")), "covered-windows")
+    release(several, mixed)
+    firsts = materialize(distinct.select("run", "first").join(found, "run", "left").withColumn("bits", F.coalesce("bits", F.lit(0))), "first-runs")
     release(distinct, found)
-    every = F.expr("(CAST(1 AS BIGINT) << CAST(windows AS INT)) - 1")
-    covers = (runs.select("uid", "id", "start", "windows", "run").join(firsts, "run")
-              .withColumn("b", F.when(F.col("id") > F.col("first"), every).otherwise(F.col("bits"))).filter("b != 0")
-              .groupBy(F.col("uid").alias("__uid")).agg(F.collect_list(F.struct("start", F.col("b").alias("bits"))).alias("found")))
-    open_texts = near.select("__uid", whole_text(text_col).cast("binary").alias("text")).join(covers, "__uid")
-    cut = materialize(_cut(open_texts.select("__uid", "text", "found")), "cut-texts")
+    every = F.expr("(CAST(1 AS BIGINT) << windows) - 1")
+    covers = materialize(runs.select("uid", "id", "start", "windows", "run").join(firsts, "run")
+                         .withColumn("bits", F.when(F.col("id") > F.col("first"), every).otherwise(F.col("bits"))).filter("bits != 0")
+                         .groupBy(F.col("uid").alias("__uid")).agg(F.collect_set(F.struct("start", "bits")).alias("__found")), "covered-places")
     release(runs, firsts)
-    changed = near.join(cut, near["__uid"] == cut["uid"], "left")
-    full = F.octet_length(whole_text(text_col)).cast("long")
-    rest = whole.join(lists, whole["__rank"] == lists["__id"], "left_anti")
-
-    def finished(rows: DataFrame, known: bool) -> DataFrame:
-        kept = F.coalesce("kept", whole_text(text_col).cast("binary")) if known else whole_text(text_col).cast("binary")
-        counts = [F.coalesce(c, F.lit(0)).cast("long").alias(c) if known else F.lit(0).cast("long").alias(c) for c in ("n_removed", "n_spans")]
-        return rows.select(*[F.col(c) for c in docs.columns], full.alias("n_bytes_all"), *counts, kept.alias("kept_bytes"))
-
-    return finished(changed, True).unionByName(finished(rest, False))
+    return _cut(docs.join(covers, uid == covers["__uid"], "left").select(*[docs[c] for c in docs.columns], "__found"), text_col)
 
 
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
