@@ -33,5 +33,10 @@ class SubstringHash:
         self.sums = np.zeros(n, "u8")
         np.cumsum(np.take(_BYTES, data) * self._powers[:n - 1], out=self.sums[1:])
 
+    def every(self, width: int) -> np.ndarray:
+        """Hashes of all substrings of one length, by their start."""
+        n = len(self.sums) - width
+        return mix((self.sums[width:] - self.sums[:n]) * self._inverse[:n] + np.uint64(width))
+
     def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         return mix((self.sums[end] - self.sums[start]) * self._inverse[start] + (end - start).astype("u8"))

@@ -16,8 +16,12 @@ from strata.sources.sinks import materialize, release
 
 WORDS = 5  # words in a shingle
 PERCENT = 75  # least Jaccard similarity of a link
-BUCKET_BITS = 18
-BUCKETS = 2**BUCKET_BITS  # buckets in which tokens are counted, to tell common ones from rare ones
+# Buckets in which tokens are counted, to tell common ones from rare ones. With
+# too few, rare tokens look as common as those of a passage in some dozens of
+# texts, and all texts with that passage are compared with each other.
+BUCKET_BITS = 22
+BUCKETS = 2**BUCKET_BITS
+STRETCH = 2**12  # buckets whose counts are added up together
 UNION_PIECE = 2**16  # about as many tokens of a group's union are stored in one row
 
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
@@ -73,20 +77,28 @@ def _sizes(docs: DataFrame) -> DataFrame:
 
 
 def _frequencies(docs: DataFrame) -> np.ndarray:
-    """How many tokens of all sets fall into each of BUCKETS buckets, a table of fixed size."""
+    """How many sets have tokens in each of BUCKETS buckets, up to 65,535; a table of fixed size."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(BUCKETS, "i8")
+        counts = np.zeros(BUCKETS, "i4")
         for batch in batches:
-            sets = [shingles(batch.column(0)[i].as_py()) for i in range(batch.num_rows)]
-            if sets:
-                counts += np.bincount(_bucket(np.concatenate(sets)), minlength=BUCKETS)
-        found = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(found.astype("i4")), pa.array(counts[found])], names=["bucket", "n"])
-
-    table = np.zeros(BUCKETS, "i8")
-    totals = docs.select("text").mapInArrow(run, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
-    table[totals.column("bucket").to_numpy()] = totals.column("n").to_numpy()
-    return table
+            for text in batch.column(0):
+                counts[_bucket(shingles(text.as_py()))] += 1
+        parts = np.minimum(counts, 65_535).reshape(-1, STRETCH)
+        some = np.flatnonzero(parts.any(axis=1))
+        for at in np.array_split(some, 16):
+            yield pa.RecordBatch.from_arrays([pa.array(at.astype("i4")), pa.array([parts[i].astype("u2").tobytes() for i in at], pa.binary())], names=["stretch", "counts"])
+
+    def add(rows: pa.Table) -> pa.Table:
+        total = np.zeros(STRETCH, "i8")
+        for part in rows["counts"]:
+            total += np.frombuffer(part.as_buffer(), "u2")
+        return pa.table({"stretch": rows["stretch"][:1], "counts": pa.array([np.minimum(total, 65_535).astype("u2").tobytes()], pa.binary())})
+
+    table = np.zeros((BUCKETS // STRETCH, STRETCH), "u2")
+    totals = docs.select("text").mapInArrow(run, "stretch int, counts binary").groupBy("stretch").applyInArrow(add, "stretch int, counts binary").toArrow()
+    for stretch, counts in zip(totals["stretch"].to_pylist(), totals["counts"].to_pylist()):
+        table[stretch] = np.frombuffer(counts, "u2")
+    return table.reshape(-1)
 
 
 def _prefixes(docs: DataFrame, frequencies: np.ndarray) -> DataFrame:
@@ -240,9 +252,10 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         release(close, sets)
         return links
 
-    halves = materialize(_half_tokens(sets_of(members.select("node"))), "open-sets")
-    leaders = members.groupBy("token").agg(F.min(F.struct("node", "n", "short")).alias("leader"))
-    near = (members.join(leaders.select("token", "leader.*").toDF("token", "l_node", "l_n", "l_short"), "token")
+    leading = members.filter("leads")
+    halves = materialize(_half_tokens(sets_of(leading.select("node"))), "open-sets")
+    leaders = leading.groupBy("token").agg(F.min(F.struct("node", "n", "short")).alias("leader"))
+    near = (leading.join(leaders.select("token", "leader.*").toDF("token", "l_node", "l_n", "l_short"), "token")
             .filter("node != l_node").filter(_candidates("", "l_")))
     near = materialize(near.select(F.col("node").alias("a"), F.col("l_node").alias("b")).distinct(), "leader-pairs")
     links = linked(near, "leader-links")
@@ -261,17 +274,19 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
 
 def _members(texts: DataFrame) -> DataFrame:
-    """Which nodes have which of the tokens that can lead one to another: token, node, n, short.
+    """Which nodes have which shared tokens in their long prefix: token, node, n, short, leads.
 
     ``short`` marks tokens of the short prefix. A pair is a candidate when a
-    token is in the short prefix of its smaller set and in the long one of the other.
+    token is in the short prefix of its smaller set and in the long one of the
+    other. So only tokens that some set has in its short prefix lead from one
+    node to another (``leads``); the others tell how much two prefixes share.
     """
     prefixes = materialize(_prefixes(texts, _frequencies(texts)).groupBy("node").agg(F.first("n").alias("n"), F.first("prefix").alias("prefix")), "shingle-prefixes")
     short = F.col("n") + 1 + F.floor(-2 * PERCENT * F.col("n") / (100 + PERCENT))
     tokens = prefixes.select("node", "n", short.alias("found_by"), F.posexplode("prefix").alias("at", "token"))
     shared = materialize(tokens.groupBy(F.col("token").alias("t")).agg(F.min("node").alias("x"), F.max("node").alias("y"), F.min(F.col("at") - F.col("found_by")).alias("first"))
-                         .filter("x != y AND first < 0").select("t"), "shared-tokens")
-    members = materialize(tokens.join(shared, F.col("token") == F.col("t"), "left_semi").select("token", "node", "n", (F.col("at") < F.col("found_by")).alias("short")),
+                         .filter("x != y").select("t", (F.col("first") < 0).alias("leads")), "shared-tokens")
+    members = materialize(tokens.join(shared, F.col("token") == F.col("t")).select("token", "node", "n", (F.col("at") < F.col("found_by")).alias("short"), "leads"),
                           "token-members")
     release(prefixes, shared)
     return members
@@ -283,19 +298,34 @@ def _candidates(a: str, b: str) -> Column:
     return _like_sizes(n, m) & ((F.col(f"{a}short") & (n <= m)) | (F.col(f"{b}short") & (m <= n)))
 
 
+def _prefixes_allow(both: Column, n: Column, m: Column) -> Column:
+    """Whether two sets whose long prefixes share ``both`` tokens may be similar.
+
+    Of the two prefixes, take the one whose last token comes first in the
+    order of rarity: what it shares with the other set is in the other's
+    prefix too. So besides ``both``, at most the rest of that set is shared.
+    """
+    rest = F.ceil(PERCENT * F.greatest(n, m) / 100) - 1
+    return (100 + PERCENT) * (both + rest) >= PERCENT * (n + m)
+
+
 def _between_groups(members: DataFrame, halves: DataFrame, groups: DataFrame) -> DataFrame:
     """Pairs of nodes in different groups that may still be similar, as a stored table."""
     placed = materialize(_with_component(members, groups), "members-by-group")
-    asks = placed.select("token", *[F.col(c).alias(f"q_{c}") for c in ("node", "component", "n", "short")])
+    leading = placed.filter("leads")
+    asks = leading.select("token", *[F.col(c).alias(f"q_{c}") for c in ("node", "component", "n", "short")])
     # One row per token and group tells which nodes meet which groups.
-    column = placed.groupBy("token", "component").agg(F.min("n").alias("least"), F.max("n").alias("most"), F.min(F.when(F.col("short"), F.col("n"))).alias("found"))
+    column = leading.groupBy("token", "component").agg(F.min("n").alias("least"), F.max("n").alias("most"), F.min(F.when(F.col("short"), F.col("n"))).alias("found"))
     fits = ((100 * F.col("q_n") >= PERCENT * F.col("least")) & (100 * F.col("most") >= PERCENT * F.col("q_n"))
             & ((F.col("q_short") & (F.col("most") >= F.col("q_n"))) | F.coalesce(F.col("found") <= F.col("q_n"), F.lit(False))))
     met = materialize(asks.join(column, "token").filter(F.col("q_component") < F.col("component")).filter(fits)
                       .select(F.col("q_node").alias("query"), F.col("component").alias("of")).distinct(), "met-groups")
     able = _enough_in_common(met, halves, groups)
-    pairs = materialize(asks.join(able, F.col("q_node") == F.col("query")).join(placed, ["token"]).filter("component = of").filter(_candidates("q_", ""))
-                        .select(F.col("q_node").alias("a"), F.col("node").alias("b")).distinct(), "group-pairs")
+    every = placed.select("token", F.col("node").alias("query"), F.col("n").alias("q_n"), F.col("short").alias("q_short")).join(able, "query")
+    pairs = materialize(every.join(placed.withColumnRenamed("component", "of"), ["token", "of"]).filter(_like_sizes(F.col("q_n"), F.col("n")))
+                        .groupBy(F.col("query").alias("a"), F.col("node").alias("b"))
+                        .agg(F.count(F.lit(1)).alias("both"), F.first("q_n").alias("q_n"), F.first("n").alias("n"), F.max(_candidates("q_", "")).alias("found"))
+                        .filter("found").filter(_prefixes_allow(F.col("both"), F.col("q_n"), F.col("n"))).select("a", "b"), "group-pairs")
     release(placed, met, able)
     return pairs
 

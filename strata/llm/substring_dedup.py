@@ -7,6 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -18,29 +19,50 @@ from strata.sources.sinks import materialize, release
 LENGTH = 50  # bytes that must repeat
 GRAM = 20  # bytes of an anchor; every LENGTH-byte string holds LENGTH - GRAM + 1 of them
 
+BLOCK_BYTES = 2**16  # about as many bytes of short texts are hashed together
+BLOCK_RUNS = 4_000  # about as many runs are put in suffix order at once; their text fits a processor's cache
 MANY_RUNS = 10_000  # runs of one anchor above which their windows are compared one by one, in all tasks
 SPREAD = 32  # parts over which the rows of one frequent window are dealt
 
 
-def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of neighbouring LENGTH-byte windows with one anchor: anchor, first window, windows, run hash.
+def anchors(texts: pa.Array) -> np.ndarray:
+    """Runs of neighbouring LENGTH-byte windows with one anchor, as rows: text (its place in ``texts``), anchor, first window, windows, run hash.
 
     A window's anchor is its gram of smallest hash, so equal windows have
-    equal anchors wherever they stand.
+    equal anchors wherever they stand. Many short texts are looked at
+    together, as far as they fit a processor's cache.
     """
-    if len(data) < LENGTH:
-        return (np.zeros(0, "i8"),) * 4
-    hashes = SubstringHash(data)
-    at = np.arange(len(data) - GRAM + 1)
-    grams = (hashes.of(at, at + GRAM) & ~np.uint64(63)) | (at & 63).astype("u8")
+    ends = np.cumsum(np.r_[0, pc.binary_length(texts).to_numpy(zero_copy_only=False)])
+    parts, low = [np.zeros((5, 0), "i8")], 0
+    while low < len(texts):
+        high = max(low + 1, int(np.searchsorted(ends, ends[low] + BLOCK_BYTES, "right")) - 1)
+        data = np.frombuffer(b"".join(texts[low:high].to_pylist()), "u1")
+        if len(data) >= LENGTH:
+            found = _block_anchors(data, ends[low:high + 1] - ends[low])
+            found[0] += low
+            parts.append(found)
+        low = high
+    return np.concatenate(parts, axis=1)
+
+
+def _block_anchors(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """``anchors`` of texts that lie side by side in ``data``; text i is between ``ends[i]`` and ``ends[i + 1]``."""
+    hashes, sizes = SubstringHash(data), np.diff(ends)
+    at = np.arange(len(data)) - np.repeat(ends[:-1], sizes)
+    grams = (hashes.every(GRAM) & ~np.uint64(63)) | (at[:len(data) - GRAM + 1] & 63).astype("u8")
     least, width, span = grams, 1, LENGTH - GRAM + 1
     while 2 * width <= span:
         least = np.minimum(least[:-width], least[width:])
         width *= 2
     least = np.minimum(least[:len(grams) - span + 1], least[span - width:])
-    first = np.flatnonzero(np.r_[True, least[1:] != least[:-1]])
-    count = np.diff(np.r_[first, len(least)])
-    return (least[first] >> np.uint64(6)).astype("i8"), first, count, hashes.of(first, first + count + LENGTH - 1).view("i8")
+    whole = np.flatnonzero(at[:len(least)] + LENGTH <= np.repeat(sizes, sizes)[:len(least)])  # windows within one text
+    if not len(whole):
+        return np.zeros((5, 0), "i8")
+    least = least[whole]
+    head = np.flatnonzero(np.r_[True, (least[1:] != least[:-1]) | (whole[1:] != whole[:-1] + 1)])
+    first, count = whole[head], np.diff(np.r_[head, len(least)])
+    return np.array([np.searchsorted(ends, first, "right") - 1, (least[head] >> np.uint64(6)).astype("i8"), at[first], count,
+                     hashes.of(first, first + count + LENGTH - 1).view("i8")])
 
 
 def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
@@ -70,18 +92,19 @@ def short_prefixes(text: np.ndarray, order: np.ndarray, depth: int) -> np.ndarra
     at ``depth`` leaves the longer ones unmarked.
     """
     n = len(text)
-    before = text[order - 1].astype("i8")
-    to_front = np.empty(n, "i8")  # place of the suffix that starts one byte earlier
-    to_front[np.argsort(before, kind="stable")] = np.arange(n)
-    lead = np.sort(before)
-    new_byte, reached = lead[1:] != lead[:-1], np.empty(n, "i8")
+    before = text[order - 1]
+    by_byte = np.argsort(before, kind="stable")
+    to_front = np.empty(n, "i4")  # place of the suffix that starts one byte earlier; a block of text is far shorter than 2^31
+    to_front[by_byte] = np.arange(n, dtype="i4")
+    lead = before[by_byte]
+    new_byte, reached = lead[1:] != lead[:-1], np.empty(n, "i4")
     short = np.zeros(n + 1, bool)
     short[[0, n]] = True
     low, high = np.array([0]), np.array([n])
     for _ in range(depth):
         width = high - low
-        owner = np.repeat(np.arange(len(low)), width)
-        place = np.arange(width.sum()) - np.repeat(np.cumsum(width) - width, width) + low[owner]
+        owner = np.repeat(np.arange(len(low), dtype="i4"), width)
+        place = np.arange(width.sum()) + np.repeat(low - np.cumsum(width) + width, width)
         reached[:] = -1
         reached[to_front[place]] = owner
         # A new interval is a stretch of one owner within one leading byte.
@@ -96,6 +119,39 @@ def short_prefixes(text: np.ndarray, order: np.ndarray, depth: int) -> np.ndarra
     return short[:n]
 
 
+def may_share(runs: list[bytes], anchor: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """True for the runs that may hold a window of a run of another document.
+
+    A window has LENGTH - GRAM bytes beside its anchor, so at least half as
+    many on one side. Runs that share a window therefore share the anchor
+    with that half before it or after it. Most runs of a frequent anchor
+    share neither, and need no suffix order.
+    """
+    half = (LENGTH - GRAM) // 2
+    text = np.frombuffer(b"\xff".join(runs) + b"\xff", "u1")
+    sizes = np.array([len(r) for r in runs])
+    ends = np.cumsum(sizes + 1) - 1
+    hashes = SubstringHash(text)
+    at = np.arange(len(text) - GRAM)
+    owner = np.repeat(np.arange(len(runs)), sizes + 1)[:len(at)]
+    found = np.flatnonzero((hashes.of(at, at + GRAM) >> np.uint64(6)).astype("i8") == anchor[owner])
+    owner = owner[found]
+    before = found - half >= ends[owner] - sizes[owner]
+    after = found + GRAM + half <= ends[owner]
+    start = np.r_[found[before] - half, found[after]]
+    owner = np.r_[owner[before], owner[after]]
+    near = hashes.of(start, start + GRAM + half)
+    order = np.argsort(near)
+    near, owner = near[order], owner[order]
+    share = np.zeros(len(runs), bool)
+    if len(near):
+        new = np.r_[True, near[1:] != near[:-1]]
+        heads, group = np.flatnonzero(new), np.cumsum(new) - 1
+        docs = first[owner]
+        share[owner[(np.minimum.reduceat(docs, heads) < np.maximum.reduceat(docs, heads))[group]]] = True
+    return share
+
+
 def covered_windows(runs: list[bytes], first: np.ndarray) -> np.ndarray:
     """Per run of text, a bit for each of its windows that also stands in a run of an earlier document."""
     text = np.frombuffer(b"\xff".join(runs) + b"\xff", "u1")
@@ -119,9 +175,9 @@ def covered_windows(runs: list[bytes], first: np.ndarray) -> np.ndarray:
 
 
 def _held(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct anchors of every text in a batch of (id, text), each with its document's id."""
-    found = [np.unique(anchors(np.frombuffer(text.as_buffer(), "u1"))[0]) for text in batch.column(1)]
-    return np.concatenate([np.zeros(0, "i8"), *found]), np.repeat(batch.column(0).to_numpy(), [len(f) for f in found])
+    """Anchors of every text in a batch of (id, text), each with its document's id."""
+    text, anchor = anchors(batch.column(1))[:2]
+    return anchor, batch.column(0).to_numpy()[text]
 
 
 def _anchor_rows(docs: DataFrame) -> DataFrame:
@@ -175,16 +231,12 @@ def _run_rows(candidates: DataFrame) -> DataFrame:
     """Runs whose anchor is shared: uid, id, anchor, start, windows and run (hash)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kept = []
-            for i in range(batch.num_rows):
-                found = np.array(anchors(np.frombuffer(batch.column(2)[i].as_buffer(), "u1")))
-                kept.append(found[:, np.isin(found[0], batch.column(3)[i].values.to_numpy())])
-            if kept:
-                row = pa.array(np.repeat(np.arange(len(kept)), [k.shape[1] for k in kept]))
-                anchor, start, windows, hashed = np.concatenate(kept, axis=1)
-                yield pa.RecordBatch.from_arrays(
-                    [*(batch.column(c).take(row) for c in (0, 1)), pa.array(anchor), pa.array(start), pa.array(windows.astype("i4")), pa.array(hashed)],
-                    names=["uid", "id", "anchor", "start", "windows", "run"])
+            found = anchors(batch.column(2))
+            # Each text lists all of its shared anchors, so an anchor in any of the lists is a shared one.
+            row, anchor, start, windows, hashed = found[:, np.isin(found[1], batch.column(3).flatten().to_numpy())]
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c).take(pa.array(row)) for c in (0, 1)), pa.array(anchor), pa.array(start), pa.array(windows.astype("i4")), pa.array(hashed)],
+                names=["uid", "id", "anchor", "start", "windows", "run"])
 
     return candidates.select("uid", "id", F.col("text").cast("binary"), "anchors").mapInArrow(
         run, "uid long, id long, anchor long, start long, windows int, run long")
@@ -215,13 +267,15 @@ def _cover_rows(runs: DataFrame) -> DataFrame:
         held: list[pa.RecordBatch] = []
 
         def done(rows: pa.Table) -> pa.RecordBatch:
-            bits = covered_windows(rows["bytes"].to_pylist(), rows["first"].to_numpy())
-            return pa.RecordBatch.from_arrays([rows["run"].combine_chunks(), pa.array(bits)], names=["run", "bits"])
+            rows = rows.filter(pa.array(may_share(rows["bytes"].to_pylist(), rows["anchor"].to_numpy(), rows["first"].to_numpy())))
+            bits = covered_windows(rows["bytes"].to_pylist(), rows["first"].to_numpy()) if rows.num_rows else np.zeros(0, "i8")
+            found = pa.table({"run": rows["run"], "bits": bits}).filter(pa.array(bits != 0))
+            return pa.RecordBatch.from_arrays([c.combine_chunks() for c in found.columns], names=["run", "bits"])
 
         for batch in batches:  # sorted by anchor; what is held ends where an anchor ends
             anchor = batch.column(0).to_numpy()
             last = int(np.searchsorted(anchor, anchor[-1]))
-            if sum(b.num_rows for b in held) + last > 20_000 and (last or held[-1].column(0)[-1].as_py() != anchor[0]):
+            if sum(b.num_rows for b in held) + last > BLOCK_RUNS and (last or held[-1].column(0)[-1].as_py() != anchor[0]):
                 held.append(batch.slice(0, last))
                 yield done(pa.Table.from_batches(held))
                 held, batch = [], batch.slice(last)

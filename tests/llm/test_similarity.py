@@ -71,3 +71,24 @@ def test_half_equal_pages_never_move_whole_sets(spark, compared):
     halves = [" ".join("".join(pick.choices("abcdefgh", k=7)) for _ in range(50)) for _ in range(200)]
     assert found(spark, [halves[i - 1] + " " + halves[i] for i in range(200)]) == list(range(200))
     assert sum(compared) == 0
+
+
+def test_copies_just_below_the_limit_are_ruled_out_by_their_prefixes(spark, monkeypatch):
+    """Each copy of one text has words of its own at other places, so any two share some 60 of 100 shingles."""
+    pairs, close = [], similarity._close
+
+    def counting(rows, halves):
+        pairs.append(rows.count())
+        return close(rows, halves)
+
+    monkeypatch.setattr(similarity, "_close", counting)
+    pick = random.Random(7)
+    text = ["".join(pick.choices("abcdefgh", k=6)) for _ in range(400)]
+    texts = []
+    for _ in range(60):
+        copy = list(text)
+        for at in pick.sample(range(400), 22):
+            copy[at] = "".join(pick.choices("ijklmnop", k=6))
+        texts.append(" ".join(copy))
+    assert found(spark, texts) == components(texts)
+    assert sum(pairs) < 600

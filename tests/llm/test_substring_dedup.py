@@ -23,3 +23,15 @@ def test_text_of_exact_copies_is_never_stored(spark, monkeypatch):
     kept = {r.doc_id: r.n_removed for r in substring_dedup.remove_repeats(docs).collect()}
     assert kept == {0: 0} | dict.fromkeys(range(1, 20), 2000)
     assert sum(stored) == 0
+
+
+def test_texts_that_share_only_a_short_phrase_need_no_suffix_order(spark, monkeypatch):
+    """A phrase of 27 bytes gives many texts the same anchor, but no two of them a common passage."""
+    def none(runs, first):
+        raise AssertionError(f"{len(runs)} runs were put in order")
+
+    monkeypatch.setattr(substring_dedup, "covered_windows", none)
+    pick = random.Random(4)
+    sides = ["".join(pick.choices("abcdefgh ", k=80)) for _ in range(600)]
+    docs = spark.createDataFrame([(i, f"{sides[2 * i]} on the first of the month {sides[2 * i + 1]}") for i in range(300)], "doc_id long, text string")
+    assert docs.count() == substring_dedup.remove_repeats(docs).filter("n_removed = 0").count()
