@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from strata.operators import search
 from strata.operators.search import similarity_search
 from strata.plans import energy, retrieval, support
 from strata.plans.sql import reference_sql
@@ -144,3 +145,31 @@ def test_credit_function(spark):
     register_calculate_credit(spark)
     assert spark.sql("SELECT calculate_credit(90, 15) AS c").collect()[0].c == 45.0
     assert spark.range(1).select(calculate_credit(F.lit(90.0), F.lit(15)).alias("c")).collect()[0].c == 45.0
+
+
+def test_some_thousand_queries_leave_the_index_where_it_is(spark):
+    """The index is only sent to other tasks when the queries are too many to be broadcast. Vectors are made up."""
+    index = spark.range(50).selectExpr("CAST(id AS STRING) record_id", "array(CAST(id AS FLOAT), 1f) embedding")
+    queries = spark.range(3_000).selectExpr("id query_id", "array(1f, CAST(id AS FLOAT)) embedding")
+    hits = similarity_search(index, queries, 1, carry_columns=["record_id"], tie_columns=["record_id"])
+    assert "CoGroups" not in hits._jdf.queryExecution().toString()
+    assert hits.count() == 3_000
+
+
+def test_partial_results_of_a_task_are_merged(spark, monkeypatch):
+    """Rows scored a few at a time give the same hits, at most k per query and task. Vectors are made up."""
+    index = spark.range(0, 500, 1, 1).selectExpr("CAST(id AS STRING) record_id", "array(CAST(id % 7 AS FLOAT), 1f) embedding")
+    queries = spark.range(9).selectExpr("id query_id", "array(1f, CAST(id AS FLOAT)) embedding")
+
+    def run():
+        hits = similarity_search(index, queries, 4, carry_columns=["record_id"], tie_columns=["record_id"])
+        return sorted(tuple(r) for r in hits.collect())
+
+    whole = run()
+    monkeypatch.setattr(search, "SCORE_ROWS", 20)
+    monkeypatch.setattr(search, "HELD_ROWS", 50)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "20")
+    try:
+        assert run() == whole
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
