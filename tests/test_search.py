@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -173,3 +176,16 @@ def test_partial_results_of_a_task_are_merged(spark, monkeypatch):
         assert run() == whole
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+def test_scores_of_many_queries_take_little_memory():
+    """Queries are scored a few at a time against a block of the index. Vectors are made up."""
+    rows = pa.table({"id": pa.array(range(20_000)), "__vec": pa.array(np.random.default_rng(1).random((20_000, 2)).tolist())})
+    schema = pa.schema([("query_id", pa.int64()), ("id", pa.int64()), ("score", pa.float64())])
+    score = search._scorer(3, ["id"], ["id"], schema, search.QUERY_CHUNK)[1]
+    tracemalloc.start()
+    try:
+        assert score(rows, pa.array(range(512)), np.random.default_rng(2).random((512, 2))).num_rows == 3 * 512
+        assert tracemalloc.get_traced_memory()[1] < 50e6
+    finally:
+        tracemalloc.stop()
