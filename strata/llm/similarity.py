@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from strata.llm.hashing import SubstringHash, mix
 from strata.llm.text import documents, whole_text
-from strata.sources.sinks import materialize, release
+from strata.session import settings
+from strata.sources.sinks import SMALL_BATCHES, materialize, release
 
 WORDS = 5  # words in a shingle
 PERCENT = 75  # least Jaccard similarity of a link
@@ -95,7 +96,8 @@ def _frequencies(docs: DataFrame) -> np.ndarray:
         return pa.table({"stretch": rows["stretch"][:1], "counts": pa.array([np.minimum(total, 65_535).astype("u2").tobytes()], pa.binary())})
 
     table = np.zeros((BUCKETS // STRETCH, STRETCH), "u2")
-    totals = docs.select("text").mapInArrow(run, "stretch int, counts binary").groupBy("stretch").applyInArrow(add, "stretch int, counts binary").toArrow()
+    with settings(docs.sparkSession, SMALL_BATCHES):
+        totals = docs.select("text").mapInArrow(run, "stretch int, counts binary").groupBy("stretch").applyInArrow(add, "stretch int, counts binary").toArrow()
     for stretch, counts in zip(totals["stretch"].to_pylist(), totals["counts"].to_pylist()):
         table[stretch] = np.frombuffer(counts, "u2")
     return table.reshape(-1)

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow as pa
 import pytest
 
 from strata.plans import database_sales
 from strata.sources import incremental
 from strata.sources.database import FrameTable, time_range_predicates
 from strata.sources.incremental import DatabaseCopy, compare_copy
+from strata.sources.sinks import materialize
 from strata.sources.stored import StoredTable
 
 T = dt.datetime
@@ -89,3 +91,14 @@ def test_only_modified_rows_are_loaded(spark, scratch):
     assert copy.load_modified(last, "m") == 1 and copy.current.notes() == held == {"watermark": "2024-01-04 00:00:00.000000"}
     status = {r.id: (r.v, r.load_status) for r in compare_copy(copy.current.read(), last.read(), "id", ["v", "m"]).collect()}
     assert status == {1: ("a", "stale"), 2: ("B", "same"), 3: ("c", "deleted"), 4: (None, "missing"), 5: ("e", "same")}
+
+
+def test_work_tables_pass_rows_to_python_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows])], names=["n"])
+
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch", None)
+    found = materialize(spark.range(0, 5000, 1, 1).mapInArrow(sizes, "n long"), "batch-sizes")
+    assert [r.n for r in found.collect()] == [1000] * 5
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch", None) == before
