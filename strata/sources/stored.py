@@ -7,6 +7,8 @@ import json
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from strata.session import PLAIN_LISTS, settings
+
 
 class StoredTable:
     """A Parquet table whose new content appears at once.
@@ -61,7 +63,8 @@ class StoredTable:
         """Make ``rows``, which may be computed from the table itself, its new content."""
         numbers = self._numbers()
         folder = "b" if numbers and self._commit(numbers[-1])["folder"] == "a" else "a"
-        rows.write.mode("overwrite").parquet(f"{self.path}/{folder}")
+        with settings(self.spark, PLAIN_LISTS):
+            rows.write.mode("overwrite").parquet(f"{self.path}/{folder}")
         fs, commits, jvm = self._file_system()
         number = numbers[-1] + 1 if numbers else 0
         draft = jvm.org.apache.hadoop.fs.Path(commits, f"{number:09d}.draft")

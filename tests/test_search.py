@@ -6,6 +6,7 @@ import tracemalloc
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -95,6 +96,12 @@ def test_index_has_unit_or_zero_vectors_and_equal_text_equal_vectors(spark, sf_d
     assert index.count() == energy.daily_usage_job(spark, sf_dir).count()
 
 
+def test_vectors_are_stored_without_a_group_per_element(spark, sf_dir):
+    index = retrieval.usage_index_job(spark, sf_dir)
+    part = next(f for f in index.inputFiles() if f.endswith(".parquet"))
+    assert "embedding.array" in [c.path for c in pq.ParquetFile(part.removeprefix("file://")).schema]
+
+
 def test_sync_equals_rebuild(spark, sf_dir):
     daily = energy.daily_usage_job(spark, sf_dir)
     new_docs = retrieval.usage_documents(daily).select(*energy.DAILY_KEYS, "record_id", "search_text")
