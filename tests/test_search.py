@@ -110,6 +110,7 @@ def test_sync_equals_rebuild(spark, sf_dir):
     enc = retrieval.hashing_encoder()
     old_index = enc(old_docs, "search_text", "embedding")
     synced, counts = retrieval.sync_index(old_index, new_docs, energy.DAILY_KEYS, enc)
+    assert "Join" not in synced._jdf.queryExecution().optimizedPlan().toString()  # old vectors were moved once, for all that follows
     rebuilt = enc(new_docs, "search_text", "embedding")
     def key(r):
         return repr((r.record_id, r.search_text, list(r.embedding)))
