@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.llm.hashing import SubstringHash, mix
@@ -23,7 +23,7 @@ PERCENT = 75  # least Jaccard similarity of a link
 BUCKET_BITS = 22
 BUCKETS = 2**BUCKET_BITS
 STRETCH = 2**12  # buckets whose counts are added up together
-UNION_PIECE = 2**16  # about as many tokens of a group's union are stored in one row
+MARKS = 2**25  # bits in which the texts that are needed again are marked
 
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 _IS_WORD = bytes(0 if i in b"\t\n\v\f\r " else 1 for i in range(256))
@@ -50,13 +50,8 @@ def _bucket(tokens: np.ndarray) -> np.ndarray:
     return (tokens >> np.uint64(64 - BUCKET_BITS)).astype("i8")
 
 
-def short_prefix(n: int) -> int:
-    """Tokens, rarest first, by which a set is found: one of them is in every similar set that is not smaller."""
-    return n - -(-2 * PERCENT * n // (100 + PERCENT)) + 1
-
-
-def long_prefix(n: int) -> int:
-    """Tokens, rarest first, by which a set looks for smaller ones."""
+def prefix_size(n: int) -> int:
+    """Tokens, rarest first, of which every similar set has at least one."""
     return n - -(-PERCENT * n // 100) + 1
 
 
@@ -104,41 +99,49 @@ def _frequencies(docs: DataFrame) -> np.ndarray:
 
 
 def _prefixes(docs: DataFrame, frequencies: np.ndarray) -> DataFrame:
-    """The first tokens of every set that has any, rarest first: node, n, prefix."""
+    """The first tokens of every set that has any, rarest first: node, n, prefix. A task gives equal sets once."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
         for batch in batches:
-            sets = [s for i in range(batch.num_rows) if len(s := shingles(batch.column(0)[i].as_py()))]
-            first = [s[np.argsort(frequencies[_bucket(s)], kind="stable")[:long_prefix(len(s))]].view("i8") for s in sets]
-            yield pa.RecordBatch.from_arrays([pa.array([_node(s) for s in sets], pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
-                                              pa.array(first, pa.list_(pa.int64()))], names=["node", "n", "prefix"])
+            rows = []
+            for text in batch.column(0):
+                tokens = shingles(text.as_py())
+                node = _node(tokens)
+                if len(tokens) and node not in seen:
+                    seen.add(node)
+                    rows.append((node, len(tokens), tokens[np.argsort(frequencies[_bucket(tokens)], kind="stable")[:prefix_size(len(tokens))]].view("i8")))
+            yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.int32()),
+                                              pa.array([r[2] for r in rows], pa.list_(pa.int64()))], names=["node", "n", "prefix"])
 
-    return docs.select("text").mapInArrow(run, "node long, n long, prefix array<long>")
+    return docs.select("text").mapInArrow(run, "node long, n int, prefix array<long>")
 
 
-def _sets(docs: DataFrame) -> DataFrame:
-    """Whole sets as sorted 64-bit integers: node, tokens."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [shingles(batch.column(1)[i].as_py()) for i in range(batch.num_rows)]
-            yield pa.RecordBatch.from_arrays([pa.array([_node(s) for s in sets], pa.int64()),
-                                              pa.array([s.tobytes() for s in sets], pa.binary())], names=["node", "tokens"])
+def _mark(identity: Column) -> Column:
+    return F.pmod(F.xxhash64(identity), F.lit(MARKS)) + 1
 
-    return docs.mapInArrow(run, "node long, tokens binary")
 
+def _sets(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """Whole sets of the texts with the given ids (stored, in column low), as sorted 64-bit integers: node, tokens.
+
+    The ids are marked in a table of fixed size, by which each task passes over
+    the other texts. So only sets that are needed are moved, and no texts.
+    """
+    marked = np.zeros((MARKS // 2**15, 2**12), "u1")
+    for row in (ids.select(_mark(F.col("low")).alias("mark")).groupBy(F.bitmap_bucket_number("mark").alias("at"))
+                .agg(F.bitmap_construct_agg(F.bitmap_bit_position("mark")).alias("bits")).toLocalIterator()):
+        marked[row["at"] - 1] = np.frombuffer(row["bits"], "u1")
+    marked = marked.reshape(-1)
 
-def _half_tokens(sets: DataFrame) -> DataFrame:
-    """The sets with half the bits of every token, for steps that only rule out what can't be similar."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            half = [np.frombuffer(batch.column(1)[i].as_buffer(), "i4")[::2].tobytes() for i in range(batch.num_rows)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(half, pa.binary())], names=["node", "tokens"])
-
-    return sets.mapInArrow(run, "node long, tokens binary")
+            mark = batch.column(0).to_numpy() - 1
+            some = np.flatnonzero(marked[mark >> 3] >> (mark & 7).astype("u1") & 1)
+            sets = [shingles(batch.column(2)[i].as_py()) for i in some.tolist()]
+            yield pa.RecordBatch.from_arrays([batch.column(1).take(pa.array(some)), pa.array([_node(s) for s in sets], pa.int64()),
+                                              pa.array([s.tobytes() for s in sets], pa.binary())], names=["id", "node", "tokens"])
 
-
-def _like_sizes(a: Column, b: Column) -> Column:
-    """Sets whose sizes differ more cannot reach the similarity."""
-    return (100 * a >= PERCENT * b) & (100 * b >= PERCENT * a)
+    made = texts.select(_mark(F.col("id")).alias("mark"), "id", "text").mapInArrow(run, "id long, node long, tokens binary")
+    return made.join(ids, F.col("id").eqNullSafe(F.col("low")), "left_semi").select("node", "tokens")
 
 
 def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -148,7 +151,7 @@ def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").select("a", "b", "one", "two")
 
 
-def _close(pairs: DataFrame, halves: DataFrame) -> DataFrame:
+def _close(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The stored pairs (a, b) that may reach the similarity, judged by 16 bits of each token.
 
     Fewer bits can only raise an overlap, so no similar pair is lost, and
@@ -156,7 +159,7 @@ def _close(pairs: DataFrame, halves: DataFrame) -> DataFrame:
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            few = [np.frombuffer(batch.column(1)[i].as_buffer(), "u2")[::2].tobytes() for i in range(batch.num_rows)]
+            few = [np.frombuffer(batch.column(1)[i].as_buffer(), "u2")[::4].tobytes() for i in range(batch.num_rows)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(few, pa.binary())], names=["node", "tokens"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,7 +174,7 @@ def _close(pairs: DataFrame, halves: DataFrame) -> DataFrame:
                 keep.append(100 * both >= PERCENT * (len(one) + len(two) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    return _with_sets(pairs, halves.mapInArrow(cut, "node long, tokens binary")).mapInArrow(run, "a long, b long")
+    return _with_sets(pairs, sets.mapInArrow(cut, "node long, tokens binary")).mapInArrow(run, "a long, b long")
 
 
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -220,15 +223,15 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     1. Equal sets become one node, so copies are never compared.
     2. A node is found by a few of its tokens, the rarest first; two similar
-       nodes always share one. So text that many documents have in common makes
-       no candidates unless it is most of them. Each shared token links its
-       nodes to its smallest one where they are similar; the linked nodes are
-       the groups.
-    3. The union of each larger group's tokens is stored. A node is compared
-       with the members of another group only if it shares one of those tokens
-       with it and enough of its own tokens are in that union.
-    4. Pairs are compared by a few bits of their tokens first. Whole sets are
-       made again, from the texts, for the pairs that this leaves.
+       nodes always share one. How many rarer tokens each has before it limits
+       how similar they can be, so text that many documents have in common
+       makes no candidates unless it is most of them.
+    3. Each shared token links its nodes to the one that has the fewest rarer
+       tokens, where they are similar. That is the text from which edited copies
+       were made, if it is there. The linked nodes are the groups.
+    4. Then nodes are compared with members of other groups.
+    5. Pairs are compared by a few bits of their tokens first. Whole sets are
+       moved for the pairs that this leaves.
 
     Returns one row per input row: id, n_shingles, component_id (smallest id
     reachable by links). NULL and wordless texts have no shingles and no
@@ -240,33 +243,22 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     members = _members(texts)
     repeated = not found.groupBy("id").count().filter("count > 1").isEmpty()
 
-    def sets_of(nodes: DataFrame) -> DataFrame:
-        # Short lists are stored before they are joined: Spark then knows their size and moves them, not the texts or sets.
-        ids = materialize(found.join(nodes.distinct(), "node", "left_semi").groupBy("node")
-                          .agg(F.min("id").alias("low")).select(F.col("low").alias("__low")).distinct(), "open-ids")
-        picked = _sets(texts.join(ids, F.col("id").eqNullSafe(F.col("__low")), "left_semi"))
-        return picked.dropDuplicates(["node"]) if repeated else picked
-
     def linked(pairs: DataFrame, name: str) -> DataFrame:
-        close = materialize(_close(pairs, halves), "close-pairs")
-        sets = materialize(sets_of(close.select(F.col("a").alias("node")).union(close.select("b"))), "close-sets")
+        nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+        ids = materialize(found.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("id").alias("low")).select("low").distinct(), "open-ids")
+        picked = _sets(texts, ids)
+        sets = materialize(picked.dropDuplicates(["node"]) if repeated else picked, "open-sets")
+        close = materialize(_close(pairs, sets), "close-pairs")
         links = materialize(_linked(close, sets), name)
-        release(close, sets)
+        release(ids, sets, close)
         return links
 
-    leading = members.filter("leads")
-    halves = materialize(_half_tokens(sets_of(leading.select("node"))), "open-sets")
-    leaders = leading.groupBy("token").agg(F.min(F.struct("node", "n", "short")).alias("leader"))
-    near = (leading.join(leaders.select("token", "leader.*").toDF("token", "l_node", "l_n", "l_short"), "token")
-            .filter("node != l_node").filter(_candidates("", "l_")))
-    near = materialize(near.select(F.col("node").alias("a"), F.col("l_node").alias("b")).distinct(), "leader-pairs")
+    near = members.filter("node != leader.node").filter(_may_be_similar("", "leader."))
+    near = materialize(near.select(F.col("node").alias("a"), F.col("leader.node").alias("b")).distinct(), "leader-pairs")
     links = linked(near, "leader-links")
-    groups = connected(links)
-    between = _between_groups(members, halves, groups)
-    release(members)
-    more = linked(between, "group-links")
-    release(halves)
-    components = connected(links.union(more))
+    between = _between_groups(members, connected(links))
+    release(members, near)
+    components = connected(links.union(linked(between, "group-links")))
 
     named = _with_component(found.filter("n > 0").groupBy("node").agg(F.min("id").alias("low")), components)
     lowest = named.groupBy("component").agg(F.min("low").alias("component_id"))
@@ -275,98 +267,44 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         "id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))
 
 
-def _members(texts: DataFrame) -> DataFrame:
-    """Which nodes have which shared tokens in their long prefix: token, node, n, short, leads.
+def _may_be_similar(a: str, b: str) -> Column:
+    """Whether two sets may be similar if they share no rarer token than this one."""
+    return (F.col(f"{a}reach") >= F.col(f"{b}n")) & (F.col(f"{b}reach") >= F.col(f"{a}n"))
 
-    ``short`` marks tokens of the short prefix. A pair is a candidate when a
-    token is in the short prefix of its smaller set and in the long one of the
-    other. So only tokens that some set has in its short prefix lead from one
-    node to another (``leads``); the others tell how much two prefixes share.
-    """
-    prefixes = materialize(_prefixes(texts, _frequencies(texts)).groupBy("node").agg(F.first("n").alias("n"), F.first("prefix").alias("prefix")), "shingle-prefixes")
-    short = F.col("n") + 1 + F.floor(-2 * PERCENT * F.col("n") / (100 + PERCENT))
-    tokens = prefixes.select("node", "n", short.alias("found_by"), F.posexplode("prefix").alias("at", "token"))
-    shared = materialize(tokens.groupBy(F.col("token").alias("t")).agg(F.min("node").alias("x"), F.max("node").alias("y"), F.min(F.col("at") - F.col("found_by")).alias("first"))
-                         .filter("x != y").select("t", (F.col("first") < 0).alias("leads")), "shared-tokens")
-    members = materialize(tokens.join(shared, F.col("token") == F.col("t")).select("token", "node", "n", (F.col("at") < F.col("found_by")).alias("short"), "leads"),
-                          "token-members")
-    release(prefixes, shared)
-    return members
-
-
-def _candidates(a: str, b: str) -> Column:
-    """Whether a token that two sets share may lead one to the other."""
-    n, m = F.col(f"{a}n"), F.col(f"{b}n")
-    return _like_sizes(n, m) & ((F.col(f"{a}short") & (n <= m)) | (F.col(f"{b}short") & (m <= n)))
 
+def _members(texts: DataFrame) -> DataFrame:
+    """Which nodes may be found by which tokens: token, node, n, reach, leader.
 
-def _prefixes_allow(both: Column, n: Column, m: Column) -> Column:
-    """Whether two sets whose long prefixes share ``both`` tokens may be similar.
-
-    Of the two prefixes, take the one whose last token comes first in the
-    order of rarity: what it shares with the other set is in the other's
-    prefix too. So besides ``both``, at most the rest of that set is shared.
+    ``reach`` is the size of the largest set to which the node can be similar
+    if they share no rarer token. Tokens by which a node can't meet another are
+    left out. ``leader`` is the node of the token with the largest reach.
     """
-    rest = F.ceil(PERCENT * F.greatest(n, m) / 100) - 1
-    return (100 + PERCENT) * (both + rest) >= PERCENT * (n + m)
-
-
-def _between_groups(members: DataFrame, halves: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs of nodes in different groups that may still be similar, as a stored table."""
-    placed = materialize(_with_component(members, groups), "members-by-group")
-    leading = placed.filter("leads")
-    asks = leading.select("token", *[F.col(c).alias(f"q_{c}") for c in ("node", "component", "n", "short")])
-    # One row per token and group tells which nodes meet which groups.
-    column = leading.groupBy("token", "component").agg(F.min("n").alias("least"), F.max("n").alias("most"), F.min(F.when(F.col("short"), F.col("n"))).alias("found"))
-    fits = ((100 * F.col("q_n") >= PERCENT * F.col("least")) & (100 * F.col("most") >= PERCENT * F.col("q_n"))
-            & ((F.col("q_short") & (F.col("most") >= F.col("q_n"))) | F.coalesce(F.col("found") <= F.col("q_n"), F.lit(False))))
-    met = materialize(asks.join(column, "token").filter(F.col("q_component") < F.col("component")).filter(fits)
-                      .select(F.col("q_node").alias("query"), F.col("component").alias("of")).distinct(), "met-groups")
-    able = _enough_in_common(met, halves, groups)
-    every = placed.select("token", F.col("node").alias("query"), F.col("n").alias("q_n"), F.col("short").alias("q_short")).join(able, "query")
-    pairs = materialize(every.join(placed.withColumnRenamed("component", "of"), ["token", "of"]).filter(_like_sizes(F.col("q_n"), F.col("n")))
-                        .groupBy(F.col("query").alias("a"), F.col("node").alias("b"))
-                        .agg(F.count(F.lit(1)).alias("both"), F.first("q_n").alias("q_n"), F.first("n").alias("n"), F.max(_candidates("q_", "")).alias("found"))
-                        .filter("found").filter(_prefixes_allow(F.col("both"), F.col("q_n"), F.col("n"))).select("a", "b"), "group-pairs")
-    release(placed, met, able)
-    return pairs
+    reach = F.floor((100 * F.col("n") - (100 + PERCENT) * F.col("at")) / PERCENT).cast("int")
+    tokens = (_prefixes(texts, _frequencies(texts)).select("node", "n", F.posexplode("prefix").alias("at", "token"))
+              .select("token", "node", "n", reach.alias("reach")))
+    same = Window.partitionBy("token")
+    met = tokens.select("*", F.min("node").over(same).alias("x"), F.min("n").over(same).alias("least"), F.max("node").over(same).alias("y"),
+                        F.max(F.struct("reach", "node", "n")).over(same).alias("leader"))
+    return materialize(met.filter("x != y AND reach >= least AND leader.reach >= n").select("token", "node", "n", "reach", "leader")
+                       .dropDuplicates(["token", "node"]), "token-members")
 
 
-def _enough_in_common(met: DataFrame, halves: DataFrame, groups: DataFrame) -> DataFrame:
-    """The (query, of) pairs where enough of the query's tokens are in the union of the group's sets, as a stored table.
+def _between_groups(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs of nodes in different groups that may still be similar, as a stored table.
 
-    The union is stored in pieces by token, so no row grows with the size of a
-    group. Here a token counts by half of its bits. That can only raise an
-    overlap, so no group is missed, and half as much is moved. A node without
-    links is a group of its own and needs no union: comparing the pair tells as much.
+    Nodes of the smaller group look for the larger one, which has one row per
+    token. Its members are looked up only for the nodes that may fit one.
     """
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                tokens = np.frombuffer(batch.column(2)[i].as_buffer(), "i4")
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(tokens), batch.column(c)[i].as_py())) for c in (0, 1)] + [pa.array(tokens)],
-                                                 names=["of", "pieces", "token"])
-
-    def overlap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            held = [np.isin(np.frombuffer(batch.column(2)[i].as_buffer(), "i4"), batch.column(3)[i].values.to_numpy()).sum() for i in range(batch.num_rows)]
-            sizes = [len(batch.column(2)[i].as_buffer()) // 4 for i in range(batch.num_rows)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(held, pa.int64()), pa.array(sizes, pa.int64())], names=["query", "of", "held", "n"])
-
-    sizes = halves.select("node", F.octet_length("tokens").alias("bytes"))
-    owners = materialize(groups.join(met.select(F.col("of").alias("component")).distinct(), "component", "left_semi").join(sizes, "node"), "group-members")
-    size = owners.groupBy("component").agg(F.ceil(F.sum("bytes") / (4 * UNION_PIECE)).alias("pieces"))
-    placed = materialize(owners.join(size, "component").select("node", "component", "pieces"), "group-sizes")
-    union = materialize(halves.join(placed, "node").select("component", "pieces", "tokens").mapInArrow(unpack, "of long, pieces long, token int")
-                        .groupBy("of", F.pmod("token", "pieces").alias("piece")).agg(F.collect_set("token").alias("union")), "group-unions")
-    large = placed.select(F.col("component").alias("of")).distinct()
-    asked = materialize(met.join(large, "of", "left_semi"), "met-unions")
-    able = (asked.join(halves.withColumnRenamed("node", "query"), "query").join(union, "of").select("query", "of", "tokens", "union")
-            .mapInArrow(overlap, "query long, of long, held long, n long")
-            .groupBy("query", "of").agg(F.sum("held").alias("held"), F.min("n").alias("n")).filter(100 * F.col("held") >= PERCENT * F.col("n")).select("query", "of"))
-    able = materialize(able.union(met.join(large, "of", "left_anti").select("query", "of")), "open-groups")
-    release(owners, placed, union, asked)
-    return able
+    sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    placed = materialize(members.drop("leader").join(groups.join(sizes, "component"), "node", "left")
+                         .select("token", "node", "n", "reach", F.struct(F.coalesce("size", F.lit(1)).alias("size"), F.coalesce("component", "node").alias("component")).alias("of")),
+                         "members-by-group")
+    asks = placed.select("token", *[F.col(c).alias(f"q_{c}") for c in ("node", "n", "reach", "of")])
+    column = placed.groupBy("token", "of").agg(F.min("n").alias("n"), F.max("reach").alias("reach"))
+    met = materialize(asks.join(column, "token").filter("q_of < of").filter(_may_be_similar("q_", "")).select("token", "of", "q_node", "q_n", "q_reach"), "met-groups")
+    pairs = materialize(met.join(placed, ["token", "of"]).filter(_may_be_similar("q_", "")).select(F.col("q_node").alias("a"), F.col("node").alias("b")).distinct(), "group-pairs")
+    release(placed, met)
+    return pairs
 
 
 def one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

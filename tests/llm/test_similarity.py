@@ -92,3 +92,24 @@ def test_copies_just_below_the_limit_are_ruled_out_by_their_prefixes(spark, monk
         texts.append(" ".join(copy))
     assert found(spark, texts) == components(texts)
     assert sum(pairs) < 600
+
+
+def test_copies_on_both_sides_of_the_limit_are_hardly_compared(spark, monkeypatch):
+    """Half of the copies of one text are similar to it, half just aren't; these must not be compared with all others."""
+    pairs, close = [], similarity._close
+
+    def counting(rows, sets):
+        pairs.append(rows.count())
+        return close(rows, sets)
+
+    monkeypatch.setattr(similarity, "_close", counting)
+    pick = random.Random(3)
+    text = ["".join(pick.choices("abcdefgh", k=6)) for _ in range(150)]
+    texts = [" ".join(text)]
+    for i in range(400):
+        copy = list(text)
+        for at in pick.sample(range(150), 3 if i % 2 else 6):
+            copy[at] = "".join(pick.choices("ijklmnop", k=6))
+        texts.append(" ".join(copy))
+    assert found(spark, texts) == components(texts)
+    assert sum(pairs) < 5 * len(texts)
